@@ -196,9 +196,8 @@ def path_to_uri(path: str) -> str:
     return scheme + "://" + quote(rest, safe=URI_SAFE)
 
 
-@arrow_udf(DECODED)
-def decode_file(paths: pa.Array, contents: pa.Array) -> pa.Array:
-    """Decode file bytes (PNG or 24-bit BMP, by signature) to an image row."""
+def decode_batch(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    """Decode a batch of files (PNG or 24-bit BMP, by signature) to image structs."""
     out = []
     for path, content in zip(paths.to_pylist(), contents.to_pylist()):
         h, w, n, mode, data = codecs.decode_image(content)
@@ -216,6 +215,12 @@ def decode_file(paths: pa.Array, contents: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.struct(fields + [("data", pa.binary())]))
 
 
+@arrow_udf(DECODED)
+def decode_file(paths: pa.Array, contents: pa.Array) -> pa.Array:
+    """Decode file bytes (PNG or 24-bit BMP, by signature) to an image row."""
+    return decode_batch(paths, contents)
+
+
 @arrow_udf(T.StringType())
 def file_format(contents: pa.Array) -> pa.Array:
     """'png' or 'bmp' from the file's signature bytes, else null."""

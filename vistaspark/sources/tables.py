@@ -33,22 +33,35 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for tables a job writes, under the shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
 
-    The folder comes from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint directory). Only a local-mode session without one
-    gets a temporary folder of its own.
+    Taken from the session (the context's checkpoint directory, else
+    ``spark.checkpoint.dir``). Only a local-mode session without one gets a
+    temporary folder of its own; a cluster must name a shared folder.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="vistaspark-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for tables a job writes, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def local_path(uri: str) -> str:

@@ -7,6 +7,7 @@ from vistaspark.plans import file_jobs as files
 from vistaspark.plans import image_jobs as img
 from vistaspark.plans import label_jobs as lab
 from vistaspark.plans import model_jobs as mdl
+from vistaspark.plans import stream_jobs as stm
 
 JOBS = {
     "annotate_faces": files.annotate_faces,
@@ -71,4 +72,9 @@ JOBS = {
     "runs_with_unusable_models": mdl.runs_with_unusable_models,
     "duplicate_face_labels": lab.duplicate_face_labels,
     "detect_faces_by_run": mdl.detect_faces_by_run,
+    "annotate_faces_stream": stm.annotate_faces_stream,
+    "ingest_images_stream": stm.ingest_images_stream,
+    "stream_merge_latest_detections": stm.stream_merge_latest_detections,
+    "stream_faces_per_camera_window": stm.stream_faces_per_camera_window,
+    "stream_dedupe_detections": stm.stream_dedupe_detections,
 }

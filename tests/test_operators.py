@@ -228,3 +228,11 @@ def test_png_sink_round_trip(spark, scratch):
         b = back[origin.rsplit("/", 1)[1]]
         assert (b.height, b.width, b.nChannels, b.mode, bytes(b.data)) == (h, w, ch, mode, data)
     assert sorted(os.listdir(scratch + "/out")) == ["x0.png", "x1.png", "x2.png", "x3.png"]
+
+
+def test_consensus_local_and_distributed_paths_agree(spark, sf001):
+    from vistaspark.plans.detection_jobs import consensus_boxes
+
+    local = sorted(tuple(r) for r in consensus_boxes(spark, sf001).collect())
+    distributed = sorted(tuple(r) for r in consensus_boxes(spark, sf001, local_pool_limit=0).collect())
+    assert local == distributed and local

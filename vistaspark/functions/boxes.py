@@ -49,36 +49,46 @@ def similarity_matrix(rects: np.ndarray, eps: float) -> np.ndarray:
 
 
 def cluster_labels(rects: np.ndarray, eps: float) -> np.ndarray:
-    """Connected-component label (smallest member index) of each box."""
+    """Connected-component label (smallest member index) of each box.
+
+    Similar pairs are found block by block after sorting on x (a box can
+    only be similar to boxes whose x lies within its reach), and the
+    components come from vectorized hooking and pointer jumping, so no
+    Python loop runs per pair.
+    """
     n = len(rects)
-    labels = np.arange(n)
     if n < 2:
-        return labels
-    # Sort-and-sweep on x keeps the work near-linear for spread-out boxes.
+        return np.arange(n)
     order = np.argsort(rects[:, 0], kind="stable")
-    parent = np.arange(n)
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
     xs = rects[order, 0]
-    reach = eps * (rects[order, 2] + rects[order, 3]) * 0.5
-    max_reach = float(reach.max())
-    block = 256
+    max_reach = float((eps * (rects[:, 2] + rects[:, 3]) * 0.5).max())
+    block = 512
+    src, dst = [], []
     for start in range(0, n, block):
         stop = min(n, start + block)
         hi = int(np.searchsorted(xs, xs[stop - 1] + max_reach, side="right"))
         cand = order[start:hi]
-        sim = similarity_matrix(rects[cand], eps)
-        rows, cols = np.nonzero(sim[: stop - start])
-        for r, c in zip(rows.tolist(), cols.tolist()):
-            a, b = find(int(cand[r])), find(int(cand[c]))
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    return np.array([find(i) for i in range(n)])
+        sim = similarity_matrix(rects[cand], eps)[: stop - start]
+        r, c = np.nonzero(sim)
+        keep = r != c
+        src.append(cand[r[keep]])
+        dst.append(cand[c[keep]])
+    a = np.concatenate(src)
+    b = np.concatenate(dst)
+    parent = np.arange(n)
+    while True:
+        pa, pb = parent[a], parent[b]
+        lo, hi = np.minimum(pa, pb), np.maximum(pa, pb)
+        moved = lo != hi
+        if not moved.any():
+            break
+        np.minimum.at(parent, hi[moved], lo[moved])
+        while True:
+            jumped = parent[parent]
+            if np.array_equal(jumped, parent):
+                break
+            parent = jumped
+    return parent
 
 
 def mean_box(total: np.ndarray, count: int) -> np.ndarray:

@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
 
 from vistaspark.sources.tables import materialize
 
@@ -192,3 +195,64 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = e.groupBy("v").agg(F.min("u").alias("label")).select(F.col("v").alias("node"), "label")
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("label")).distinct()
     return labels.unionByName(roots).groupBy("node").agg(F.min("label").alias("label"))
+
+
+POOL_LABELS = T.ArrayType(T.LongType())
+
+
+@arrow_udf(POOL_LABELS)
+def _pool_labels(pools: pa.Array, eps: pa.Array) -> pa.Array:
+    """Per pool (an array of boxes with node ids), the component label of each box."""
+    import numpy as np
+
+    from vistaspark.functions.boxes import cluster_labels
+
+    out = []
+    for pool, e in zip(pools.to_pylist(), eps.to_pylist()):
+        rects = np.array([(b["x"], b["y"], b["width"], b["height"]) for b in pool], dtype=np.int64).reshape(-1, 4)
+        nodes = np.array([b["node"] for b in pool], dtype=np.int64)
+        first = cluster_labels(rects, float(e))
+        smallest = np.full(len(nodes), np.iinfo(np.int64).max, dtype=np.int64)
+        np.minimum.at(smallest, first, nodes)
+        out.append(smallest[first].tolist())
+    return pa.array(out, type=pa.list_(pa.int64()))
+
+
+def cluster_pools(nodes: DataFrame, group_col: str, id_col: str, eps: float, local_limit: int) -> DataFrame:
+    """Cluster label per distinct box, exact transitive closure within each group.
+
+    Groups with at most ``local_limit`` boxes (counted first, so the bound is
+    checked) are gathered into one array each and labelled by an Arrow UDF,
+    many groups per batch; larger groups use ``similar_box_pairs`` and
+    ``connected_components`` and are never gathered.
+    Returns the input columns plus ``label``.
+    """
+    spark = nodes.sparkSession
+    sizes = nodes.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    small = nodes.join(sizes.filter(F.col("_n") <= local_limit).select(group_col), group_col)
+    box = F.struct("x", "y", "width", "height", F.col(id_col).alias("node"))
+    pools = small.groupBy(group_col).agg(F.collect_list(box).alias("pool"))
+    # An explicit partition count keeps the CPU-bound labelling spread over
+    # the cluster instead of being coalesced into a few tasks.
+    pools = pools.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), group_col)
+    labelled = (
+        pools.select(group_col, "pool", _pool_labels(F.col("pool"), F.lit(float(eps))).alias("labels"))
+        .select(group_col, F.inline(F.arrays_zip(F.col("pool").alias("b"), F.col("labels").alias("label"))))
+        .select(
+            group_col,
+            *[F.col("b")[c].alias(c) for c in ("x", "y", "width", "height")],
+            F.col("b")["node"].alias(id_col),
+            F.col("label").cast("long").alias("label"),
+        )
+    )
+    large = nodes.join(sizes.filter(F.col("_n") > local_limit).select(group_col), group_col)
+    if large.limit(1).count() == 0:
+        return labelled
+    pairs = similar_box_pairs(large, group_col, id_col, eps)
+    comp = connected_components(pairs.select(F.col("id_a").alias("u"), F.col("id_b").alias("v")))
+    big = (
+        large.join(comp.withColumnRenamed("node", id_col), id_col, "left")
+        .withColumn("label", F.coalesce(F.col("label"), F.col(id_col)))
+        .select(group_col, "x", "y", "width", "height", id_col, "label")
+    )
+    return labelled.unionByName(big)

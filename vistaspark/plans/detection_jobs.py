@@ -310,15 +310,20 @@ def approx_heavy_origins(spark: SparkSession, data_dir: str, share: float = 0.00
     return per.filter(F.col("approx_reports") >= F.lit(float(total) * share)).select("origin", "approx_reports")
 
 
-def consensus_boxes(spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS) -> DataFrame:
+def consensus_boxes(
+    spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS, local_pool_limit: int = 4000
+) -> DataFrame:
     """Consensus faces per image: clusters of raw boxes pooled over all its reports.
 
-    Identical boxes are collapsed first (with their multiplicity and reports),
-    candidate pairs come from a grid join on size band and position, and the
-    clusters are connected components of the similarity graph; no image's
-    pool is ever gathered into one task.
+    Identical boxes are collapsed first (with their multiplicity). Images
+    whose pool holds at most ``local_pool_limit`` distinct boxes are
+    clustered one image per group in an Arrow-batched pandas function (the
+    limit bounds the group size); larger pools go through a grid join on size
+    band and position plus distributed connected components, so no image's
+    pool is ever gathered into one task. Both give the exact transitive
+    closure.
     """
-    from vistaspark.operators.clusters import connected_components, similar_box_pairs
+    from vistaspark.operators.clusters import cluster_pools
 
     reports = det.distinct_reports(_detections(spark, data_dir), "origin", "faces")
     b = F.col("b")
@@ -331,12 +336,9 @@ def consensus_boxes(spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS
         )
     )
     distinct_boxes = occ.groupBy("origin", *BOX_FIELDS).agg(F.count(F.lit(1)).alias("mult"))
-    nodes = distinct_boxes.withColumn("node", F.xxhash64("origin", *BOX_FIELDS))
-    nodes = materialize(nodes)
-    pairs = similar_box_pairs(nodes, "origin", "node", eps)
-    labels = connected_components(pairs.select(F.col("id_a").alias("u"), F.col("id_b").alias("v")))
-    clustered = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    members = occ.join(clustered.select("origin", *BOX_FIELDS, "label"), ["origin", *BOX_FIELDS])
+    nodes = materialize(distinct_boxes.withColumn("node", F.xxhash64("origin", *BOX_FIELDS)))
+    labels = cluster_pools(nodes, "origin", "node", eps, local_pool_limit)
+    members = occ.join(labels.select("origin", *BOX_FIELDS, "label"), ["origin", *BOX_FIELDS])
     agg = members.groupBy("origin", "label").agg(
         F.count(F.lit(1)).alias("n_boxes"),
         F.countDistinct("detection_id").alias("n_reports"),

@@ -236,3 +236,18 @@ def test_consensus_local_and_distributed_paths_agree(spark, sf001):
     local = sorted(tuple(r) for r in consensus_boxes(spark, sf001).collect())
     distributed = sorted(tuple(r) for r in consensus_boxes(spark, sf001, local_pool_limit=0).collect())
     assert local == distributed and local
+
+
+def test_next_in_group_equals_window_lead(spark):
+    from pyspark.sql import Window
+
+    from vistaspark.operators.ordered import next_in_group
+
+    rng = random.Random(4)
+    rows = [("hot", rng.randint(0, 50), k) for k in range(400)]  # one group holds most rows
+    rows += [(f"g{k % 7}", rng.randint(0, 50), 1000 + k) for k in range(60)]
+    df = spark.createDataFrame(rows, "g string, t int, id long")
+    got = sorted(tuple(r) for r in next_in_group(df, "g", ["t", "id"], "t", "nxt", num_partitions=6).collect())
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = sorted(tuple(r) for r in df.withColumn("nxt", F.lead("t").over(w)).collect())
+    assert got == want

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vistaspark.operators import detections as det
+from vistaspark.operators.ordered import next_in_group
 
 
 def face_history(detections: DataFrame) -> DataFrame:
     """Per distinct report: valid_from (its detected_at), valid_to (detected_at of
     the next report of the same origin by (detected_at, received_at,
-    detection_id), null for the last), merged face count and is_current."""
+    detection_id), null for the last), merged face count and is_current.
+
+    The successor comes from ``next_in_group``, which splits an origin with
+    very many reports over many tasks instead of one window partition.
+    """
     reports = det.distinct_reports(detections, "origin", "detected_at", "received_at", "faces")
     order = ["detected_at", "received_at", "detection_id"]
-    w = Window.partitionBy("origin").orderBy(*order)
-    nxt = F.lead("detected_at").over(w)
-    return reports.select(
+    with_next = next_in_group(reports, "origin", order, "detected_at", "valid_to")
+    return with_next.select(
         "origin",
         "detection_id",
         F.col("detected_at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        "valid_to",
         det.faces_count("faces").alias("n_faces"),
-        F.lead("detection_id").over(w).isNull().alias("is_current"),
+        F.col("valid_to").isNull().alias("is_current"),
     )
+

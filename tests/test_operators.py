@@ -251,3 +251,46 @@ def test_next_in_group_equals_window_lead(spark):
     w = Window.partitionBy("g").orderBy("t", "id")
     want = sorted(tuple(r) for r in df.withColumn("nxt", F.lead("t").over(w)).collect())
     assert got == want
+
+
+def test_truth_outcomes_equal_greedy_assignment(spark):
+    rng = random.Random(11)
+
+    def boxes(n):
+        return [(rng.randint(0, 40), rng.randint(0, 40), rng.randint(8, 30), rng.randint(8, 30)) for _ in range(n)]
+
+    truths = {"a": boxes(5), "b": boxes(1), "e": []}
+    preds = [
+        (1, "a", truths["a"][:3] + boxes(2)),
+        (2, "a", [(x + 1, y, w, h) for x, y, w, h in truths["a"]]),
+        (1, "b", []),
+        (1, "c", boxes(2)),  # origin without labels: not evaluated
+        (1, "e", boxes(1)),  # labelled image without faces: no face rows
+    ]
+    p = spark.createDataFrame(
+        [(r, o, [dict(zip(("x", "y", "width", "height"), b)) for b in f], 0) for r, o, f in preds],
+        T.StructType(
+            [
+                T.StructField("run_id", T.LongType()),
+                T.StructField("origin", T.StringType()),
+                T.StructField("faces", BOXES),
+                T.StructField("min_neighbors", T.IntegerType()),
+            ]
+        ),
+    )
+    t = spark.createDataFrame(
+        [(o, [dict(zip(("x", "y", "width", "height"), b)) for b in f]) for o, f in truths.items()],
+        T.StructType([T.StructField("origin", T.StringType()), T.StructField("truth", BOXES)]),
+    )
+    got = sorted(
+        (r.run_id, r.origin, (r.x, r.y, r.width, r.height), r.matched)
+        for r in labels.truth_outcomes(p, t).collect()
+    )
+    want = sorted(
+        (run, origin, box, taken)
+        for run, origin, faces in preds
+        if origin in truths
+        for box, taken in boxlib.greedy_assignment(faces, truths[origin])
+    )
+    assert got == want
+    assert any(taken for *_, taken in want) and not all(taken for *_, taken in want)

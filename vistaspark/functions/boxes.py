@@ -150,13 +150,15 @@ def iou(a, b) -> float:
     return inter / union if union > 0 else 0.0
 
 
-def greedy_match(preds, truths, threshold: float = 0.5) -> tuple[int, int, int]:
-    """(tp, fp, fn): predictions in (y, x, w, h) order each take the unmatched
-    truth of greatest IoU (ties by the truth's (y, x, w, h)) when IoU >= threshold."""
+def greedy_assignment(preds, truths, threshold: float = 0.5) -> list[tuple[tuple, bool]]:
+    """Each truth box (in (y, x, w, h) order) with whether a prediction took it.
+
+    Predictions in (y, x, w, h) order each take the unmatched truth of greatest
+    IoU (ties by the truth's order) when that IoU is at least ``threshold``.
+    """
     preds = sorted(preds, key=lambda b: (b[1], b[0], b[2], b[3]))
     truths = sorted(truths, key=lambda b: (b[1], b[0], b[2], b[3]))
     free = [True] * len(truths)
-    tp = 0
     for p in preds:
         best, best_iou = -1, -1.0
         for k, t in enumerate(truths):
@@ -166,5 +168,10 @@ def greedy_match(preds, truths, threshold: float = 0.5) -> tuple[int, int, int]:
                     best, best_iou = k, v
         if best >= 0 and best_iou >= threshold:
             free[best] = False
-            tp += 1
+    return [(t, not f) for t, f in zip(truths, free)]
+
+
+def greedy_match(preds, truths, threshold: float = 0.5) -> tuple[int, int, int]:
+    """(tp, fp, fn) of the greedy assignment above."""
+    tp = sum(1 for _, taken in greedy_assignment(preds, truths, threshold) if taken)
     return tp, len(preds) - tp, len(truths) - tp

@@ -262,6 +262,27 @@ def match_counts(preds: pa.Array, truths: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.struct([("tp", pa.int32()), ("fp", pa.int32()), ("fn", pa.int32())]))
 
 
+TRUTH_MATCH = T.StructType(
+    [T.StructField(n, T.IntegerType()) for n in ("x", "y", "width", "height")]
+    + [T.StructField("matched", T.BooleanType())]
+)
+PA_TRUTH_MATCH = pa.struct([(n, pa.int32()) for n in ("x", "y", "width", "height")] + [("matched", pa.bool_())])
+
+
+@arrow_udf(T.ArrayType(TRUTH_MATCH))
+def truth_matches(preds: pa.Array, truths: pa.Array) -> pa.Array:
+    """Each true box with whether the greedy IoU >= 0.5 matching found it."""
+    out = []
+    for p, t in zip(preds.to_pylist(), truths.to_pylist()):
+        pb = [(b["x"], b["y"], b["width"], b["height"]) for b in (p or [])]
+        tb = [(b["x"], b["y"], b["width"], b["height"]) for b in (t or [])]
+        out.append(
+            [dict(zip(("x", "y", "width", "height", "matched"), (*box, taken)))
+             for box, taken in boxlib.greedy_assignment(pb, tb)]
+        )
+    return pa.array(out, type=pa.list_(PA_TRUTH_MATCH))
+
+
 CASCADE_INFO = T.StructType(
     [
         T.StructField("status", T.StringType()),

@@ -63,6 +63,25 @@ def latest_run_predictions(detections: DataFrame, runs: DataFrame) -> DataFrame:
     return latest.join(runs.select("run_id", "cascade_id", "min_neighbors"), "run_id")
 
 
+def _merged_predictions(min_neighbors_col: str):
+    return det.as_boxes(det.grouped("faces", F.col(min_neighbors_col), DEFAULT_EPS))
+
+
+def truth_outcomes(predictions: DataFrame, truth: DataFrame, min_neighbors_col: str = "min_neighbors") -> DataFrame:
+    """One row per true face of each prediction row whose origin is labelled.
+
+    Same matching as ``match_to_labels``; ``matched`` tells whether a merged
+    box took the face. Columns: the prediction's columns except ``faces``,
+    then x, y, width, height, matched.
+    """
+    joined = predictions.join(truth, "origin")
+    keep = [c for c in joined.columns if c not in ("faces", "truth")]
+    exploded = joined.select(
+        *keep, F.explode(udfs.truth_matches(_merged_predictions(min_neighbors_col), F.col("truth"))).alias("_t")
+    )
+    return exploded.select(*keep, *[F.col("_t")[n].alias(n) for n in (*BOX_FIELDS, "matched")])
+
+
 def match_to_labels(predictions: DataFrame, truth: DataFrame, min_neighbors_col: str = "min_neighbors") -> DataFrame:
     """tp, fp, fn per prediction row whose origin is labelled.
 
@@ -70,7 +89,7 @@ def match_to_labels(predictions: DataFrame, truth: DataFrame, min_neighbors_col:
     merged box (in (y, x, width, height) order) takes the unmatched truth box of
     greatest IoU when that IoU is at least 0.5.
     """
-    merged = det.as_boxes(det.grouped("faces", F.col(min_neighbors_col), DEFAULT_EPS))
+    merged = _merged_predictions(min_neighbors_col)
     joined = predictions.join(truth, "origin")
     m = udfs.match_counts(merged, F.col("truth"))
     return joined.withColumn("_match", m).select(

@@ -58,6 +58,7 @@ JOBS = {
     "match_detections_to_labels": lab.match_detections_to_labels,
     "evaluate_runs": lab.evaluate_runs,
     "best_run_per_cascade": lab.best_run_per_cascade,
+    "detection_recall_by_face_size": lab.detection_recall_by_face_size,
     "calibrate_min_neighbors": lab.calibrate_min_neighbors,
     "approx_distinct_origins_per_camera": det.approx_distinct_origins_per_camera,
     "approx_box_width_quantiles": det.approx_box_width_quantiles,

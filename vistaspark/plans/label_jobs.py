@@ -58,6 +58,32 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.scores(sums).select("run_id", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
+def detection_recall_by_face_size(spark: SparkSession, data_dir: str, bucket_width: int = 8) -> DataFrame:
+    """Per run and labelled face width bucket: faces, faces found and recall.
+
+    Uses the same latest-report-per-image matching as ``evaluate_runs``, so
+    over all buckets of a run ``n_found`` sums to its tp and ``n_faces`` to
+    tp + fn. Buckets are [width_from, width_to) of ``bucket_width`` pixels;
+    a model that misses small or large faces shows it here.
+    """
+    runs = read_table(spark, data_dir, "detector_runs")
+    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
+    truth = lab.truth_boxes(clean_annotations(spark, data_dir))
+    faces = lab.truth_outcomes(preds, truth)
+    start = (F.floor(F.col("width") / bucket_width) * bucket_width).cast("int")
+    counts = faces.groupBy("run_id", start.alias("width_from")).agg(
+        F.count("*").alias("n_faces"), F.count(F.when(F.col("matched"), 1)).alias("n_found")
+    )
+    return counts.select(
+        "run_id",
+        "width_from",
+        (F.col("width_from") + bucket_width).alias("width_to"),
+        "n_faces",
+        "n_found",
+        (F.col("n_found") / F.col("n_faces")).alias("recall"),
+    )
+
+
 def best_run_per_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the run with the greatest F1 (ties by smaller run_id)."""
     runs = read_table(spark, data_dir, "detector_runs").select("run_id", "cascade_id", "scale_factor", "min_neighbors")

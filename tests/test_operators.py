@@ -294,3 +294,48 @@ def test_truth_outcomes_equal_greedy_assignment(spark):
     )
     assert got == want
     assert any(taken for *_, taken in want) and not all(taken for *_, taken in want)
+
+
+def test_stale_entries_equal_brute_force(spark):
+    f = "file:///mnt/frames"
+    reports = [
+        _report(1, f"{f}/cam-1/d/u/a.png", 10, [], run=1),
+        _report(1, f"{f}/cam-1/d/u/a.png", 10, [], run=1),  # the same report twice
+        _report(2, f"{f}/cam-1/d/u/b.png", 50, [], run=2),
+        _report(3, f"{f}/cam-1/d/u/b.png", 20, [], run=1),
+        _report(4, f"{f}/cam-2/d/u/c.png", 30, [], camera=None, run=1),
+        _report(5, "file:///elsewhere/d.png", 40, [], camera="cam-2", run=3),
+        _report(6, "file:///elsewhere/e.png", 40, [], camera=None, run=1),  # no camera at all
+        _report(7, f"{f}/cam-2/d/u/g.png", 60, [], run=9),  # run missing from the run table
+        _report(8, f"{f}/cam-3/d/u/h.png", 60, [], run=4),
+        _report(9, f"{f}/cam-3/d/u/i.png", 60, [], run=5),  # run 5 starts with run 4
+    ]
+    det_df = spark.createDataFrame(reports, DETECTIONS)
+    t0 = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    starts = {1: t0, 2: t0 + dt.timedelta(days=1), 3: t0 + dt.timedelta(days=2), 4: t0, 5: t0}
+    runs = spark.createDataFrame([(r, s) for r, s in starts.items()], "run_id long, started_at timestamp")
+
+    def camera_of(origin, reported):
+        return origin.split("/")[5] if origin.startswith(f"{f}/") else reported
+
+    latest, seen = {}, {}
+    for i, run, origin, camera, at, received in {r[:6] for r in reports}:
+        cam = camera_of(origin, camera)
+        if cam is not None and run in starts:
+            seen.setdefault(cam, set()).add(run)
+        if origin not in latest or (at, received, i) > latest[origin][0]:
+            latest[origin] = ((at, received, i), run, cam)
+    newest = {c: max((starts[r], r) for r in rs) for c, rs in seen.items()}
+    want = sorted(
+        (origin, cam, run, newest[cam][1])
+        for origin, (_, run, cam) in latest.items()
+        if cam in newest and run in starts and starts[run] < newest[cam][0]
+    )
+    got = sorted(
+        (r.origin, r.camera, r.run_id, r.newest_run_id)
+        for r in detections.stale_entries(det_df, runs).collect()
+    )
+    assert got == want
+    assert {o for o, *_ in want} == {f"{f}/cam-1/d/u/a.png", f"{f}/cam-2/d/u/c.png"}
+    shuffled = detections.stale_entries(det_df, runs, max_broadcast_rows=1).collect()
+    assert sorted((r.origin, r.camera, r.run_id, r.newest_run_id) for r in shuffled) == want

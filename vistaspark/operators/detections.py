@@ -158,3 +158,40 @@ def clip_boxes(detections: DataFrame, images: DataFrame) -> DataFrame:
             ).alias("clipped"),
         )
     )
+
+
+def stale_entries(detections: DataFrame, runs: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Face-index entries older than the newest run seen on their camera.
+
+    An origin's camera is the one named in its path, else the one its latest
+    report names. A camera's newest run is the run with the latest start
+    (ties by greater run_id) among the runs that reported on it. An entry is
+    stale when its run started strictly earlier: the image awaits re-scoring
+    with the newer run's settings. Entries whose run is not in ``runs``
+    cannot be dated and are left out.
+
+    Scale: the per-camera table has one row per camera; it is joined to the
+    index with a size check (broadcast when small), so the hot camera's
+    entries are never gathered into one task. Reports are reduced to
+    distinct (camera, run) pairs map-side before any shuffle.
+    """
+    from vistaspark.functions.columns import frame_camera
+    from vistaspark.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_checked
+
+    camera = F.coalesce(frame_camera("origin"), F.col("camera"))
+    starts = runs.select("run_id", "started_at")
+    pairs = detections.select(camera.alias("camera"), "run_id").filter(F.col("camera").isNotNull()).distinct()
+    newest = (
+        pairs.join(starts, "run_id")
+        .groupBy("camera")
+        .agg(F.max(F.struct("started_at", "run_id")).alias("n"))
+        .select("camera", F.col("n")["run_id"].alias("newest_run_id"), F.col("n")["started_at"].alias("newest_started_at"))
+    )
+    entries = latest_per(detections, "origin", ["run_id", "camera"]).select(
+        "origin", camera.alias("camera"), "run_id", "detected_at"
+    )
+    dated = entries.join(starts, "run_id")
+    joined = join_checked(dated, newest, "camera", max_rows=max_broadcast_rows or DEFAULT_MAX_BROADCAST_ROWS)
+    return joined.filter(F.col("started_at") < F.col("newest_started_at")).select(
+        "origin", "camera", "run_id", "started_at", "detected_at", "newest_run_id", "newest_started_at"
+    )

@@ -70,6 +70,7 @@ JOBS = {
     "face_size_distribution": det.face_size_distribution,
     "face_index_history": det.face_index_history,
     "reports_per_host_day": det.reports_per_host_day,
+    "stale_face_index_entries": det.stale_face_index_entries,
     "runs_with_unusable_models": mdl.runs_with_unusable_models,
     "duplicate_face_labels": lab.duplicate_face_labels,
     "detect_faces_by_run": mdl.detect_faces_by_run,

@@ -227,6 +227,11 @@ def face_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return face_history(_detections(spark, data_dir))
 
 
+def stale_face_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins whose face-index result predates the newest run on their camera: the re-scoring backlog."""
+    return det.stale_entries(_detections(spark, data_dir), read_table(spark, data_dir, "detector_runs"))
+
+
 def reports_per_host_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, reports and raw hits per worker host and UTC day."""
     runs = read_table(spark, data_dir, "detector_runs").select("run_id", "host")

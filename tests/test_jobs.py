@@ -24,3 +24,23 @@ def test_recall_by_face_size_sums_to_run_totals(spark, sf001):
         if r.tp + r.fn > 0
     }
     assert per_run and per_run == totals
+
+
+def test_annotate_counts_by_camera_add_up_to_totals(spark, sf0001, scratch):
+    import os
+
+    from vistaspark.functions.columns import valid_image
+    from vistaspark.plans import file_jobs
+    from vistaspark.plans.pipeline import decoded_images
+    from vistaspark.sources.tables import read_table
+
+    total = file_jobs.annotate_faces(spark, sf0001, out_dir=os.path.join(scratch, "all")).first()
+    per_camera = file_jobs.annotate_faces_by_camera(spark, sf0001, out_dir=os.path.join(scratch, "split")).collect()
+    assert len(per_camera) > 1
+    for field in ("images_processed", "images_invalid", "files_written", "name_clashes"):
+        assert sum(r[field] for r in per_camera) == total[field], field
+    assert all(0 <= r.files_written <= r.images_processed for r in per_camera)
+    assert len(os.listdir(os.path.join(scratch, "split"))) == total.files_written
+    decoded = decoded_images(read_table(spark, sf0001, "image_files")).filter(valid_image("image"))
+    assert total.images_processed == decoded.count()
+    assert total.files_written == decoded.select("name").distinct().count()

@@ -11,6 +11,7 @@ from vistaspark.plans import stream_jobs as stm
 
 JOBS = {
     "annotate_faces": files.annotate_faces,
+    "annotate_faces_by_camera": files.annotate_faces_by_camera,
     "annotate_images_table": mdl.annotate_images_table,
     "ingest_images_table": files.ingest_images_table,
     "load_cascades": mdl.load_cascades,

@@ -187,6 +187,25 @@ def annotate_faces(
     return annotate_folder(files, cascades, target, cascade_id)
 
 
+def annotate_faces_by_camera(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cascade_id: int = 12,
+) -> DataFrame:
+    """The end-to-end annotate job with its counts per camera folder.
+
+    Returns camera, images_processed, images_invalid, files_written,
+    name_clashes; summed over cameras they equal ``annotate_faces``.
+    """
+    from vistaspark.plans.pipeline import annotate_folder_by_camera
+
+    files = _files(spark, data_dir)
+    cascades = read_table(spark, data_dir, "cascades")
+    target = out_dir or work_dir(spark, "annotate_faces_by_camera") + "/out"
+    return annotate_folder_by_camera(files, cascades, target, cascade_id)
+
+
 def ingest_images_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Decode the folder into an image table keyed by path, partitioned by camera.
 

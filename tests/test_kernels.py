@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -299,3 +301,42 @@ def test_detect_finds_enlarged_pattern_and_flat_image_is_empty():
     flat = np.full((40, 40), 77, dtype=np.uint8)
     assert detector.detect(flat, model) == []
     assert detector.detect(np.zeros((8, 8), np.uint8), model) == []
+
+
+def test_small_grouping_path_equals_array_path(monkeypatch):
+    rng = random.Random(3)
+    for _ in range(300):
+        n = rng.randint(0, 70)
+        seeds = [(rng.randint(-5, 60), rng.randint(-5, 60), rng.randint(5, 40), rng.randint(5, 40)) for _ in range(1 + n // 5)]
+        rects = []
+        for _ in range(n):
+            x, y, w, h = rng.choice(seeds)
+            rects.append((x + rng.randint(-3, 3), y + rng.randint(-3, 3), max(1, w + rng.randint(-3, 3)), max(1, h + rng.randint(-3, 3))))
+        arr = np.array(rects, dtype=np.int64).reshape(-1, 4)
+        for m in (0, 1, 3):
+            small = boxes.group_rectangles(rects, m)
+            with monkeypatch.context() as patch:
+                patch.setattr(boxes, "SMALL_GROUP", -1)
+                assert small == boxes.group_rectangles(arr, m)
+
+
+def test_box_rows_keep_usable_boxes_only():
+    import pyarrow as pa
+
+    from vistaspark.functions import udfs
+
+    box = pa.struct([(k, pa.int32()) for k in ("x", "y", "width", "height")])
+    arr = pa.array(
+        [
+            None,
+            [],
+            [{"x": 1, "y": 2, "width": None, "height": 3}, None, {"x": -2, "y": 0, "width": 4, "height": 4},
+             {"x": 0, "y": 0, "width": 0, "height": 4}],
+            [{"x": 5, "y": 6, "width": 7, "height": 8}],
+        ],
+        type=pa.list_(box),
+    )
+    assert udfs.box_rows(arr) == [[], [], [(-2, 0, 4, 4)], [(5, 6, 7, 8)]]
+    assert udfs.box_rows(arr.slice(2)) == [[(-2, 0, 4, 4)], [(5, 6, 7, 8)]]
+    for row in arr.to_pylist():
+        assert boxes.usable_boxes(row).tolist() == [list(b) for b in udfs.box_rows(pa.array([row], type=arr.type))[0]]

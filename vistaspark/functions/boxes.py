@@ -97,27 +97,88 @@ def mean_box(total: np.ndarray, count: int) -> np.ndarray:
     return np.rint(total.astype(np.float32) * inv).astype(np.int64)
 
 
+SMALL_GROUP = 48
+
+
+def _small_cluster_roots(rects: list, eps: float) -> list[int]:
+    """Per box, the smallest index of its cluster, by pairwise tests and union-find.
+
+    For a handful of boxes this is faster than array code; it makes the
+    same float64 comparisons as ``similarity_matrix``.
+    """
+    n = len(rects)
+    parent = list(range(n))
+
+    def root(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(n):
+        xi, yi, wi, hi = rects[i]
+        for j in range(i + 1, n):
+            xj, yj, wj, hj = rects[j]
+            delta = eps * (min(wi, wj) + min(hi, hj)) * 0.5
+            if (
+                abs(xi - xj) <= delta
+                and abs(yi - yj) <= delta
+                and abs(xi + wi - xj - wj) <= delta
+                and abs(yi + hi - yj - hj) <= delta
+            ):
+                a, b = root(i), root(j)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    return [root(i) for i in range(n)]
+
+
+def _cluster_totals(rects, eps: float) -> list[tuple[np.ndarray, int]]:
+    """(sum of member boxes, member count) per cluster, clusters by smallest member index."""
+    if isinstance(rects, np.ndarray) and len(rects) > SMALL_GROUP:
+        labels = cluster_labels(rects, eps)
+        uniq, inverse, counts = np.unique(labels, return_inverse=True, return_counts=True)
+        sums = np.zeros((len(uniq), 4), dtype=np.int64)
+        np.add.at(sums, inverse, rects)
+        return [(sums[k], int(counts[k])) for k in range(len(uniq))]
+    rows = rects.tolist() if isinstance(rects, np.ndarray) else rects
+    totals: dict[int, list] = {}
+    for r, (x, y, w, h) in zip(_small_cluster_roots(rows, eps), rows):
+        t = totals.get(r)
+        if t is None:
+            totals[r] = [x, y, w, h, 1]
+        else:
+            t[0] += x
+            t[1] += y
+            t[2] += w
+            t[3] += h
+            t[4] += 1
+    return [(np.array(t[:4], dtype=np.int64), t[4]) for _, t in sorted(totals.items())]
+
+
 def group_rectangles(
     boxes,
     min_neighbors: int = DEFAULT_MIN_NEIGHBORS,
     eps: float = DEFAULT_EPS,
 ) -> list[tuple[int, int, int, int, int]]:
-    """Merged boxes as (x, y, width, height, hits), sorted by (y, x, width, height)."""
-    rects = boxes if isinstance(boxes, np.ndarray) else usable_boxes(boxes)
+    """Merged boxes as (x, y, width, height, hits), sorted by (y, x, width, height).
+
+    ``boxes`` is an (n, 4) array, a list of usable (x, y, w, h) tuples, or
+    box structs (dicts), of which only usable ones count.
+    """
+    if isinstance(boxes, np.ndarray):
+        rects = boxes
+    elif boxes and isinstance(boxes[0], (tuple, list)):
+        rects = [tuple(int(v) for v in b) for b in boxes]
+        if len(rects) > SMALL_GROUP:
+            rects = np.array(rects, dtype=np.int64).reshape(-1, 4)
+    else:
+        rects = usable_boxes(boxes)
     if len(rects) == 0:
         return []
     if min_neighbors <= 0:
         out = [(int(r[0]), int(r[1]), int(r[2]), int(r[3]), 1) for r in rects]
         return sorted(out, key=lambda b: (b[1], b[0], b[2], b[3]))
-    labels = cluster_labels(rects, eps)
-    uniq, inverse, counts = np.unique(labels, return_inverse=True, return_counts=True)
-    sums = np.zeros((len(uniq), 4), dtype=np.int64)
-    np.add.at(sums, inverse, rects)
-    kept = []
-    for k in range(len(uniq)):
-        n = int(counts[k])
-        if n > min_neighbors:
-            kept.append((mean_box(sums[k], n), n))
+    kept = [(mean_box(total, n), n) for total, n in _cluster_totals(rects, eps) if n > min_neighbors]
     result = []
     for i, (r1, n1) in enumerate(kept):
         dropped = False

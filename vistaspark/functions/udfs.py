@@ -237,14 +237,51 @@ def png_bytes(images: pa.Array) -> pa.Array:
     )
 
 
+def box_rows(faces: pa.Array) -> list[list[tuple[int, int, int, int]]]:
+    """Per row of a list<box> array, its usable boxes as (x, y, width, height) tuples.
+
+    Reads the struct's child arrays as NumPy columns instead of converting
+    each box to a Python dict. A box is usable when no field is null and
+    width and height are positive; a null list gives no boxes.
+    """
+    faces = faces.combine_chunks() if isinstance(faces, pa.ChunkedArray) else faces
+    n = len(faces)
+    offsets = faces.offsets.to_numpy()
+    children = faces.values.flatten()
+    bad = None
+    for child in children:
+        nulls = child.is_null().to_numpy(zero_copy_only=False)
+        bad = nulls if bad is None else bad | nulls
+    cols = [child.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for child in children]
+    usable = ~bad & (cols[2] > 0) & (cols[3] > 0) if len(cols[0]) else np.zeros(0, dtype=bool)
+    keep = np.nonzero(usable)[0]
+    starts = np.searchsorted(keep, offsets[:-1])
+    stops = np.searchsorted(keep, offsets[1:])
+    null_rows = faces.is_null().to_numpy(zero_copy_only=False)
+    stops = np.where(null_rows, starts, stops)
+    table = np.stack(cols, axis=1)[keep].tolist() if len(keep) else []
+    return [[tuple(r) for r in table[a:b]] for a, b in zip(starts.tolist(), stops.tolist())] if n else []
+
+
+def _hit_box_lists(rows: list[list[tuple]]) -> pa.Array:
+    """list<struct<x, y, width, height, hits>> from per-row lists of 5-tuples, built column-wise."""
+    sizes = np.fromiter((len(r) for r in rows), dtype=np.int32, count=len(rows))
+    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+    np.cumsum(sizes, out=offsets[1:])
+    flat = np.array([b for r in rows for b in r], dtype=np.int32).reshape(-1, 5)
+    fields = [pa.array(flat[:, k], type=pa.int32()) for k in range(5)]
+    values = pa.StructArray.from_arrays(fields, names=["x", "y", "width", "height", "hits"])
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values)
+
+
 @arrow_udf(T.ArrayType(HIT_BOX))
 def grouped_boxes(faces: pa.Array, min_neighbors: pa.Array, eps: pa.Array) -> pa.Array:
-    """Merged boxes with their hit counts for each array of raw boxes."""
-    out = []
-    for boxes, m, e in zip(faces.to_pylist(), min_neighbors.to_pylist(), eps.to_pylist()):
-        merged = boxlib.group_rectangles(boxes, int(m), float(e))
-        out.append([dict(zip(("x", "y", "width", "height", "hits"), b)) for b in merged])
-    return pa.array(out, type=pa.list_(PA_HIT_BOX))
+    """Merged boxes with their hit counts for each array of raw boxes (never null)."""
+    out = [
+        boxlib.group_rectangles(boxes, int(m), float(e))
+        for boxes, m, e in zip(box_rows(faces), min_neighbors.to_pylist(), eps.to_pylist())
+    ]
+    return _hit_box_lists(out)
 
 
 MATCH = T.StructType([T.StructField(n, T.IntegerType()) for n in ("tp", "fp", "fn")])
@@ -252,11 +289,9 @@ MATCH = T.StructType([T.StructField(n, T.IntegerType()) for n in ("tp", "fp", "f
 
 @arrow_udf(MATCH)
 def match_counts(preds: pa.Array, truths: pa.Array) -> pa.Array:
-    """Greedy IoU >= 0.5 matching of predicted to true boxes: tp, fp, fn."""
+    """Greedy IoU >= 0.5 matching of predicted to true boxes (usable ones): tp, fp, fn."""
     out = []
-    for p, t in zip(preds.to_pylist(), truths.to_pylist()):
-        pb = [(b["x"], b["y"], b["width"], b["height"]) for b in (p or [])]
-        tb = [(b["x"], b["y"], b["width"], b["height"]) for b in (t or [])]
+    for pb, tb in zip(box_rows(preds), box_rows(truths)):
         tp, fp, fn = boxlib.greedy_match(pb, tb)
         out.append({"tp": tp, "fp": fp, "fn": fn})
     return pa.array(out, type=pa.struct([("tp", pa.int32()), ("fp", pa.int32()), ("fn", pa.int32())]))
@@ -273,9 +308,7 @@ PA_TRUTH_MATCH = pa.struct([(n, pa.int32()) for n in ("x", "y", "width", "height
 def truth_matches(preds: pa.Array, truths: pa.Array) -> pa.Array:
     """Each true box with whether the greedy IoU >= 0.5 matching found it."""
     out = []
-    for p, t in zip(preds.to_pylist(), truths.to_pylist()):
-        pb = [(b["x"], b["y"], b["width"], b["height"]) for b in (p or [])]
-        tb = [(b["x"], b["y"], b["width"], b["height"]) for b in (t or [])]
+    for pb, tb in zip(box_rows(preds), box_rows(truths)):
         out.append(
             [dict(zip(("x", "y", "width", "height", "matched"), (*box, taken)))
              for box, taken in boxlib.greedy_assignment(pb, tb)]

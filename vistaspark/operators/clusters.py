@@ -202,20 +202,36 @@ POOL_LABELS = T.ArrayType(T.LongType())
 
 @arrow_udf(POOL_LABELS)
 def _pool_labels(pools: pa.Array, eps: pa.Array) -> pa.Array:
-    """Per pool (an array of boxes with node ids), the component label of each box."""
+    """Per pool (an array of boxes with node ids), the component label of each box.
+
+    The label is the smallest node id of the box's cluster. Box fields are
+    read as NumPy columns and the result reuses the pools' list offsets, so
+    no box becomes a Python object except inside a small pool's pairwise test.
+    """
     import numpy as np
 
-    from vistaspark.functions.boxes import cluster_labels
-
-    out = []
-    for pool, e in zip(pools.to_pylist(), eps.to_pylist()):
-        rects = np.array([(b["x"], b["y"], b["width"], b["height"]) for b in pool], dtype=np.int64).reshape(-1, 4)
-        nodes = np.array([b["node"] for b in pool], dtype=np.int64)
-        first = cluster_labels(rects, float(e))
-        smallest = np.full(len(nodes), np.iinfo(np.int64).max, dtype=np.int64)
-        np.minimum.at(smallest, first, nodes)
-        out.append(smallest[first].tolist())
-    return pa.array(out, type=pa.list_(pa.int64()))
+    from vistaspark.functions.boxes import SMALL_GROUP, _small_cluster_roots, cluster_labels
+
+    pools = pools.combine_chunks() if isinstance(pools, pa.ChunkedArray) else pools
+    offsets = pools.offsets.to_numpy()
+    fields = pools.values.flatten()
+    rects = np.stack([f.to_numpy(zero_copy_only=False) for f in fields[:4]], axis=1).astype(np.int64)
+    nodes = fields[4].to_numpy(zero_copy_only=False).astype(np.int64)
+    labels = np.empty(int(offsets[-1] - offsets[0]), dtype=np.int64)
+    base = int(offsets[0])
+    for a, b, e in zip(offsets[:-1].tolist(), offsets[1:].tolist(), eps.to_pylist()):
+        if b == a:
+            continue
+        part = rects[a:b]
+        if b - a <= SMALL_GROUP:
+            first = np.array(_small_cluster_roots(part.tolist(), float(e)), dtype=np.int64)
+        else:
+            first = cluster_labels(part, float(e))
+        smallest = np.full(b - a, np.iinfo(np.int64).max, dtype=np.int64)
+        np.minimum.at(smallest, first, nodes[a:b])
+        labels[a - base : b - base] = smallest[first]
+    rebased = pa.array(offsets - base, type=pa.int32())
+    return pa.ListArray.from_arrays(rebased, pa.array(labels, type=pa.int64()))
 
 
 def cluster_pools(nodes: DataFrame, group_col: str, id_col: str, eps: float, local_limit: int) -> DataFrame:

@@ -341,7 +341,9 @@ def consensus_boxes(
         )
     )
     distinct_boxes = occ.groupBy("origin", *BOX_FIELDS).agg(F.count(F.lit(1)).alias("mult"))
-    nodes = materialize(distinct_boxes.withColumn("node", F.xxhash64("origin", *BOX_FIELDS)))
+    # Ids are assigned inside the checkpoint, so each distinct box keeps the
+    # one id written for it; they are unique (partition index, row index).
+    nodes = materialize(distinct_boxes.withColumn("node", F.monotonically_increasing_id()))
     labels = cluster_pools(nodes, "origin", "node", eps, local_pool_limit)
     members = occ.join(labels.select("origin", *BOX_FIELDS, "label"), ["origin", *BOX_FIELDS])
     agg = members.groupBy("origin", "label").agg(

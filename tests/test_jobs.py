@@ -44,3 +44,16 @@ def test_annotate_counts_by_camera_add_up_to_totals(spark, sf0001, scratch):
     decoded = decoded_images(read_table(spark, sf0001, "image_files")).filter(valid_image("image"))
     assert total.images_processed == decoded.count()
     assert total.files_written == decoded.select("name").distinct().count()
+
+
+def test_missed_false_and_per_camera_add_up_to_run_totals(spark, sf001):
+    totals = {r.run_id: (r.tp, r.fp, r.fn) for r in label_jobs.evaluate_runs(spark, sf001).collect()}
+    missed = {r.run_id: r["count"] for r in label_jobs.missed_faces(spark, sf001).groupBy("run_id").count().collect()}
+    false = {r.run_id: r["count"] for r in label_jobs.false_positive_boxes(spark, sf001).groupBy("run_id").count().collect()}
+    assert missed and false
+    assert {k: v for k, v in missed.items()} == {k: fn for k, (_, _, fn) in totals.items() if fn}
+    assert {k: v for k, v in false.items()} == {k: fp for k, (_, fp, _) in totals.items() if fp}
+    by_camera = label_jobs.evaluate_runs_by_camera(spark, sf001)
+    sums = by_camera.groupBy("run_id").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+    assert {r.run_id: (r.tp, r.fp, r.fn) for r in sums.collect()} == totals
+    assert by_camera.select("camera").distinct().count() > 1

@@ -294,6 +294,18 @@ def test_truth_outcomes_equal_greedy_assignment(spark):
     )
     assert got == want
     assert any(taken for *_, taken in want) and not all(taken for *_, taken in want)
+    got_p = sorted(
+        (r.run_id, r.origin, (r.x, r.y, r.width, r.height), r.matched)
+        for r in labels.prediction_outcomes(p, t).collect()
+    )
+    want_p = sorted(
+        (run, origin, box, hit)
+        for run, origin, faces in preds
+        if origin in truths
+        for box, hit in boxlib.prediction_assignment(faces, truths[origin])
+    )
+    assert got_p == want_p
+    assert sum(h for *_, h in want_p) == sum(k for *_, k in want)
 
 
 def test_stale_entries_equal_brute_force(spark):

@@ -211,16 +211,12 @@ def iou(a, b) -> float:
     return inter / union if union > 0 else 0.0
 
 
-def greedy_assignment(preds, truths, threshold: float = 0.5) -> list[tuple[tuple, bool]]:
-    """Each truth box (in (y, x, w, h) order) with whether a prediction took it.
-
-    Predictions in (y, x, w, h) order each take the unmatched truth of greatest
-    IoU (ties by the truth's order) when that IoU is at least ``threshold``.
-    """
+def _greedy(preds, truths, threshold: float):
     preds = sorted(preds, key=lambda b: (b[1], b[0], b[2], b[3]))
     truths = sorted(truths, key=lambda b: (b[1], b[0], b[2], b[3]))
     free = [True] * len(truths)
-    for p in preds:
+    hit = [False] * len(preds)
+    for i, p in enumerate(preds):
         best, best_iou = -1, -1.0
         for k, t in enumerate(truths):
             if free[k]:
@@ -229,7 +225,24 @@ def greedy_assignment(preds, truths, threshold: float = 0.5) -> list[tuple[tuple
                     best, best_iou = k, v
         if best >= 0 and best_iou >= threshold:
             free[best] = False
-    return [(t, not f) for t, f in zip(truths, free)]
+            hit[i] = True
+    return preds, hit, truths, [not f for f in free]
+
+
+def greedy_assignment(preds, truths, threshold: float = 0.5) -> list[tuple[tuple, bool]]:
+    """Each truth box (in (y, x, w, h) order) with whether a prediction took it.
+
+    Predictions in (y, x, w, h) order each take the unmatched truth of greatest
+    IoU (ties by the truth's order) when that IoU is at least ``threshold``.
+    """
+    _, _, truths, taken = _greedy(preds, truths, threshold)
+    return list(zip(truths, taken))
+
+
+def prediction_assignment(preds, truths, threshold: float = 0.5) -> list[tuple[tuple, bool]]:
+    """Each prediction (in (y, x, w, h) order) with whether it took a truth box, as above."""
+    preds, hit, _, _ = _greedy(preds, truths, threshold)
+    return list(zip(preds, hit))
 
 
 def greedy_match(preds, truths, threshold: float = 0.5) -> tuple[int, int, int]:

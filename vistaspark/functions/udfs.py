@@ -304,16 +304,24 @@ TRUTH_MATCH = T.StructType(
 PA_TRUTH_MATCH = pa.struct([(n, pa.int32()) for n in ("x", "y", "width", "height")] + [("matched", pa.bool_())])
 
 
+def _flagged_boxes(preds: pa.Array, truths: pa.Array, assign) -> pa.Array:
+    out = [
+        [dict(zip(("x", "y", "width", "height", "matched"), (*box, flag))) for box, flag in assign(pb, tb)]
+        for pb, tb in zip(box_rows(preds), box_rows(truths))
+    ]
+    return pa.array(out, type=pa.list_(PA_TRUTH_MATCH))
+
+
 @arrow_udf(T.ArrayType(TRUTH_MATCH))
 def truth_matches(preds: pa.Array, truths: pa.Array) -> pa.Array:
     """Each true box with whether the greedy IoU >= 0.5 matching found it."""
-    out = []
-    for pb, tb in zip(box_rows(preds), box_rows(truths)):
-        out.append(
-            [dict(zip(("x", "y", "width", "height", "matched"), (*box, taken)))
-             for box, taken in boxlib.greedy_assignment(pb, tb)]
-        )
-    return pa.array(out, type=pa.list_(PA_TRUTH_MATCH))
+    return _flagged_boxes(preds, truths, boxlib.greedy_assignment)
+
+
+@arrow_udf(T.ArrayType(TRUTH_MATCH))
+def prediction_matches(preds: pa.Array, truths: pa.Array) -> pa.Array:
+    """Each predicted box with whether the greedy IoU >= 0.5 matching paired it with a true box."""
+    return _flagged_boxes(preds, truths, boxlib.prediction_assignment)
 
 
 CASCADE_INFO = T.StructType(

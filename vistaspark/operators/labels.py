@@ -67,6 +67,15 @@ def _merged_predictions(min_neighbors_col: str):
     return det.as_boxes(det.grouped("faces", F.col(min_neighbors_col), DEFAULT_EPS))
 
 
+def _outcomes(predictions: DataFrame, truth: DataFrame, flagged, min_neighbors_col: str) -> DataFrame:
+    joined = predictions.join(truth, "origin")
+    keep = [c for c in joined.columns if c not in ("faces", "truth")]
+    exploded = joined.select(
+        *keep, F.explode(flagged(_merged_predictions(min_neighbors_col), F.col("truth"))).alias("_t")
+    )
+    return exploded.select(*keep, *[F.col("_t")[n].alias(n) for n in (*BOX_FIELDS, "matched")])
+
+
 def truth_outcomes(predictions: DataFrame, truth: DataFrame, min_neighbors_col: str = "min_neighbors") -> DataFrame:
     """One row per true face of each prediction row whose origin is labelled.
 
@@ -74,12 +83,18 @@ def truth_outcomes(predictions: DataFrame, truth: DataFrame, min_neighbors_col:
     box took the face. Columns: the prediction's columns except ``faces``,
     then x, y, width, height, matched.
     """
-    joined = predictions.join(truth, "origin")
-    keep = [c for c in joined.columns if c not in ("faces", "truth")]
-    exploded = joined.select(
-        *keep, F.explode(udfs.truth_matches(_merged_predictions(min_neighbors_col), F.col("truth"))).alias("_t")
-    )
-    return exploded.select(*keep, *[F.col("_t")[n].alias(n) for n in (*BOX_FIELDS, "matched")])
+    return _outcomes(predictions, truth, udfs.truth_matches, min_neighbors_col)
+
+
+def prediction_outcomes(
+    predictions: DataFrame, truth: DataFrame, min_neighbors_col: str = "min_neighbors"
+) -> DataFrame:
+    """One row per merged box of each prediction row whose origin is labelled.
+
+    Same matching as ``match_to_labels``; ``matched`` is false for a false
+    positive. Columns as in ``truth_outcomes``.
+    """
+    return _outcomes(predictions, truth, udfs.prediction_matches, min_neighbors_col)
 
 
 def match_to_labels(predictions: DataFrame, truth: DataFrame, min_neighbors_col: str = "min_neighbors") -> DataFrame:

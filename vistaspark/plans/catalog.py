@@ -60,6 +60,9 @@ JOBS = {
     "evaluate_runs": lab.evaluate_runs,
     "best_run_per_cascade": lab.best_run_per_cascade,
     "detection_recall_by_face_size": lab.detection_recall_by_face_size,
+    "missed_faces": lab.missed_faces,
+    "false_positive_boxes": lab.false_positive_boxes,
+    "evaluate_runs_by_camera": lab.evaluate_runs_by_camera,
     "calibrate_min_neighbors": lab.calibrate_min_neighbors,
     "approx_distinct_origins_per_camera": det.approx_distinct_origins_per_camera,
     "approx_box_width_quantiles": det.approx_box_width_quantiles,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistaspark.functions.columns import frame_camera, valid_image
+from vistaspark.functions.columns import BOX_FIELDS, frame_camera, valid_image
 from vistaspark.operators import labels as lab
 from vistaspark.operators.clusters import overlapping_box_pairs
 from vistaspark.sources.tables import read_table
@@ -58,6 +58,56 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.scores(sums).select("run_id", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
+def _latest_and_truth(spark, data_dir):
+    runs = read_table(spark, data_dir, "detector_runs")
+    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
+    return preds, lab.truth_boxes(clean_annotations(spark, data_dir))
+
+
+def missed_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled faces that a run's latest report on the image did not find.
+
+    These are the hard positives of each run: one row per (run_id, origin)
+    and true face box left unmatched by the matching of ``evaluate_runs``,
+    so a run's row count equals its fn.
+    """
+    preds, truth = _latest_and_truth(spark, data_dir)
+    faces = lab.truth_outcomes(preds, truth)
+    return faces.filter(~F.col("matched")).select("run_id", "origin", *BOX_FIELDS)
+
+
+def false_positive_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged boxes of a run's latest report that match no labelled face.
+
+    These are the hard negatives of each run on labelled images, the
+    windows to add to a model's negative training set. A run's row count
+    equals its fp in ``evaluate_runs``.
+    """
+    preds, truth = _latest_and_truth(spark, data_dir)
+    boxes = lab.prediction_outcomes(preds, truth)
+    return boxes.filter(~F.col("matched")).select("run_id", "origin", *BOX_FIELDS)
+
+
+def evaluate_runs_by_camera(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each run on each camera's labelled images.
+
+    The camera is the folder after the frames root in the image's origin.
+    Summed over cameras, tp, fp and fn equal the run's ``evaluate_runs``
+    totals (images outside the frames root form the null camera).
+    """
+    sums = (
+        _pairs(spark, data_dir)
+        .withColumn("camera", frame_camera("origin"))
+        .groupBy("run_id", "camera")
+        .agg(
+            F.sum("tp").cast("long").alias("tp"),
+            F.sum("fp").cast("long").alias("fp"),
+            F.sum("fn").cast("long").alias("fn"),
+        )
+    )
+    return lab.scores(sums).select("run_id", "camera", "tp", "fp", "fn", "precision", "recall", "f1")
+
+
 def detection_recall_by_face_size(spark: SparkSession, data_dir: str, bucket_width: int = 8) -> DataFrame:
     """Per run and labelled face width bucket: faces, faces found and recall.
 
@@ -66,9 +116,7 @@ def detection_recall_by_face_size(spark: SparkSession, data_dir: str, bucket_wid
     tp + fn. Buckets are [width_from, width_to) of ``bucket_width`` pixels;
     a model that misses small or large faces shows it here.
     """
-    runs = read_table(spark, data_dir, "detector_runs")
-    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
-    truth = lab.truth_boxes(clean_annotations(spark, data_dir))
+    preds, truth = _latest_and_truth(spark, data_dir)
     faces = lab.truth_outcomes(preds, truth)
     start = (F.floor(F.col("width") / bucket_width) * bucket_width).cast("int")
     counts = faces.groupBy("run_id", start.alias("width_from")).agg(

@@ -351,3 +351,49 @@ def test_stale_entries_equal_brute_force(spark):
     assert {o for o, *_ in want} == {f"{f}/cam-1/d/u/a.png", f"{f}/cam-2/d/u/c.png"}
     shuffled = detections.stale_entries(det_df, runs, max_broadcast_rows=1).collect()
     assert sorted((r.origin, r.camera, r.run_id, r.newest_run_id) for r in shuffled) == want
+
+
+def test_annotator_agreement_equals_brute_force(spark, scratch):
+    from vistaspark.plans import label_jobs
+
+    at = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = [
+        (1, "o1", 10, 10, 20, 20, "face", "ann-a", at),
+        (2, "o1", 11, 10, 20, 20, " FACE ", "ann-b", at),  # agrees with 1
+        (3, "o1", 60, 60, 20, 20, "face", "ann-a", at),  # ann-b has nothing near it
+        (3, "o1", 60, 60, 20, 20, "face", "ann-a", at),  # repeated row
+        (4, "o2", 0, 0, 30, 30, "face", "ann-a", at),
+        (5, "o2", 0, 0, 5, 5, "not_face", "ann-c", at),  # shares o2 without faces
+        (6, "o3", 5, 5, 16, 16, "face", "ann-b", at),
+        (7, "o3", 5, 5, 16, 16, "face", "ann-c", at),
+        (8, "o3", 6, 5, 16, 16, "face", "ann-b", at),  # same annotator twice: not an agreement
+        (9, "o3", 40, 40, 10, None, "face", "ann-a", at),  # unusable box: ann-a did not label o3
+        (10, "o4", 1, 1, 10, 10, "face", None, at),  # no annotator
+    ]
+    schema = "annotation_id long, origin string, x int, y int, width int, height int, label string, annotator string, created_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "annotations.parquet"))
+    got = {
+        (r.annotator_a, r.annotator_b): (r.shared_images, r.faces_a, r.agreed)
+        for r in label_jobs.annotator_agreement(spark, scratch).collect()
+    }
+
+    clean = {}
+    for i, o, x, y, w, h, label, ann, _ in rows:
+        if ann is not None and w and h and w > 0 and h > 0:
+            clean[i] = (o, (x, y, w, h), label.strip().lower(), ann)
+    labelled = {}
+    for o, _, _, ann in clean.values():
+        labelled.setdefault(ann, set()).add(o)
+    want = {}
+    for a in labelled:
+        for b in labelled:
+            shared = labelled[a] & labelled[b]
+            if a == b or not shared:
+                continue
+            mine = [(o, box) for o, box, lab, ann in clean.values() if ann == a and lab == "face" and o in shared]
+            theirs = [(o, box) for o, box, lab, ann in clean.values() if ann == b and lab == "face"]
+            agreed = sum(any(o == p and boxlib.iou(box, q) >= 0.5 for p, q in theirs) for o, box in mine)
+            want[(a, b)] = (len(shared), len(mine), agreed)
+    assert got == want
+    assert want[("ann-a", "ann-b")] == (1, 2, 1) and want[("ann-b", "ann-c")] == (1, 2, 2)
+    assert want[("ann-a", "ann-c")] == (1, 1, 0) and ("ann-a", "ann-a") not in want

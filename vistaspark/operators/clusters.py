@@ -38,8 +38,10 @@ def _cell_sizes(ratio: float, factor: float, offset: int):
 
     The extra pixel keeps the bound safe against rounding in the band logarithm.
     """
+    # Box sides are 32-bit integers, so no band lies beyond log_ratio(2^31).
+    top = min(MAX_BAND, math.ceil(31 * math.log(2) / math.log(ratio)) + 1)
     pairs = []
-    for b in range(-1, MAX_BAND + 1):
+    for b in range(-1, top + 1):
         pairs += [F.lit(b), F.lit(math.ceil(factor * ratio ** (b + offset)) + 1)]
     return F.create_map(*pairs)
 

@@ -63,6 +63,7 @@ JOBS = {
     "missed_faces": lab.missed_faces,
     "false_positive_boxes": lab.false_positive_boxes,
     "evaluate_runs_by_camera": lab.evaluate_runs_by_camera,
+    "annotator_agreement": lab.annotator_agreement,
     "calibrate_min_neighbors": lab.calibrate_min_neighbors,
     "approx_distinct_origins_per_camera": det.approx_distinct_origins_per_camera,
     "approx_box_width_quantiles": det.approx_box_width_quantiles,

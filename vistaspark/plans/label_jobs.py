@@ -191,3 +191,62 @@ def duplicate_face_labels(spark: SparkSession, data_dir: str, min_iou: float = 0
         .join(who.withColumnRenamed("annotation_id", "id_b").withColumnRenamed("annotator", "ann_b"), "id_b")
         .select("id_a", "id_b", "origin", "iou", F.col("ann_a").eqNullSafe(F.col("ann_b")).alias("same_annotator"))
     )
+
+
+def annotator_agreement(spark: SparkSession, data_dir: str, min_iou: float = 0.5) -> DataFrame:
+    """Per ordered pair of annotators, how often the second also labelled the first one's faces.
+
+    Shared images are the images both annotators gave any usable label.
+    faces_a counts annotator_a's face labels on those images; agreed counts
+    the ones that annotator_b also labelled as a face with IoU >= 0.5;
+    agreement = agreed / faces_a. A low share singles out a labeller (or a
+    pair) whose labels need review.
+
+    No pairs are formed per image: images are grouped by their (sorted) set
+    of annotators, and annotator pairs are expanded once per distinct set,
+    a table bounded by the annotators, not by the images. Face pairs come
+    from the geometric grid join of ``overlapping_box_pairs``.
+    """
+    clean = clean_annotations(spark, data_dir).filter(F.col("annotator").isNotNull())
+    per_image = clean.groupBy("origin", "annotator").agg(
+        F.count(F.when(F.col("label") == "face", 1)).alias("n_faces")
+    )
+    teams = per_image.groupBy("origin").agg(F.array_sort(F.collect_set("annotator")).alias("team"))
+    by_team = (
+        per_image.join(teams, "origin")
+        .groupBy("team", "annotator")
+        .agg(F.count(F.lit(1)).alias("images"), F.sum("n_faces").alias("faces"))
+    )
+    totals = (
+        by_team.select(
+            F.col("annotator").alias("annotator_a"), "images", "faces", F.explode("team").alias("annotator_b")
+        )
+        .filter(F.col("annotator_a") != F.col("annotator_b"))
+        .groupBy("annotator_a", "annotator_b")
+        .agg(F.sum("images").alias("shared_images"), F.sum("faces").alias("faces_a"))
+    )
+    faces = clean.filter(F.col("label") == "face")
+    pairs = overlapping_box_pairs(faces, "origin", "annotation_id", min_iou)
+    who = faces.select("annotation_id", "annotator")
+    linked = (
+        pairs.join(who.withColumnRenamed("annotation_id", "id_a").withColumnRenamed("annotator", "ann_a"), "id_a")
+        .join(who.withColumnRenamed("annotation_id", "id_b").withColumnRenamed("annotator", "ann_b"), "id_b")
+        .filter(F.col("ann_a") != F.col("ann_b"))
+    )
+    found = linked.select(
+        F.col("id_a").alias("face"), F.col("ann_a").alias("annotator_a"), F.col("ann_b").alias("annotator_b")
+    ).unionByName(
+        linked.select(F.col("id_b").alias("face"), F.col("ann_b").alias("annotator_a"), F.col("ann_a").alias("annotator_b"))
+    )
+    agreed = found.distinct().groupBy("annotator_a", "annotator_b").agg(F.count(F.lit(1)).alias("agreed"))
+    out = totals.join(agreed, ["annotator_a", "annotator_b"], "left").withColumn(
+        "agreed", F.coalesce(F.col("agreed"), F.lit(0)).cast("long")
+    )
+    return out.select(
+        "annotator_a",
+        "annotator_b",
+        F.col("shared_images").cast("long").alias("shared_images"),
+        F.col("faces_a").cast("long").alias("faces_a"),
+        "agreed",
+        F.when(F.col("faces_a") > 0, F.col("agreed") / F.col("faces_a")).alias("agreement"),
+    )

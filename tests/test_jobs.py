@@ -57,3 +57,74 @@ def test_missed_false_and_per_camera_add_up_to_run_totals(spark, sf001):
     sums = by_camera.groupBy("run_id").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
     assert {r.run_id: (r.tp, r.fp, r.fn) for r in sums.collect()} == totals
     assert by_camera.select("camera").distinct().count() > 1
+
+
+def test_run_regressions_on_built_tables(spark, scratch):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import types as T
+
+    from vistaspark.functions.columns import BOXES
+
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2026, 3, 1, tzinfo=utc)
+    f = "file:///mnt/frames/cam-1/d/u"
+    a, b, c = (10, 10, 20, 20), (50, 10, 20, 20), (5, 40, 16, 16)
+    annotations = [
+        (1, f"{f}/o1.png", *a, "face", "ann-1", t0),
+        (2, f"{f}/o1.png", *b, "face", "ann-1", t0),
+        (3, f"{f}/o2.png", *c, "Face", "ann-1", t0),
+        (4, f"{f}/o3.png", *c, "not_face", "ann-1", t0),
+    ]
+    runs = [
+        (1, 12, 1.1, 0, None, None, t0, "h1"),
+        (2, 12, 1.1, 0, None, None, t0 + dt.timedelta(days=1), "h1"),
+        (3, 12, 1.2, 0, None, None, t0 + dt.timedelta(days=1), "h2"),  # same start as run 2: run_id decides
+        (4, 13, 1.1, 0, None, None, t0, "h1"),
+    ]
+
+    def box(x, y, w, h):
+        return {"x": x, "y": y, "width": w, "height": h}
+
+    reports = [
+        (10, 1, "o1", [box(*a), box(*b)]),
+        (10, 1, "o1", [box(*a), box(*b)]),  # the same report twice
+        (11, 2, "o1", [box(*a)]),  # loses a face found by run 1
+        (12, 3, "o1", [box(*a), box(*b)]),
+        (13, 1, "o2", [box(*c)]),
+        (14, 2, "o2", []),  # loses the face of o2
+        (15, 3, "o2", None),
+        (16, 4, "o1", []),  # only run of model 13
+        (17, 1, "o3", [box(*c)]),
+        (18, 2, "o3", []),
+    ]
+    det_rows = [
+        (i, run, f"{f}/{o}.png", "cam-1", t0 + dt.timedelta(days=run, hours=1), t0 + dt.timedelta(days=run, hours=2), faces)
+        for i, run, o, faces in reports
+    ]
+    det_schema = T.StructType(
+        [
+            T.StructField("detection_id", T.LongType()),
+            T.StructField("run_id", T.LongType()),
+            T.StructField("origin", T.StringType()),
+            T.StructField("camera", T.StringType()),
+            T.StructField("detected_at", T.TimestampType()),
+            T.StructField("received_at", T.TimestampType()),
+            T.StructField("faces", BOXES),
+        ]
+    )
+    spark.createDataFrame(det_rows, det_schema).write.parquet(os.path.join(scratch, "detections.parquet"))
+    spark.createDataFrame(
+        runs,
+        "run_id long, cascade_id long, scale_factor double, min_neighbors int, min_size int, max_size int, "
+        "started_at timestamp, host string",
+    ).write.parquet(os.path.join(scratch, "detector_runs.parquet"))
+    spark.createDataFrame(
+        annotations,
+        "annotation_id long, origin string, x int, y int, width int, height int, label string, annotator string, "
+        "created_at timestamp",
+    ).write.parquet(os.path.join(scratch, "annotations.parquet"))
+
+    got = {tuple(r) for r in label_jobs.run_regressions(spark, scratch).collect()}
+    assert got == {(12, f"{f}/o1.png", 1, 2, 2, 1, 2), (12, f"{f}/o2.png", 1, 2, 1, 0, 1)}

@@ -64,6 +64,7 @@ JOBS = {
     "false_positive_boxes": lab.false_positive_boxes,
     "evaluate_runs_by_camera": lab.evaluate_runs_by_camera,
     "annotator_agreement": lab.annotator_agreement,
+    "run_regressions": lab.run_regressions,
     "calibrate_min_neighbors": lab.calibrate_min_neighbors,
     "approx_distinct_origins_per_camera": det.approx_distinct_origins_per_camera,
     "approx_box_width_quantiles": det.approx_box_width_quantiles,

@@ -250,3 +250,36 @@ def annotator_agreement(spark: SparkSession, data_dir: str, min_iou: float = 0.5
         "agreed",
         F.when(F.col("faces_a") > 0, F.col("agreed") / F.col("faces_a")).alias("agreement"),
     )
+
+
+def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled images where a model's newer run matched fewer faces than its previous run.
+
+    For each model and labelled image, the runs with a report on the image
+    are ordered by (started_at, run_id); every run is compared with the run
+    just before it, using the matching of ``evaluate_runs``. A row means the
+    newer run's settings lost a face the previous run had found there.
+
+    The predecessor comes from ``next_in_group`` on (cascade_id, origin), so
+    an image scored by very many runs is split over many tasks, not gathered
+    into one window partition.
+    """
+    from vistaspark.operators.ordered import next_in_group
+
+    starts = read_table(spark, data_dir, "detector_runs").select("run_id", "started_at")
+    scored = _pairs(spark, data_dir).join(starts, "run_id").select(
+        F.struct("cascade_id", "origin").alias("g"),
+        "started_at",
+        "run_id",
+        F.struct("run_id", "tp", (F.col("tp") + F.col("fn")).alias("n_faces")).alias("v"),
+    )
+    paired = next_in_group(scored, "g", ["started_at", "run_id"], "v", "nxt")
+    return paired.filter(F.col("nxt")["tp"] < F.col("v")["tp"]).select(
+        F.col("g")["cascade_id"].alias("cascade_id"),
+        F.col("g")["origin"].alias("origin"),
+        F.col("v")["run_id"].alias("previous_run_id"),
+        F.col("nxt")["run_id"].alias("run_id"),
+        F.col("v")["tp"].cast("int").alias("previous_tp"),
+        F.col("nxt")["tp"].cast("int").alias("tp"),
+        F.col("v")["n_faces"].cast("int").alias("n_faces"),
+    )

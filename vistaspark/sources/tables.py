@@ -59,9 +59,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
+    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss).
+
+    An eager checkpoint runs one job to compute the rows and another to
+    write them; the rows are persisted in between so that the write reads
+    them back instead of computing the last stage (for example, image
+    decoding) a second time. A lost cached block is recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def local_path(uri: str) -> str:

@@ -340,3 +340,17 @@ def test_box_rows_keep_usable_boxes_only():
     assert udfs.box_rows(arr.slice(2)) == [[(-2, 0, 4, 4)], [(5, 6, 7, 8)]]
     for row in arr.to_pylist():
         assert boxes.usable_boxes(row).tolist() == [list(b) for b in udfs.box_rows(pa.array([row], type=arr.type))[0]]
+
+
+def test_grouping_for_many_thresholds_equals_one_at_a_time():
+    rng = random.Random(8)
+    for _ in range(200):
+        seeds = [(rng.randint(0, 50), rng.randint(0, 50), rng.randint(6, 30), rng.randint(6, 30)) for _ in range(3)]
+        rects = []
+        for _ in range(rng.randint(0, 60)):
+            x, y, w, h = rng.choice(seeds)
+            rects.append((x + rng.randint(-2, 2), y + rng.randint(-2, 2), w + rng.randint(0, 3), h + rng.randint(0, 3)))
+        ms = list(range(7))
+        assert boxes.group_rectangles_each(rects, ms) == [boxes.group_rectangles(rects, m) for m in ms]
+        dicts = [B(*r) for r in rects] + [B(1, 1, None, 4)]
+        assert boxes.group_rectangles_each(dicts, ms) == [boxes.group_rectangles(dicts, m) for m in ms]

@@ -397,3 +397,43 @@ def test_annotator_agreement_equals_brute_force(spark, scratch):
     assert got == want
     assert want[("ann-a", "ann-b")] == (1, 2, 1) and want[("ann-b", "ann-c")] == (1, 2, 2)
     assert want[("ann-a", "ann-c")] == (1, 1, 0) and ("ann-a", "ann-a") not in want
+
+
+def test_match_counts_by_threshold_equal_one_threshold_at_a_time(spark):
+    rng = random.Random(21)
+
+    def cluster(x, y, s, n):
+        return [(x + rng.randint(-1, 1), y + rng.randint(-1, 1), s + rng.randint(0, 2), s + rng.randint(0, 2)) for _ in range(n)]
+
+    truths = {"a": [(10, 10, 20, 20), (60, 10, 24, 24)], "b": [(5, 5, 16, 16)], "c": []}
+    preds = [
+        (1, "a", cluster(10, 10, 20, 5) + cluster(60, 10, 24, 2) + cluster(30, 40, 12, 4)),
+        (2, "a", cluster(11, 9, 20, 7)),
+        (1, "b", []),
+        (2, "b", None),
+        (1, "c", cluster(0, 0, 14, 3)),
+        (1, "d", cluster(0, 0, 14, 9)),  # unlabelled image: not scored
+    ]
+    schema = T.StructType(
+        [
+            T.StructField("run_id", T.LongType()),
+            T.StructField("origin", T.StringType()),
+            T.StructField("faces", BOXES),
+        ]
+    )
+    p = spark.createDataFrame(
+        [(r, o, None if f is None else [dict(zip(("x", "y", "width", "height"), b)) for b in f]) for r, o, f in preds],
+        schema,
+    )
+    t = spark.createDataFrame(
+        [(o, [dict(zip(("x", "y", "width", "height"), b)) for b in f]) for o, f in truths.items()],
+        T.StructType([T.StructField("origin", T.StringType()), T.StructField("truth", BOXES)]),
+    )
+    counted = labels.match_counts_by_threshold(p, t, range(7))
+    got = sorted(tuple(r) for r in counted.select("run_id", "origin", "m", "tp", "fp", "fn").collect())
+    want = []
+    for m in range(7):
+        one = labels.match_to_labels(p.withColumn("min_neighbors", F.lit(m)), t).drop("min_neighbors")
+        want += [(r.run_id, r.origin, m, r.tp, r.fp, r.fn) for r in one.collect()]
+    assert got == sorted(want)
+    assert len({(tp, fp) for *_, tp, fp, _ in want}) > 2

@@ -155,30 +155,23 @@ def _cluster_totals(rects, eps: float) -> list[tuple[np.ndarray, int]]:
     return [(np.array(t[:4], dtype=np.int64), t[4]) for _, t in sorted(totals.items())]
 
 
-def group_rectangles(
-    boxes,
-    min_neighbors: int = DEFAULT_MIN_NEIGHBORS,
-    eps: float = DEFAULT_EPS,
-) -> list[tuple[int, int, int, int, int]]:
-    """Merged boxes as (x, y, width, height, hits), sorted by (y, x, width, height).
-
-    ``boxes`` is an (n, 4) array, a list of usable (x, y, w, h) tuples, or
-    box structs (dicts), of which only usable ones count.
-    """
+def _as_rects(boxes):
     if isinstance(boxes, np.ndarray):
-        rects = boxes
-    elif boxes and isinstance(boxes[0], (tuple, list)):
+        return boxes
+    if boxes and isinstance(boxes[0], (tuple, list)):
         rects = [tuple(int(v) for v in b) for b in boxes]
-        if len(rects) > SMALL_GROUP:
-            rects = np.array(rects, dtype=np.int64).reshape(-1, 4)
-    else:
-        rects = usable_boxes(boxes)
-    if len(rects) == 0:
-        return []
-    if min_neighbors <= 0:
-        out = [(int(r[0]), int(r[1]), int(r[2]), int(r[3]), 1) for r in rects]
-        return sorted(out, key=lambda b: (b[1], b[0], b[2], b[3]))
-    kept = [(mean_box(total, n), n) for total, n in _cluster_totals(rects, eps) if n > min_neighbors]
+        return np.array(rects, dtype=np.int64).reshape(-1, 4) if len(rects) > SMALL_GROUP else rects
+    return usable_boxes(boxes)
+
+
+def _sorted_raw(rects) -> list[tuple[int, int, int, int, int]]:
+    out = [(int(r[0]), int(r[1]), int(r[2]), int(r[3]), 1) for r in rects]
+    return sorted(out, key=lambda b: (b[1], b[0], b[2], b[3]))
+
+
+def _kept_boxes(totals, min_neighbors: int, eps: float) -> list[tuple[int, int, int, int, int]]:
+    """Mean boxes of clusters with more than ``min_neighbors`` members, minus nested ones."""
+    kept = [(mean_box(total, n), n) for total, n in totals if n > min_neighbors]
     result = []
     for i, (r1, n1) in enumerate(kept):
         dropped = False
@@ -201,6 +194,45 @@ def group_rectangles(
     return sorted(result, key=lambda b: (b[1], b[0], b[2], b[3]))
 
 
+def group_rectangles(
+    boxes,
+    min_neighbors: int = DEFAULT_MIN_NEIGHBORS,
+    eps: float = DEFAULT_EPS,
+) -> list[tuple[int, int, int, int, int]]:
+    """Merged boxes as (x, y, width, height, hits), sorted by (y, x, width, height).
+
+    ``boxes`` is an (n, 4) array, a list of usable (x, y, w, h) tuples, or
+    box structs (dicts), of which only usable ones count.
+    """
+    rects = _as_rects(boxes)
+    if len(rects) == 0:
+        return []
+    if min_neighbors <= 0:
+        return _sorted_raw(rects)
+    return _kept_boxes(_cluster_totals(rects, eps), min_neighbors, eps)
+
+
+def group_rectangles_each(boxes, thresholds, eps: float = DEFAULT_EPS) -> list[list[tuple[int, int, int, int, int]]]:
+    """``group_rectangles(boxes, m, eps)`` for every m in ``thresholds``, clustering once.
+
+    The clusters (transitive closure of similarity) do not depend on m; only
+    which clusters are kept and which kept boxes are nested does.
+    """
+    rects = _as_rects(boxes)
+    if len(rects) == 0:
+        return [[] for _ in thresholds]
+    totals = None
+    out = []
+    for m in thresholds:
+        if m <= 0:
+            out.append(_sorted_raw(rects))
+            continue
+        if totals is None:
+            totals = _cluster_totals(rects, eps)
+        out.append(_kept_boxes(totals, m, eps))
+    return out
+
+
 def iou(a, b) -> float:
     ax2, ay2 = a[0] + a[2], a[1] + a[3]
     bx2, by2 = b[0] + b[2], b[1] + b[3]

@@ -297,6 +297,24 @@ def match_counts(preds: pa.Array, truths: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.struct([("tp", pa.int32()), ("fp", pa.int32()), ("fn", pa.int32())]))
 
 
+MATCH_AT = T.StructType([T.StructField(n, T.IntegerType()) for n in ("m", "tp", "fp", "fn")])
+PA_MATCH_AT = pa.struct([(n, pa.int32()) for n in ("m", "tp", "fp", "fn")])
+
+
+@arrow_udf(T.ArrayType(MATCH_AT))
+def match_counts_each(faces: pa.Array, truths: pa.Array, thresholds: pa.Array, eps: pa.Array) -> pa.Array:
+    """tp, fp, fn of raw boxes grouped under each min_neighbors in ``thresholds``, clustering once per row."""
+    out = []
+    for raw, tb, ms, e in zip(box_rows(faces), box_rows(truths), thresholds.to_pylist(), eps.to_pylist()):
+        merged = boxlib.group_rectangles_each(raw, ms, float(e))
+        row = []
+        for m, boxes in zip(ms, merged):
+            tp, fp, fn = boxlib.greedy_match([b[:4] for b in boxes], tb)
+            row.append({"m": m, "tp": tp, "fp": fp, "fn": fn})
+        out.append(row)
+    return pa.array(out, type=pa.list_(PA_MATCH_AT))
+
+
 TRUTH_MATCH = T.StructType(
     [T.StructField(n, T.IntegerType()) for n in ("x", "y", "width", "height")]
     + [T.StructField("matched", T.BooleanType())]

@@ -115,6 +115,23 @@ def match_to_labels(predictions: DataFrame, truth: DataFrame, min_neighbors_col:
     )
 
 
+def match_counts_by_threshold(predictions: DataFrame, truth: DataFrame, thresholds) -> DataFrame:
+    """tp, fp, fn per labelled prediction row and grouping threshold m.
+
+    Equivalent to ``match_to_labels`` with min_neighbors = m for every m in
+    ``thresholds``, but each report's boxes are clustered once and every
+    threshold reuses the clusters. Columns: the prediction's columns except
+    ``faces``, then m, tp, fp, fn.
+    """
+    joined = predictions.join(truth, "origin")
+    keep = [c for c in joined.columns if c not in ("faces", "truth")]
+    ms = F.array(*[F.lit(int(m)) for m in thresholds])
+    counted = udfs.match_counts_each(F.col("faces"), F.col("truth"), ms, F.lit(float(DEFAULT_EPS)))
+    return joined.select(*keep, F.explode(counted).alias("_c")).select(
+        *keep, *[F.col("_c")[n].alias(n) for n in ("m", "tp", "fp", "fn")]
+    )
+
+
 def scores(df: DataFrame) -> DataFrame:
     """precision, recall and f1 from summed tp, fp, fn columns."""
     tp, fp, fn = (F.col(c).cast("double") for c in ("tp", "fp", "fn"))

@@ -152,9 +152,8 @@ def calibrate_min_neighbors(spark: SparkSession, data_dir: str, candidates: int
     """Per model, the grouping threshold m in 0..6 whose merged faces best match the labels."""
     runs = read_table(spark, data_dir, "detector_runs")
     preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs).drop("min_neighbors")
-    preds = preds.withColumn("m", F.explode(F.sequence(F.lit(0), F.lit(candidates - 1))))
     truth = lab.truth_boxes(clean_annotations(spark, data_dir))
-    matched = lab.match_to_labels(preds, truth, min_neighbors_col="m")
+    matched = lab.match_counts_by_threshold(preds, truth, range(candidates))
     sums = matched.groupBy("cascade_id", "m").agg(
         F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")
     )

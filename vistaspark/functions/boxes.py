@@ -170,27 +170,32 @@ def _sorted_raw(rects) -> list[tuple[int, int, int, int, int]]:
 
 
 def _kept_boxes(totals, min_neighbors: int, eps: float) -> list[tuple[int, int, int, int, int]]:
-    """Mean boxes of clusters with more than ``min_neighbors`` members, minus nested ones."""
-    kept = [(mean_box(total, n), n) for total, n in totals if n > min_neighbors]
-    result = []
-    for i, (r1, n1) in enumerate(kept):
-        dropped = False
-        for j, (r2, n2) in enumerate(kept):
-            if i == j:
-                continue
-            dx = int(np.rint(r2[2] * eps))
-            dy = int(np.rint(r2[3] * eps))
-            if (
-                r1[0] >= r2[0] - dx
-                and r1[1] >= r2[1] - dy
-                and r1[0] + r1[2] <= r2[0] + r2[2] + dx
-                and r1[1] + r1[3] <= r2[1] + r2[3] + dy
-                and (n2 > max(3, n1) or n1 < 3)
-            ):
-                dropped = True
-                break
-        if not dropped:
-            result.append((int(r1[0]), int(r1[1]), int(r1[2]), int(r1[3]), n1))
+    """Mean boxes of clusters with more than ``min_neighbors`` members, minus nested ones.
+
+    A kept box is dropped when it lies inside another kept box grown by
+    round(eps * that box's size) on each side, and the other box has more
+    than max(3, its own) hits or it has fewer than 3. Means are taken in
+    single precision, as ``mean_box`` does, for all clusters at once.
+    """
+    kept = [(total, n) for total, n in totals if n > min_neighbors]
+    if not kept:
+        return []
+    sums = np.array([t for t, _ in kept], dtype=np.int64).reshape(-1, 4)
+    hits = np.array([n for _, n in kept], dtype=np.int64)
+    inv = (1.0 / hits).astype(np.float32)
+    means = np.rint(sums.astype(np.float32) * inv[:, None]).astype(np.int64)
+    x, y, w, h = means[:, 0], means[:, 1], means[:, 2], means[:, 3]
+    dx, dy = np.rint(w * eps), np.rint(h * eps)
+    inside = (
+        (x[:, None] >= (x - dx)[None, :])
+        & (y[:, None] >= (y - dy)[None, :])
+        & ((x + w)[:, None] <= (x + w + dx)[None, :])
+        & ((y + h)[:, None] <= (y + h + dy)[None, :])
+        & ((hits[None, :] > np.maximum(3, hits)[:, None]) | (hits < 3)[:, None])
+    )
+    np.fill_diagonal(inside, False)
+    survivors = ~inside.any(axis=1)
+    result = [(int(a), int(b), int(c), int(d), int(n)) for (a, b, c, d), n in zip(means[survivors].tolist(), hits[survivors].tolist())]
     return sorted(result, key=lambda b: (b[1], b[0], b[2], b[3]))
 
 

@@ -128,3 +128,29 @@ def test_run_regressions_on_built_tables(spark, scratch):
 
     got = {tuple(r) for r in label_jobs.run_regressions(spark, scratch).collect()}
     assert got == {(12, f"{f}/o1.png", 1, 2, 2, 1, 2), (12, f"{f}/o2.png", 1, 2, 1, 0, 1)}
+
+
+def test_clean_annotations_job_writes_quarantine_table(spark, scratch):
+    import datetime as dt
+    import os
+
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "o", 1, 1, 10, 10, " Face ", "ann-1", at),
+        (1, "o", 1, 1, 10, 10, " Face ", "ann-1", at),  # repeated row
+        (2, "o", 1, 1, None, 10, "face", "ann-1", at),  # no width
+        (3, "o", 1, 1, 10, 10, "person", "ann-1", at),  # unknown label
+        (4, "o", 1, 1, 10, 0, "ignore", "ann-2", at),  # empty box
+        (4, "o", 1, 1, 10, 0, "ignore", "ann-2", at),
+        (5, "p", -3, 2, 10, 10, "NOT_FACE", "ann-2", at),
+    ]
+    schema = (
+        "annotation_id long, origin string, x int, y int, width int, height int, label string, annotator string, "
+        "created_at timestamp"
+    )
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "annotations.parquet"))
+    target = os.path.join(scratch, "quarantine")
+    clean = label_jobs.clean_annotations(spark, scratch, quarantine_dir=target)
+    assert sorted((r.annotation_id, r.label) for r in clean.collect()) == [(1, "face"), (5, "not_face")]
+    held = spark.read.parquet(target)
+    assert sorted((r.annotation_id, r.label) for r in held.collect()) == [(2, "face"), (3, "person"), (4, "ignore")]

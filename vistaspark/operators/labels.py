@@ -16,7 +16,7 @@ ANNOTATION_COLUMNS = ("annotation_id", "origin", "x", "y", "width", "height", "l
 
 def _normalized(annotations: DataFrame) -> DataFrame:
     label = F.lower(F.regexp_replace(F.col("label"), r"^\s+|\s+$", ""))
-    return annotations.dropDuplicates().withColumn("label", label)
+    return annotations.withColumn("label", label)
 
 
 def _usable(c=None):
@@ -31,15 +31,24 @@ def _usable(c=None):
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """One row per annotation_id: repeated rows collapse, and should two rows
+    ever share an id with different contents, the greatest one is kept, so
+    the choice does not depend on task order. A single aggregation with
+    map-side combining."""
+    rest = [c for c in ANNOTATION_COLUMNS if c != "annotation_id"]
+    picked = rows.groupBy("annotation_id").agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_r"))
+    return picked.select("annotation_id", *[F.col("_r")[c].alias(c) for c in rest])
+
+
 def clean_annotations(annotations: DataFrame) -> DataFrame:
     """Distinct rows with normalized labels, one per annotation_id, usable boxes only."""
-    cleaned = _normalized(annotations).filter(_usable())
-    return cleaned.dropDuplicates(["annotation_id"]).select(*ANNOTATION_COLUMNS)
+    return _one_per_id(_normalized(annotations).filter(_usable()))
 
 
 def quarantined_annotations(annotations: DataFrame) -> DataFrame:
     """Rows set aside by ``clean_annotations``: unknown label or unusable box."""
-    return _normalized(annotations).filter(~F.coalesce(_usable(), F.lit(False))).dropDuplicates(["annotation_id"])
+    return _one_per_id(_normalized(annotations).filter(~F.coalesce(_usable(), F.lit(False))))
 
 
 def truth_boxes(clean: DataFrame) -> DataFrame:

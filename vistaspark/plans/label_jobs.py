@@ -8,18 +8,31 @@ from pyspark.sql import functions as F
 from vistaspark.functions.columns import BOX_FIELDS, frame_camera, valid_image
 from vistaspark.operators import labels as lab
 from vistaspark.operators.clusters import overlapping_box_pairs
-from vistaspark.sources.tables import read_table
+from vistaspark.sources.tables import read_table, work_dir
 
 
 def _annotations(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "annotations")
 
 
-def clean_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized, de-duplicated labels with usable boxes, one per annotation_id."""
+def _clean(spark, data_dir) -> DataFrame:
     return lab.clean_annotations(_annotations(spark, data_dir))
 
 
+def clean_annotations(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Normalized, de-duplicated labels with usable boxes, one per annotation_id.
+
+    The rows set aside (unknown label, missing or non-positive box) are
+    written as a Parquet table to ``quarantine_dir``, by default a fresh
+    folder under the session's checkpoint folder, so they can be reviewed
+    and fixed; the clean rows are returned.
+    """
+    annotations = _annotations(spark, data_dir)
+    target = quarantine_dir or work_dir(spark, "annotation_quarantine")
+    lab.quarantined_annotations(annotations).write.mode("errorifexists").parquet(target)
+    return lab.clean_annotations(annotations)
+
+
 def annotation_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels whose origin names no image in the image table (exact match)."""
     images = read_table(spark, data_dir, "images").select(F.col("image.origin").alias("origin"))
@@ -32,14 +45,14 @@ def unlabelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
     images = read_table(spark, data_dir, "images").filter(valid_image("image")).select(
         F.col("image.origin").alias("origin")
     )
-    labelled = clean_annotations(spark, data_dir).select("origin")
+    labelled = _clean(spark, data_dir).select("origin")
     return images.join(labelled, "origin", "left_anti").select("origin", frame_camera("origin").alias("camera"))
 
 
 def _pairs(spark, data_dir) -> DataFrame:
     runs = read_table(spark, data_dir, "detector_runs")
     preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
-    truth = lab.truth_boxes(clean_annotations(spark, data_dir))
+    truth = lab.truth_boxes(_clean(spark, data_dir))
     return lab.match_to_labels(preds, truth)
 
 
@@ -61,7 +74,7 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest_and_truth(spark, data_dir):
     runs = read_table(spark, data_dir, "detector_runs")
     preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
-    return preds, lab.truth_boxes(clean_annotations(spark, data_dir))
+    return preds, lab.truth_boxes(_clean(spark, data_dir))
 
 
 def missed_faces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +165,7 @@ def calibrate_min_neighbors(spark: SparkSession, data_dir: str, candidates: int
     """Per model, the grouping threshold m in 0..6 whose merged faces best match the labels."""
     runs = read_table(spark, data_dir, "detector_runs")
     preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs).drop("min_neighbors")
-    truth = lab.truth_boxes(clean_annotations(spark, data_dir))
+    truth = lab.truth_boxes(_clean(spark, data_dir))
     matched = lab.match_counts_by_threshold(preds, truth, range(candidates))
     sums = matched.groupBy("cascade_id", "m").agg(
         F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")
@@ -182,7 +195,7 @@ def calibrate_min_neighbors(spark: SparkSession, data_dir: str, candidates: int
 
 def duplicate_face_labels(spark: SparkSession, data_dir: str, min_iou: float = 0.8) -> DataFrame:
     """Pairs of face labels on the same image with IoU >= 0.8 under different ids."""
-    faces = clean_annotations(spark, data_dir).filter(F.col("label") == "face")
+    faces = _clean(spark, data_dir).filter(F.col("label") == "face")
     pairs = overlapping_box_pairs(faces, "origin", "annotation_id", min_iou)
     who = faces.select("annotation_id", "annotator")
     return (
@@ -206,7 +219,7 @@ def annotator_agreement(spark: SparkSession, data_dir: str, min_iou: float = 0.5
     a table bounded by the annotators, not by the images. Face pairs come
     from the geometric grid join of ``overlapping_box_pairs``.
     """
-    clean = clean_annotations(spark, data_dir).filter(F.col("annotator").isNotNull())
+    clean = _clean(spark, data_dir).filter(F.col("annotator").isNotNull())
     per_image = clean.groupBy("origin", "annotator").agg(
         F.count(F.when(F.col("label") == "face", 1)).alias("n_faces")
     )

@@ -154,3 +154,23 @@ def test_clean_annotations_job_writes_quarantine_table(spark, scratch):
     assert sorted((r.annotation_id, r.label) for r in clean.collect()) == [(1, "face"), (5, "not_face")]
     held = spark.read.parquet(target)
     assert sorted((r.annotation_id, r.label) for r in held.collect()) == [(2, "face"), (3, "person"), (4, "ignore")]
+
+
+def test_index_and_history_tables_equal_direct_results(spark, sf001, scratch):
+    import os
+
+    from vistaspark.operators import detections as det
+    from vistaspark.operators.history import face_history
+    from vistaspark.plans import detection_jobs
+    from vistaspark.sources.tables import read_table
+
+    reports = read_table(spark, sf001, "detections")
+    index_dir = os.path.join(scratch, "index")
+    index = detection_jobs.merge_latest_detections(spark, sf001, index_dir=index_dir)
+    assert sorted(map(tuple, index.collect())) == sorted(map(tuple, det.merge_latest(reports).collect()))
+    again = detection_jobs.merge_latest_detections(spark, sf001, index_dir=index_dir)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, index.collect()))
+    history = detection_jobs.face_index_history(spark, sf001, table_dir=os.path.join(scratch, "history"))
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, face_history(reports).collect()))
+    current = {r.origin: r.detection_id for r in history.filter("is_current").collect()}
+    assert current == {r.origin: r.detection_id for r in index.collect()}

@@ -437,3 +437,28 @@ def test_match_counts_by_threshold_equal_one_threshold_at_a_time(spark):
         want += [(r.run_id, r.origin, m, r.tp, r.fp, r.fn) for r in one.collect()]
     assert got == sorted(want)
     assert len({(tp, fp) for *_, tp, fp, _ in want}) > 2
+
+
+def test_history_merged_in_batches_in_any_order_equals_one_shot(spark):
+    from vistaspark.operators.history import HISTORY_COLUMNS, face_history, merge_history
+
+    rng = random.Random(13)
+    hit = {"x": 1, "y": 1, "width": 10, "height": 10}
+    rows = []
+    for i in range(300):
+        origin = "hot" if i % 3 else f"o{i % 11}"
+        rows.append(_report(i, origin, rng.randint(0, 40) * 60, [hit] * rng.randint(0, 5), late=rng.randint(0, 3)))
+    rows += rows[:20]  # repeated reports
+    batches = [rows[k::3] for k in range(3)]
+
+    def table(df):
+        return sorted(tuple(r) for r in df.select(*HISTORY_COLUMNS).collect())
+
+    stored = None
+    for k in (2, 0, 1, 0):  # the last merge repeats a batch
+        stored = merge_history(stored, spark.createDataFrame(batches[k], DETECTIONS))
+        stored = spark.createDataFrame(stored.collect(), stored.schema)
+    want = table(face_history(spark.createDataFrame(rows, DETECTIONS)))
+    assert table(stored) == want
+    current = [r for r in want if r[5]]
+    assert len(current) == len({r[0] for r in want})

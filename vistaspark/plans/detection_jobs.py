@@ -14,7 +14,7 @@ from vistaspark.functions.boxes import DEFAULT_EPS
 from vistaspark.functions.columns import BOX_FIELDS, frame_camera, seconds_between, valid_image
 from vistaspark.operators import detections as det
 from vistaspark.operators.stats import gap_sessions, nearest_rank_percentiles
-from vistaspark.sources.tables import materialize, read_table
+from vistaspark.sources.tables import materialize, read_table, work_dir
 
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,20 @@ def explode_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     return det.explode_faces(_detections(spark, data_dir))
 
 
-def merge_latest_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The face index: each origin's latest report and its merged faces."""
-    return det.merge_latest(_detections(spark, data_dir))
+def merge_latest_detections(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The face index: each origin's latest report and its merged faces.
+
+    The reports are merged into the index table at ``index_dir`` (a fresh
+    folder under the session's checkpoint folder by default), keyed by
+    origin: a newer report replaces an older one, and merging the same
+    reports again changes nothing. Returns the table with merged faces.
+    """
+    from vistaspark.streaming.jobs import merge_into_index, read_face_index
+    from vistaspark.streaming.snapshots import SnapshotTable
+
+    index = SnapshotTable(index_dir or work_dir(spark, "face_index"))
+    merge_into_index(index, _detections(spark, data_dir), index.next_batch_id())
+    return read_face_index(index, spark)
 
 
 def clip_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,11 +231,22 @@ def face_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def face_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each origin's face result with its validity interval."""
-    from vistaspark.operators.history import face_history
+def face_index_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every version of each origin's face result with its validity interval.
+
+    The reports are merged into the history table at ``table_dir`` (a fresh
+    folder under the session's checkpoint folder by default); merging closes
+    the version that was current for each origin with a newer report, and a
+    table fed the same reports in any batches and order ends up the same.
+    Returns the table's rows.
+    """
+    from vistaspark.operators.history import HISTORY_COLUMNS, merge_history
+    from vistaspark.streaming.snapshots import SnapshotTable
 
-    return face_history(_detections(spark, data_dir))
+    table = SnapshotTable(table_dir or work_dir(spark, "face_history"))
+    batch_id = table.next_batch_id()
+    table.commit(merge_history(table.current(spark), _detections(spark, data_dir)), batch_id)
+    return table.current(spark).select(*HISTORY_COLUMNS)
 
 
 def stale_face_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ class SnapshotTable:
             return None
         return spark.read.parquet(f"{self.root}/batch={batches[-1]}")
 
+    def next_batch_id(self) -> int:
+        """One past the newest complete snapshot (0 for an empty table)."""
+        done = self._batches()
+        return done[-1] + 1 if done else 0
+
     def commit(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as the snapshot of ``batch_id`` (Spark writes the marker last)."""
         df.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")

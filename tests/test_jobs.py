@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from vistaspark.functions.columns import valid_image
 from vistaspark.plans import label_jobs
 
 
@@ -174,3 +175,27 @@ def test_index_and_history_tables_equal_direct_results(spark, sf001, scratch):
     assert sorted(map(tuple, history.collect())) == sorted(map(tuple, face_history(reports).collect()))
     current = {r.origin: r.detection_id for r in history.filter("is_current").collect()}
     assert current == {r.origin: r.detection_id for r in index.collect()}
+
+
+def test_quarantine_and_clash_tables_are_written(spark, sf001, scratch):
+    import os
+
+    from vistaspark.plans import file_jobs, image_jobs
+    from vistaspark.sources.tables import read_table
+
+    q_dir = os.path.join(scratch, "image_quarantine")
+    bad = image_jobs.validate_images(spark, sf001, quarantine_dir=q_dir)
+    images = read_table(spark, sf001, "images")
+    assert bad.count() > 0 and bad.count() + images.filter(valid_image("image")).count() == images.count()
+
+    f_dir = os.path.join(scratch, "file_quarantine")
+    report = file_jobs.file_decode_report(spark, sf001, quarantine_dir=f_dir)
+    held = {r.path: r.status for r in spark.read.parquet(f_dir).collect()}
+    assert held and held == {r.path: r.status for r in report.filter(F.col("status").isin("undecodable", "empty")).collect()}
+
+    c_dir = os.path.join(scratch, "clashes")
+    written = file_jobs.write_images(spark, sf001, out_dir=os.path.join(scratch, "out"), clash_dir=c_dir)
+    clashes = spark.read.parquet(c_dir).collect()
+    paths = {r.out_path for r in written.select("out_path").collect()}
+    assert clashes and all(r.out_path in paths and r.origin > r.written_origin for r in clashes)
+    assert len(paths) + len(clashes) == images.filter(valid_image("image")).count()

@@ -53,6 +53,13 @@ def quarantine(df: DataFrame, image: str = "image") -> DataFrame:
     )
 
 
+def split_valid(df: DataFrame, quarantine_path: str, image: str = "image") -> DataFrame:
+    """Write the invalid rows (as ``quarantine`` gives them) to a Parquet table
+    at ``quarantine_path`` and return the valid rows, unchanged, for the next step."""
+    quarantine(df, image).write.mode("errorifexists").parquet(quarantine_path)
+    return valid_images(df, image)
+
+
 def image_pixels(df: DataFrame, image: str = "image") -> DataFrame:
     """One row per sample (origin, y, x, c, v) of every valid image.
 

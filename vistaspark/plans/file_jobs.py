@@ -48,8 +48,14 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("path", "origin", "height", "width", "nChannels", "mode", "data")
 
 
-def file_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file: hidden, empty, decoded or undecodable, with its signature format."""
+def file_decode_report(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every file: hidden, empty, decoded or undecodable, with its signature format.
+
+    The report is checkpointed once (so files are decoded once), and its
+    undecodable and empty files are written as a quarantine table (path,
+    status, length, modificationTime) at ``quarantine_dir``, a fresh folder
+    under the session's checkpoint folder by default.
+    """
     files = spread(_files(spark, data_dir))
     decoded_mode = udfs.decode_file(F.col("path"), F.col("content"))["mode"]
     fmt = file_format()
@@ -60,12 +66,21 @@ def file_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("decoded"))
     )
     ext = extension("path")
-    return files.select(
-        "path",
-        status.alias("status"),
-        fmt.alias("format"),
-        (fmt.isNotNull() & ~F.coalesce(ext == fmt, F.lit(False))).alias("extension_mismatch"),
+    report = materialize(
+        files.select(
+            "path",
+            status.alias("status"),
+            fmt.alias("format"),
+            (fmt.isNotNull() & ~F.coalesce(ext == fmt, F.lit(False))).alias("extension_mismatch"),
+            "length",
+            "modificationTime",
+        )
     )
+    target = quarantine_dir or work_dir(spark, "file_quarantine")
+    report.filter(F.col("status").isin("undecodable", "empty")).select(
+        "path", "status", "length", "modificationTime"
+    ).write.mode("errorifexists").parquet(target)
+    return report.select("path", "status", "format", "extension_mismatch")
 
 
 def _decodable(spark, data_dir) -> DataFrame:
@@ -142,13 +157,17 @@ def output_path(spark: SparkSession, data_dir: str, out_dir: str = "/out") -> Da
     return named.join(counts, "out_path").select("origin", "out_path", (F.col("n") > 1).alias("clash"))
 
 
-def write_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clash_dir: str | None = None
+) -> DataFrame:
     """Write valid images as lossless PNGs, one per output path, then read them back.
 
     When several images share an output path, the smallest origin is
-    written. The result reports paths under the logical folder '/out'; the
-    files themselves go to ``out_dir`` (a fresh folder under the session's
-    checkpoint folder when not given).
+    written and the others are skipped and reported in a clash table
+    (out_path, origin, written_origin) at ``clash_dir``. The result reports
+    paths under the logical folder '/out'; the files themselves go to
+    ``out_dir``. Both folders default to fresh ones under the session's
+    checkpoint folder.
     """
     target = out_dir or work_dir(spark, "write_images") + "/out"
     images = spread(ops.valid_images(read_table(spark, data_dir, "images")))
@@ -156,6 +175,12 @@ def write_images(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "name", png_target_name(decoded_origin_name("origin"))
     )
     winners = io.write_named_images(named, target, "name", ["origin"])
+    skipped = named.select("name", "origin").join(
+        winners.select("name", F.col("origin").alias("written_origin")), "name"
+    ).filter(F.col("origin") != F.col("written_origin"))
+    skipped.select(join_path("/out", F.col("name")).alias("out_path"), "origin", "written_origin").write.mode(
+        "errorifexists"
+    ).parquet(clash_dir or work_dir(spark, "write_images_clashes"))
     back = winners.select("name", io.read_back(F.col("out_path")).alias("b"))
     b = F.col("b")
     return back.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vistaspark.functions import udfs
 from vistaspark.functions.columns import frame_camera, frame_day, valid_image
 from vistaspark.operators import images as ops
-from vistaspark.sources.tables import read_table, spread
+from vistaspark.sources.tables import read_table, spread, work_dir
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,16 @@ def downscale_image(spark: SparkSession, data_dir: str, factor: float = 1.5) ->
     return ops.downscale_image(_pixel_images(spark, data_dir), factor)
 
 
-def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: invalid image rows with the first reason that applies."""
-    return ops.quarantine(_images(spark, data_dir))
+def validate_images(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The quarantine: invalid image rows with the first reason that applies.
+
+    The rows are written as a quarantine table at ``quarantine_dir`` (a fresh
+    folder under the session's checkpoint folder by default) while the valid
+    rows are handed on unchanged (``split_valid``); returns the table written.
+    """
+    target = quarantine_dir or work_dir(spark, "image_quarantine")
+    ops.split_valid(_images(spark, data_dir), target)
+    return spark.read.parquet(target)
 
 
 def count_images(spark: SparkSession, data_dir: str) -> DataFrame:

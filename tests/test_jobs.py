@@ -35,7 +35,11 @@ def test_annotate_counts_by_camera_add_up_to_totals(spark, sf0001, scratch):
     from vistaspark.plans.pipeline import decoded_images
     from vistaspark.sources.tables import read_table
 
-    total = file_jobs.annotate_faces(spark, sf0001, out_dir=os.path.join(scratch, "all")).first()
+    clash_dir = os.path.join(scratch, "clashes")
+    total = file_jobs.annotate_faces(spark, sf0001, out_dir=os.path.join(scratch, "all"), clash_dir=clash_dir).first()
+    clashes = spark.read.parquet(clash_dir).collect()
+    assert len(clashes) == total.name_clashes > 0
+    assert all(r.path != r.written_path and r.name in os.listdir(os.path.join(scratch, "all")) for r in clashes)
     per_camera = file_jobs.annotate_faces_by_camera(spark, sf0001, out_dir=os.path.join(scratch, "split")).collect()
     assert len(per_camera) > 1
     for field in ("images_processed", "images_invalid", "files_written", "name_clashes"):

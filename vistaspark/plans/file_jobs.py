@@ -198,18 +198,23 @@ def annotate_faces(
     data_dir: str,
     out_dir: str | None = None,
     cascade_id: int = 12,
+    clash_dir: str | None = None,
 ) -> DataFrame:
     """The end-to-end job: decode files, detect faces, draw them, write one PNG per name.
 
     Returns one row: images_processed, images_invalid, files_written,
-    name_clashes. The model is validated before any image is scored.
+    name_clashes. The model is validated before any image is scored. Inputs
+    that lost their name to another file are reported in a clash table
+    (path, name, written_path) at ``clash_dir``; like ``out_dir`` it
+    defaults to a fresh folder under the session's checkpoint folder.
     """
     from vistaspark.plans.pipeline import annotate_folder
 
     files = _files(spark, data_dir)
     cascades = read_table(spark, data_dir, "cascades")
-    target = out_dir or work_dir(spark, "annotate_faces") + "/out"
-    return annotate_folder(files, cascades, target, cascade_id)
+    root = work_dir(spark, "annotate_faces")
+    target = out_dir or root + "/out"
+    return annotate_folder(files, cascades, target, cascade_id, clash_dir=clash_dir or root + "/clashes")
 
 
 def annotate_faces_by_camera(
@@ -227,8 +232,9 @@ def annotate_faces_by_camera(
 
     files = _files(spark, data_dir)
     cascades = read_table(spark, data_dir, "cascades")
-    target = out_dir or work_dir(spark, "annotate_faces_by_camera") + "/out"
-    return annotate_folder_by_camera(files, cascades, target, cascade_id)
+    root = work_dir(spark, "annotate_faces_by_camera")
+    target = out_dir or root + "/out"
+    return annotate_folder_by_camera(files, cascades, target, cascade_id, clash_dir=root + "/clashes")
 
 
 def ingest_images_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

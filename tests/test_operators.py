@@ -8,7 +8,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

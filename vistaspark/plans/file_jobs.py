@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from vistaspark.functions import udfs
 from vistaspark.functions.columns import (
-    base_name,
     decoded_origin_name,
     extension,
     ingest_camera,

@@ -461,3 +461,19 @@ def test_history_merged_in_batches_in_any_order_equals_one_shot(spark):
     assert table(stored) == want
     current = [r for r in want if r[5]]
     assert len(current) == len({r[0] for r in want})
+
+
+def test_split_valid_writes_quarantine_and_passes_valid_rows(spark, scratch):
+    rows = [
+        (("file:///a.png", 1, 2, 3, 16, bytes([255, 0, 0, 10, 20, 30])),),
+        (("file:///b.png", 1, 1, 1, 0, bytes([7])),),
+        (("file:///bad.png", -1, -1, -1, -1, b""),),
+        (("file:///short.png", 2, 2, 3, 16, bytes(5)),),
+        (("file:///size.png", 0, 2, 1, 0, b""),),
+    ]
+    df = spark.createDataFrame(rows, T.StructType([T.StructField("image", IMAGE)]))
+    target = os.path.join(scratch, "quarantine")
+    valid = ops.split_valid(df, target)
+    assert sorted(tuple(r.image) for r in valid.collect()) == sorted(r[0] for r in rows[:2])
+    held = {r.origin: (r.reason, r.n_bytes) for r in spark.read.parquet(target).collect()}
+    assert held == {"file:///bad.png": ("undecodable", 0), "file:///short.png": ("bad_length", 5), "file:///size.png": ("bad_size", 0)}

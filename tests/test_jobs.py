@@ -203,3 +203,29 @@ def test_quarantine_and_clash_tables_are_written(spark, sf001, scratch):
     paths = {r.out_path for r in written.select("out_path").collect()}
     assert clashes and all(r.out_path in paths and r.origin > r.written_origin for r in clashes)
     assert len(paths) + len(clashes) == images.filter(valid_image("image")).count()
+
+
+def test_hard_negative_crops_equal_direct_slices(spark, sf001):
+    import numpy as np
+
+    from vistaspark.functions import pixels
+    from vistaspark.sources.tables import read_table
+
+    images = {
+        r.image.origin: r.image
+        for r in read_table(spark, sf001, "images").filter(valid_image("image")).collect()
+    }
+    want = set()
+    for r in label_jobs.false_positive_boxes(spark, sf001).collect():
+        img = images.get(r.origin)
+        if img is None:
+            continue
+        x1, y1 = max(r.x, 0), max(r.y, 0)
+        x2, y2 = min(r.x + r.width, img.width), min(r.y + r.height, img.height)
+        if x2 <= x1 or y2 <= y1:
+            continue
+        gray = np.frombuffer(pixels.grayscale(img.height, img.width, img.nChannels, bytes(img.data)), dtype=np.uint8)
+        crop = gray.reshape(img.height, img.width)[y1:y2, x1:x2].tobytes()
+        want.add((r.run_id, r.origin, x1, y1, x2 - x1, y2 - y1, crop))
+    got = {(*tuple(r)[:6], bytes(r.data)) for r in label_jobs.hard_negative_crops(spark, sf001).collect()}
+    assert want and got == want

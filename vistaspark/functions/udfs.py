@@ -297,6 +297,35 @@ def match_counts(preds: pa.Array, truths: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.struct([("tp", pa.int32()), ("fp", pa.int32()), ("fn", pa.int32())]))
 
 
+CROP = T.StructType(
+    [T.StructField(n, T.IntegerType()) for n in ("x", "y", "width", "height")]
+    + [T.StructField("data", T.BinaryType())]
+)
+PA_CROP = pa.struct([(n, pa.int32()) for n in ("x", "y", "width", "height")] + [("data", pa.binary())])
+
+
+@arrow_udf(CROP)
+def gray_crop(images: pa.Array, boxes: pa.Array) -> pa.Array:
+    """The gray pixels of each row's box, clipped to its image: the clipped box and its bytes, row-major.
+
+    Null when the image is invalid, the box has a null field, or nothing of
+    the box lies inside the image.
+    """
+    out = []
+    for img, b in zip(images.to_pylist(), boxes.to_pylist()):
+        if not is_valid(img) or b is None or any(b[k] is None for k in ("x", "y", "width", "height")):
+            out.append(None)
+            continue
+        x1, y1 = max(b["x"], 0), max(b["y"], 0)
+        x2, y2 = min(b["x"] + b["width"], img["width"]), min(b["y"] + b["height"], img["height"])
+        if x2 <= x1 or y2 <= y1:
+            out.append(None)
+            continue
+        gray = np.frombuffer(gray_levels(img), dtype=np.uint8).reshape(img["height"], img["width"])
+        out.append({"x": x1, "y": y1, "width": x2 - x1, "height": y2 - y1, "data": gray[y1:y2, x1:x2].tobytes()})
+    return pa.array(out, type=PA_CROP)
+
+
 MATCH_AT = T.StructType([T.StructField(n, T.IntegerType()) for n in ("m", "tp", "fp", "fn")])
 PA_MATCH_AT = pa.struct([(n, pa.int32()) for n in ("m", "tp", "fp", "fn")])
 

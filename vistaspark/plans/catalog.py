@@ -65,6 +65,7 @@ JOBS = {
     "evaluate_runs_by_camera": lab.evaluate_runs_by_camera,
     "annotator_agreement": lab.annotator_agreement,
     "run_regressions": lab.run_regressions,
+    "hard_negative_crops": lab.hard_negative_crops,
     "calibrate_min_neighbors": lab.calibrate_min_neighbors,
     "approx_distinct_origins_per_camera": det.approx_distinct_origins_per_camera,
     "approx_box_width_quantiles": det.approx_box_width_quantiles,

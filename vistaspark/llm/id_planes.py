@@ -33,7 +33,7 @@ CHUNK_SCHEMA = (
     "part int, chunk int, first_id long, doc_ids array<long>, lengths array<long>, "
     "bits boolean, block_ids int, planes array<binary>"
 )
-_SPACES = "\t-\r \x85\xa0  -     　"
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A byte-level tokenizer never joins characters across these borders.
 WORDS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 

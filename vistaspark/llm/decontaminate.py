@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistaspark.llm.frames import map_batches, read, texts
+from vistaspark.llm.frames import map_batches, read, texts, write_and_read
 from vistaspark.llm.words import find_words, runs, shingles
 
 WORDS = 5
@@ -124,6 +124,12 @@ def find_contaminated(
     return found
 
 
+def keep_clean(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents that hold none of the items. Rows without an id stay."""
+    found = find_contaminated(docs, items, id_col=id_col).select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(write_and_read(found, "contaminated"), id_col, "left_anti").select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return find_contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

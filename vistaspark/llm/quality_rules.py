@@ -6,6 +6,8 @@ what each rule costs, needs only the ledger's bits and never the texts again.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vistaspark.llm.frames import map_batches, read, texts
 from vistaspark.llm.words import SPACE, find_words, runs
+from vistaspark.sources.shipping import ship_package
 
 WINDOW = 8
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
@@ -46,8 +49,9 @@ def mask(rules: tuple[str, ...]) -> int:
     return sum(1 << names.index(rule) for rule in rules)
 
 
-def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = find_words(batch.column("text"))
+def measure_texts(column: pa.Array) -> np.ndarray:
+    """All measures of each text, one row for each of ``MEASURES``."""
+    words = find_words(column)
     windows = runs(words.hashes, WINDOW)
     out = np.zeros((len(MEASURES), len(words)), np.int64)
     for i in range(len(words)):
@@ -71,9 +75,12 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
             count[97:123].sum(),
             count[33],
         )
-    return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), *(pa.array(x) for x in out)], names=["doc_id", *MEASURES]
-    )
+    return out
+
+
+def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+    measured = [pa.array(x) for x in measure_texts(batch.column("text"))]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), *measured], names=["doc_id", *MEASURES])
 
 
 def _covered(windows: np.ndarray, n_words: int) -> int:
@@ -143,3 +150,20 @@ def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "failed",
         *MEASURES[5:],
     )
+
+
+def keep_passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The documents that pass all rules of a policy, with all their columns and unchanged."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
+    def measures(column: pa.Array) -> pa.Array:
+        columns = measure_texts(column)
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(MEASURES))
+
+    rules = F.lit(True)
+    for rule in POLICIES[policy]:
+        condition = re.sub(r"n_\w+", r"measured.\g<0>", RULES[rule])
+        rules = rules & ~F.expr(condition)
+    packed = docs.select(F.struct("*").alias("row"), measures(F.col(text_col)).alias("measured"))
+    return packed.where(rules).select("row.*")

@@ -291,6 +291,16 @@ def _pairs(near: DataFrame) -> DataFrame:
     return near.select(F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
 
 
+def keep_one_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that have a similar one with a smaller id in their group.
+
+    Rows that repeat an id stay or go together, and rows without an id stay.
+    """
+    groups = similar_groups(docs, id_col=id_col, text_col=text_col)
+    others = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(write_and_read(others, "similar-to-kept"), id_col, "left_anti").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents."""
     return similar_groups(read(spark, data_dir, "documents"))

@@ -58,7 +58,12 @@ def _furniture(tag: str, attributes: dict[str, str], inside_article: bool) -> bo
 
 
 def _step(tag: str, attributes: dict[str, str]) -> str:
-    """A container's part of a path: its tag and classes, with any numbers generalised."""
+    """A container's part of a path: its tag and classes, with any numbers generalised.
+
+    Every path starts at the body, whether or not a page writes its tags.
+    """
+    if tag in ("html", "body"):
+        return ""
     classes = sorted({re.sub(r"\d+", "0", c) for c in attributes.get("class", "").lower().split()})
     return ".".join([tag, *classes])
 
@@ -78,7 +83,7 @@ def read_blocks(page: str) -> list[Block]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                blocks.append((tuple(s for _, s in stack if s), joined, min(links, len(joined))))
+                blocks.append((("body", *(s for _, s in stack if s)), joined, min(links, len(joined))))
             text.clear()
         links = 0
 

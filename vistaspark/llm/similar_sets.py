@@ -36,64 +36,80 @@ def _wanted(size, percent: int):
     return size - least_shared(size, percent) + 1
 
 
-def _describe(batch: pa.RecordBatch, words: int, percent: int, n_buckets: int) -> pa.RecordBatch:
-    """A row for each text with its set's size and hash, and rows that deal first shingles to buckets.
+def _deal(sets: dict[int, np.ndarray], n_buckets: int) -> tuple[dict[int, int], np.ndarray, list[bytes], list[bytes]]:
+    """Deal shingles of some sets to buckets, where those of all sets meet.
 
-    A shingle that several sets of the batch share is settled here: each of them counts it in
-    ``shared``, and just one entry without an owner tells the bucket of it. So a very frequent
-    shingle sends one entry for each batch, however many sets have it.
+    A shingle that several of these sets share is settled here: each of them counts it, and just
+    one entry without an owner tells the bucket of it. So a very frequent shingle sends one entry
+    for each batch, however many sets have it. Returns the settled counts, and the buckets used
+    with the shingles and owners for each.
     """
-    found = find_words(batch.column("text"), fold_case=True)
-    sizes = np.zeros(len(found), np.int64)
-    low, high = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
-    firsts: dict[int, np.ndarray] = {}
-    for i in range(len(found)):
-        own = shingles(found.hashes[found.first[i] : found.first[i + 1]], words)
-        sizes[i] = n = len(own)
-        low[i], high[i] = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
-        if n and int(low[i]) not in firsts:
-            first = n - least_shared(n, percent) + _wanted(n, percent)
-            firsts[int(low[i])] = own[:first]
-    keys = np.array(list(firsts), np.int64)
-    flat = np.concatenate([*firsts.values(), np.zeros(0, np.uint64)])
-    owner = np.repeat(np.arange(len(keys)), [len(f) for f in firsts.values()])
+    keys = np.array(list(sets), np.int64)
+    flat = np.concatenate([*sets.values(), np.zeros(0, np.uint64)])
+    owner = np.repeat(np.arange(len(keys)), [len(x) for x in sets.values()])
     order = np.argsort(flat)
     flat, owner = flat[order], owner[order]
     start = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]][: len(flat)])
-    several = np.diff(np.r_[start, len(flat)]) > 1
-    in_several = np.repeat(several, np.diff(np.r_[start, len(flat)]))
-    count = dict(zip(keys.tolist(), np.bincount(owner[in_several], minlength=len(keys)).tolist(), strict=True))
-    flat, to = flat[start], np.where(several, 0, keys[owner[start]] if len(keys) else 0)
+    times = np.diff(np.r_[start, len(flat)])
+    settled = np.bincount(owner[np.repeat(times > 1, times)], minlength=len(keys))
+    flat, to = flat[start], np.where(times > 1, 0, keys[owner[start]] if len(keys) else 0)
 
     bucket = (mix(flat) % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    flat, to, bucket = flat[order], to[order], bucket[order]
-    cuts = np.searchsorted(bucket, np.arange(n_buckets + 1))
+    flat, to = (flat[order] >> np.uint64(32)).astype(np.uint32), to[order]
+    cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
     used = np.flatnonzero(np.diff(cuts))
-    n_docs, n_used = len(found), len(used)
-    hashes = [(flat[cuts[b] : cuts[b + 1]] >> np.uint64(32)).astype(np.uint32).tobytes() for b in used]
-    owners = [to[cuts[b] : cuts[b + 1]].tobytes() for b in used]
-    shared = [count.get(k, 0) for k in low.tolist()]
-
-    def column(first, second, kind: pa.DataType) -> pa.Array:
-        parts = [pa.array(x, kind) if x is not None else pa.nulls(n, kind) for x, n in ((first, n_docs), (second, n_used))]
-        return pa.concat_arrays(parts)
-
-    columns = {
-        "doc_id": pa.concat_arrays([batch.column("doc_id"), pa.nulls(n_used, pa.int64())]),
-        "size": column(sizes, None, pa.int64()),
-        "low": column(low, None, pa.int64()),
-        "high": column(high, None, pa.int64()),
-        "shared": column(shared, None, pa.int64()),
-        "bucket": column(None, used, pa.int32()),
-        "hashes": column(None, hashes, pa.binary()),
-        "owners": column(None, owners, pa.binary()),
-    }
+    hashes, owners = ([x[cuts[b] : cuts[b + 1]].tobytes() for b in used] for x in (flat, to))
+    return dict(zip(keys.tolist(), settled.tolist(), strict=True)), used, hashes, owners
+
+
+def _stack(upper: dict[str, pa.Array], lower: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows with only the first columns, then rows with only the others."""
+    n, m = len(next(iter(upper.values()))), len(next(iter(lower.values())))
+    columns = {k: pa.concat_arrays([v, pa.nulls(m, v.type)]) for k, v in upper.items()}
+    columns |= {k: pa.concat_arrays([pa.nulls(n, v.type), v]) for k, v in lower.items()}
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """For each set with shingles in this bucket, how many of them other sets have too."""
+DEALT = "bucket int, hashes binary, owners binary"
+
+
+def _dealt(used: np.ndarray, hashes: list[bytes], owners: list[bytes]) -> dict[str, pa.Array]:
+    return {
+        "bucket": pa.array(used, pa.int32()),
+        "hashes": pa.array(hashes, pa.binary()),
+        "owners": pa.array(owners, pa.binary()),
+    }
+
+
+def _describe(batch: pa.RecordBatch, words: int, percent: int, n_buckets: int) -> pa.RecordBatch:
+    """A row for each text with its set's size and hash, and rows that deal first shingles to buckets."""
+    found = find_words(batch.column("text"), fold_case=True)
+    sizes, low, high = (np.zeros(len(found), np.int64) for _ in range(3))
+    firsts: dict[int, np.ndarray] = {}
+    for i in range(len(found)):
+        own = shingles(found.hashes[found.first[i] : found.first[i + 1]], words)
+        sizes[i] = n = len(own)
+        low[i], high[i] = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
+        if n:
+            firsts[int(low[i])] = own[: n - least_shared(n, percent) + _wanted(n, percent)]
+    settled, *dealt = _deal(firsts, n_buckets)
+    shared = [settled.get(k, 0) for k in low.tolist()]
+    upper = {"doc_id": batch.column("doc_id")}
+    upper |= {k: pa.array(v, pa.int64()) for k, v in (("size", sizes), ("low", low), ("high", high), ("shared", shared))}
+    return _stack(upper, _dealt(*dealt))
+
+
+def _deal_whole(batch: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+    """A row for each whole set with its settled count, and rows that deal all its shingles to buckets."""
+    sets = {d: np.frombuffer(h, np.uint64) for d, h in zip(*(batch.column(c).to_pylist() for c in ("doc", "hashes")), strict=True)}
+    settled, *dealt = _deal(sets, n_buckets)
+    upper = {"doc": pa.array(settled.keys(), pa.int64()), "shared": pa.array(settled.values(), pa.int64())}
+    return _stack(upper, _dealt(*dealt))
+
+
+def _count_in_bucket(bucket: pa.Table, n_parts: int) -> pa.Table:
+    """How many of each set's shingles in this bucket other sets have too, packed for ``n_parts`` sums."""
     hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint32)
     owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)
     order = np.lexsort((owners, hashes))
@@ -102,7 +118,26 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     hashes, owners = hashes[new], owners[new]
     same = hashes[1:] == hashes[:-1]
     keys, counts = np.unique(owners[(np.r_[False, same] | np.r_[same, False]) & (owners != 0)], return_counts=True)
-    return pa.table({"low": keys, "found": counts})
+    part = keys % n_parts
+    used = np.unique(part)
+    return pa.table({
+        "part": pa.array(used, pa.int32()),
+        "owners": pa.array([keys[part == k].tobytes() for k in used], pa.binary()),
+        "counts": pa.array([counts[part == k].astype(np.int64).tobytes() for k in used], pa.binary()),
+    })
+
+
+def _sum_counts(part: pa.Table) -> pa.Table:
+    owners, counts = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("owners", "counts"))
+    keys, at = np.unique(owners, return_inverse=True)
+    return pa.table({"owner": keys, "found": np.bincount(at, counts, len(keys)).astype(np.int64)})
+
+
+def _count_shared(dealt: DataFrame, n_buckets: int) -> DataFrame:
+    """(owner, found): for each set, how many of the shingles it sent to buckets other sets have too."""
+    counts = dealt.where("bucket IS NOT NULL").select("bucket", "hashes", "owners").groupBy("bucket")
+    packed = counts.applyInArrow(lambda t: _count_in_bucket(t, n_buckets), "part int, owners binary, counts binary")
+    return packed.groupBy("part").applyInArrow(_sum_counts, "owner long, found long")
 
 
 def _read_sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
@@ -116,10 +151,10 @@ def _read_sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
     bits = [pa.array(sketch[:, k].view(np.int64)) for k in range(SKETCH)]
     return pa.RecordBatch.from_arrays(
         [
-            batch.column("doc_id"), batch.column("central"), pa.array([len(s) for s in sets], pa.int64()), *bits,
+            batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *bits,
             pa.array([s.tobytes() for s in sets], pa.binary()),
         ],
-        names=["doc", "central", "size", *(f"b{k}" for k in range(SKETCH)), "hashes"],
+        names=["doc", "size", *(f"b{k}" for k in range(SKETCH)), "hashes"],
     )
 
 
@@ -216,7 +251,7 @@ def similar_groups(
         map_batches(
             rows,
             lambda b: _describe(b, words, percent, n_buckets),
-            "doc_id long, size long, low long, high long, shared long, bucket int, hashes binary, owners binary",
+            f"doc_id long, size long, low long, high long, shared long, {DEALT}",
         ),
         "shingle-sets",
     )
@@ -224,26 +259,30 @@ def similar_groups(
     equal = members.where("size > 0").groupBy("low", "high", "size").agg(
         F.min("doc_id").alias("doc_id"), F.max("shared").alias("shared")
     )
-    found = described.where("bucket IS NOT NULL").select("bucket", "hashes", "owners").groupBy("bucket")
-    found = found.applyInArrow(_count_shared, "low long, found long").groupBy("low").agg(F.sum("found").alias("found"))
     smallest_partner = F.ceil(F.col("size") * percent / 100)
     wanted = smallest_partner - F.ceil(smallest_partner * percent / 100) + 1
-    shared = F.col("shared") + F.coalesce("found", F.lit(0))
-    candidates = (
-        equal.join(found, "low", "left")
-        .where((shared >= wanted) & F.col("doc_id").isNotNull())
-        .select("doc_id", (shared / F.col("size")).alias("central"))
+    found = _count_shared(described, n_buckets).withColumnRenamed("owner", "low")
+    candidates = equal.join(found, "low", "left").where(
+        (F.col("shared") + F.coalesce("found", F.lit(0)) >= wanted) & F.col("doc_id").isNotNull()
     )
-    candidates = write_and_read(candidates, "similar-candidates")
+    candidates = write_and_read(candidates.select("doc_id"), "similar-candidates")
     sketch = ", ".join(f"b{k} long" for k in range(SKETCH))
     sets = write_and_read(
         map_batches(
-            rows.join(candidates, "doc_id").select("doc_id", "central", "text"),
+            rows.join(candidates, "doc_id").select("doc_id", "text"),
             lambda b: _read_sets(b, words),
-            f"doc long, central double, size long, {sketch}, hashes binary",
+            f"doc long, size long, {sketch}, hashes binary",
         ),
         "candidate-sets",
     )
+    # Counted over whole sets now: most candidates share too little, and the rest show which are central.
+    dealt = map_batches(sets.select("doc", "hashes"), lambda b: _deal_whole(b, n_buckets), f"doc long, shared long, {DEALT}")
+    found = _count_shared(dealt, n_buckets).withColumnRenamed("owner", "doc")
+    counted = dealt.where("bucket IS NULL").select("doc", "shared").join(found, "doc", "left")
+    central = F.col("shared") + F.coalesce("found", F.lit(0))
+    sets = sets.join(write_and_read(counted.select("doc", central.alias("central")), "shared-counts"), "doc")
+    sets = sets.where(F.col("central") * 100 >= F.col("size") * percent).withColumn("central", F.col("central") / F.col("size"))
+    sets = write_and_read(sets, "similar-sets")
     labels = _join_sets(sets, percent)
     known = equal.select("low", "high", F.col("doc_id").alias("node")).join(labels, "node", "left")
     known = known.select("low", "high", F.coalesce("label", "node").alias("label"))
@@ -260,7 +299,7 @@ def _join_sets(sets: DataFrame, percent: int) -> DataFrame:
     entries = map_batches(
         sets,
         lambda b: _list_signatures(b, percent, small),
-        "key long, doc long, central double, size long, " + ", ".join(f"b{k} long" for k in range(SKETCH)),
+        "key long, doc long, size long, " + ", ".join(f"b{k} long" for k in range(SKETCH)) + ", central double",
     )
     carried = ["doc", "size", *(f"b{k}" for k in range(SKETCH))]
     hubs = entries.groupBy("key").agg(

@@ -104,7 +104,8 @@ def _deal_whole(batch: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     """A row for each whole set with its settled count, and rows that deal all its shingles to buckets."""
     sets = {d: np.frombuffer(h, np.uint64) for d, h in zip(*(batch.column(c).to_pylist() for c in ("doc", "hashes")), strict=True)}
     settled, *dealt = _deal(sets, n_buckets)
-    upper = {"doc": pa.array(settled.keys(), pa.int64()), "shared": pa.array(settled.values(), pa.int64())}
+    sizes = [len(own) for own in sets.values()]
+    upper = {k: pa.array(v, pa.int64()) for k, v in (("doc", settled.keys()), ("shared", settled.values()), ("size", sizes))}
     return _stack(upper, _dealt(*dealt))
 
 
@@ -212,7 +213,12 @@ def _may_be_similar(percent: int) -> Column:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose whole sets are similar."""
+    """The pairs (u, v) whose whole sets are similar.
+
+    Pairs are written first: while they are few, Spark then sends them to the sets, not the reverse.
+    """
+    pairs = write_and_read(pairs, "set-pairs")
+    sets = sets.select("doc", "hashes")
 
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
@@ -276,13 +282,12 @@ def similar_groups(
         "candidate-sets",
     )
     # Counted over whole sets now: most candidates share too little, and the rest show which are central.
-    dealt = map_batches(sets.select("doc", "hashes"), lambda b: _deal_whole(b, n_buckets), f"doc long, shared long, {DEALT}")
+    dealt = map_batches(sets.select("doc", "hashes"), lambda b: _deal_whole(b, n_buckets), f"doc long, shared long, size long, {DEALT}")
     found = _count_shared(dealt, n_buckets).withColumnRenamed("owner", "doc")
-    counted = dealt.where("bucket IS NULL").select("doc", "shared").join(found, "doc", "left")
-    central = F.col("shared") + F.coalesce("found", F.lit(0))
-    sets = sets.join(write_and_read(counted.select("doc", central.alias("central")), "shared-counts"), "doc")
-    sets = sets.where(F.col("central") * 100 >= F.col("size") * percent).withColumn("central", F.col("central") / F.col("size"))
-    sets = write_and_read(sets, "similar-sets")
+    counted = dealt.where("bucket IS NULL").select("doc", "shared", "size").join(found, "doc", "left")
+    central = (F.col("shared") + F.coalesce("found", F.lit(0))) / F.col("size")
+    counted = counted.select("doc", central.alias("central")).where(F.col("central") * 100 >= percent - 1e-6)
+    sets = write_and_read(sets.join(write_and_read(counted, "central-sets"), "doc"), "similar-sets")
     labels = _join_sets(sets, percent)
     known = equal.select("low", "high", F.col("doc_id").alias("node")).join(labels, "node", "left")
     known = known.select("low", "high", F.coalesce("label", "node").alias("label"))

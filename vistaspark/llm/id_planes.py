@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from vistaspark.sources.tables import work_dir
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 19
-CACHED = 500_000
+CACHED = 400_000
 CHUNK_SCHEMA = (
     "part int, chunk int, first_id long, doc_ids array<long>, lengths array<long>, "
     "bits boolean, block_ids int, planes array<binary>"
@@ -71,17 +72,36 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, many in one text: each that begins with a space begins a token that does."""
+        spaced = [w for w in words if w[0] == " " and not w.isspace()]
+        joined = ["".join(spaced[k : k + 256]) for k in range(0, len(spaced), 256)]
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(coded), np.uint32)
+        raw, cuts = flat.tobytes(), [*(4 * np.flatnonzero(self.starts_word[flat])).tolist(), 4 * len(flat)]
+        self.known.update((w, raw[a:b]) for w, a, b in zip(spaced, cuts[:-1], cuts[1:], strict=True))
+        others = [w for w in words if w[0] != " " or w.isspace()]
+        for word, one in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = array("I", one.ids).tobytes()
 
     def encode(self, rows: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
+        """The ids of each text as 32-bit integers.
+
+        Once too many words are remembered, those not met since the last time are forgotten.
+        """
+        if len(self.known) > CACHED:
+            self.known, self.older = {}, self.known
         split = [WORDS.findall(text) for text in rows]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-            new = list(set().union(*split))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", coded.ids).tobytes()
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(new - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -278,7 +278,7 @@ def _hit_box_lists(rows: list[list[tuple]]) -> pa.Array:
 def grouped_boxes(faces: pa.Array, min_neighbors: pa.Array, eps: pa.Array) -> pa.Array:
     """Merged boxes with their hit counts for each array of raw boxes (never null)."""
     out = [
-        boxlib.group_rectangles(boxes, int(m), float(e))
+        boxlib.group_rectangles(boxes, int(m or 0), float(e))
         for boxes, m, e in zip(box_rows(faces), min_neighbors.to_pylist(), eps.to_pylist())
     ]
     return _hit_box_lists(out)

@@ -157,7 +157,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) for every node that has an edge.
 
     ``edges`` has long columns (u, v). Returns (node, label). Nodes without
@@ -166,7 +166,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     e = edges.select(F.col("u").cast("long"), F.col("v").cast("long")).filter(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     e = _checkpoint(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour larger than u links to the smallest of u's closed neighbourhood.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.min("v").alias("m"))

@@ -140,7 +140,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: settings, reports, images, raw hits and faces under its own min_neighbors."""
     runs = read_table(spark, data_dir, "detector_runs").select("run_id", "cascade_id", "min_neighbors")
     reports = det.distinct_reports(_detections(spark, data_dir), "run_id", "origin", "faces")
-    with_m = reports.join(runs.select("run_id", "min_neighbors"), "run_id", "left")
+    with_m = reports.join(runs.select("run_id", "min_neighbors"), "run_id")
     per = with_m.select(
         "run_id",
         "origin",

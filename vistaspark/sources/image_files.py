@@ -19,6 +19,7 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,14 +108,13 @@ class FileBytesDataSource(DataSource):
         return FileBytesWriter()
 
 
-_REGISTERED: set[int] = set()
-
-
 def register_sink(spark: SparkSession) -> None:
-    key = id(spark.sparkContext._jsc)
-    if key not in _REGISTERED:
+    """Make the sink known to this session; Spark keeps data sources per session."""
+    try:
         spark.dataSource.register(FileBytesDataSource)
-        _REGISTERED.add(key)
+    except AnalysisException as error:
+        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
 
 
 def write_payloads(df: DataFrame, path_col: str = "path", payload_col: str = "payload") -> None:
@@ -125,6 +125,11 @@ def write_payloads(df: DataFrame, path_col: str = "path", payload_col: str = "pa
     ).mode("append").save()
 
 
+def path_exists(path: str) -> bool:
+    fs, name = _filesystem(path)
+    return fs.get_file_info(name).type != pafs.FileType.NotFound
+
+
 def list_image_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` at any depth, as the binaryFile listing."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)

@@ -349,3 +349,14 @@ def test_long_words_are_not_cut():
     found = words.find_words(pa.array(texts), fold_case=True)
     assert np.diff(found.first).tolist() == [2, 1, 0, 2]
     assert found.hashes[1] == found.hashes[2]
+
+
+def test_words_encoded_apart_have_the_ids_of_whole_texts():
+    tokenizer = id_planes.read_tokenizer()
+    encoder = id_planes.WordEncoder(tokenizer)
+    # Made up for the test: all kinds of white space, marks and letters next to each other.
+    parts = ["a", "Bc", "é", "œ", "漢", "🙂", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x85", "\x1c", "¿", "'s", "'", "1", "²", ".", "--"]
+    dice = random.Random(3)
+    rows = [None, "", *("".join(dice.choices(parts, k=dice.randint(1, 9))) for _ in range(5000))]
+    whole = encoder.tokenizer.encode_batch([t or "" for t in rows], add_special_tokens=False)
+    assert encoder.encode(pa.array(rows)) == [np.array(x.ids, np.uint32).tobytes() for x in whole]

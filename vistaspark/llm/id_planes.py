@@ -15,7 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
 from vistaspark.llm.frames import read, slices, texts
+from vistaspark.llm.words import utf8
 from vistaspark.sources.tables import work_dir
 
 BLOCK_IDS = 1 << 16
@@ -34,9 +35,16 @@ CHUNK_SCHEMA = (
     "part int, chunk int, first_id long, doc_ids array<long>, lengths array<long>, "
     "bits boolean, block_ids int, planes array<binary>"
 )
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A byte-level tokenizer never joins characters across these borders.
-WORDS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+# Classes of bytes, as tables for bytes.translate.
+_SPACE = bytes(b == 0x20 for b in range(256))
+_LINE_END = bytes(b == 0x0A for b in range(256))
+_LETTER = bytes(chr(b).isalpha() and b < 0x80 for b in range(256))
+_VISIBLE = bytes(0x20 < b < 0x80 for b in range(256))
+# Those that surely begin no white-space character, and ASCII ones that no word joins with the letter before them.
+_NO_SPACE = bytes(b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256))
+_AFTER_LETTER = bytes(b < 0x80 and not chr(b).isalpha() and b != ord("'") for b in range(256))
+# A space and then no other white space.
+_SPACED_WORD = re.compile(rb" [\x21-\xc1\xc3-\xe0\xe4-\xff]+").fullmatch
 
 
 def to_planes(ids: np.ndarray, bits: bool = False, level: int = 3) -> list[bytes]:
@@ -63,6 +71,24 @@ def from_planes(planes: list[bytes], n: int, bits: bool = False) -> np.ndarray:
     return np.ascontiguousarray(matrix.T).view("<u4").ravel()
 
 
+def find_borders(data: bytes, rows: np.ndarray) -> np.ndarray:
+    """Where UTF-8 text can be cut so that a byte-level tokenizer gives its parts the ids it gives the whole.
+
+    Such a tokenizer joins a space only with the word after it, and ends a word after its last
+    letter. A single line end between two words stands alone. ``rows`` are borders too.
+    """
+    space, line_end, letter, visible, no_space, after_letter = (
+        np.frombuffer(data.translate(table), bool)
+        for table in (_SPACE, _LINE_END, _LETTER, _VISIBLE, _NO_SPACE, _AFTER_LETTER)
+    )
+    cut = np.zeros(len(data) + 1, bool)
+    cut[: len(data) - 1] = space[:-1] & no_space[1:]
+    cut[1:-1] |= letter[:-1] & after_letter[1:]
+    cut[2:-1] |= visible[:-2] & line_end[1:-1] & visible[2:]
+    cut[rows] = True
+    return np.flatnonzero(cut)
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once while it is remembered."""
 
@@ -78,31 +104,42 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode words, many in one text: each that begins with a space begins a token that does."""
-        spaced = [w for w in words if w[0] == " " and not w.isspace()]
-        joined = ["".join(spaced[k : k + 256]) for k in range(0, len(spaced), 256)]
+        spaced = list(filter(_SPACED_WORD, words))
+        others = list(filterfalse(_SPACED_WORD, words))
+        joined = [b"".join(spaced[k : k + 256]).decode() for k in range(0, len(spaced), 256)]
         coded = [x.ids for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(coded), np.uint32)
         raw, cuts = flat.tobytes(), [*(4 * np.flatnonzero(self.starts_word[flat])).tolist(), 4 * len(flat)]
         self.known.update((w, raw[a:b]) for w, a, b in zip(spaced, cuts[:-1], cuts[1:], strict=True))
-        others = [w for w in words if w[0] != " " or w.isspace()]
-        for word, one in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", one.ids).tobytes()
+        alone = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, array("I", one.ids).tobytes()) for w, one in zip(others, alone, strict=True))
 
-    def encode(self, rows: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as 32-bit integers.
 
         Once too many words are remembered, those not met since the last time are forgotten.
         """
         if len(self.known) > CACHED:
             self.known, self.older = {}, self.known
-        split = [WORDS.findall(text) for text in rows]
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
+        data, bounds = utf8(texts)
+        data, bounds = data[bounds[0] : bounds[-1]].tobytes(), bounds - bounds[0]
+        if not len(data):
+            return [b""] * len(texts)
+        cuts = find_borders(data, bounds)
+        offsets = pa.py_buffer(cuts.astype(np.int32))
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
+        again = [w for w in new if w in self.older]
         self.known.update((w, self.older[w]) for w in again)
-        self._learn(list(new - again))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn([w for w in new if w not in self.older])
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, ends, raw = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, bounds)].tolist()
+        raw = memoryview(raw)
+        return [bytes(raw[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
 @lru_cache(1)
@@ -144,7 +181,7 @@ def write_ids(
         coded: list[bytes] = []
         for batch in batches:
             for rows in slices(batch):
-                ready = encoder.encode([t or "" for t in rows.column("text").to_pylist()])
+                ready = encoder.encode(rows.column("text"))
                 for doc, one in zip(rows.column("doc_id").to_pylist(), ready, strict=True):
                     ids.append(doc)
                     coded.append(one + end)

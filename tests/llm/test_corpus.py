@@ -360,3 +360,14 @@ def test_words_encoded_apart_have_the_ids_of_whole_texts():
     rows = [None, "", *("".join(dice.choices(parts, k=dice.randint(1, 9))) for _ in range(5000))]
     whole = encoder.tokenizer.encode_batch([t or "" for t in rows], add_special_tokens=False)
     assert encoder.encode(pa.array(rows)) == [np.array(x.ids, np.uint32).tobytes() for x in whole]
+
+
+def test_folded_sketches_never_show_more_differences_than_sets_have():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 700, 5000):
+        shared = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        other = np.unique(np.r_[shared[n // 10 :], rng.integers(0, 1 << 63, n // 8 + 1).astype(np.uint64)])
+        a, b = similar_sets.bit_sketch(shared), similar_sets.bit_sketch(other)
+        for n_words in (similar_sets.SKETCH, min(len(a), len(b))):
+            bits = np.bitwise_count(similar_sets.fold_sketch(a, n_words) ^ similar_sets.fold_sketch(b, n_words)).sum()
+            assert bits <= len(np.setxor1d(shared, other))

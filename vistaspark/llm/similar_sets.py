@@ -11,6 +11,7 @@ larger size. So k of the shared shingles are among the first size - ceil(t * siz
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -141,21 +142,34 @@ def _count_shared(dealt: DataFrame, n_buckets: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(_sum_counts, "owner long, found long")
 
 
+def bit_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bits of which every shingle flips one: about as many as the set has shingles, in 64-bit words.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    n_bits = max(64 * SKETCH, 1 << (max(len(hashes), 1) - 1).bit_length())
+    flips = np.bincount((mix(hashes) % np.uint64(n_bits)).astype(np.int64), minlength=n_bits)
+    return np.packbits((flips & 1).astype(bool), bitorder="little").view(np.uint64)
+
+
+def fold_sketch(sketch: np.ndarray, n_words: int) -> np.ndarray:
+    """The sketch that the same set has with fewer bits. Lengths are powers of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, n_words), axis=0)
+
+
 def _read_sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
-    """Whole sets, and a bit sketch of each in which every shingle flips one bit."""
+    """Whole sets with their bit sketches, in full and folded to ``SKETCH`` columns."""
     found = find_words(batch.column("text"), fold_case=True)
     sets = [shingles(found.hashes[found.first[i] : found.first[i + 1]], words) for i in range(len(found))]
-    sketch = np.zeros((len(sets), SKETCH), np.uint64)
-    for i, own in enumerate(sets):
-        odd = np.flatnonzero(np.bincount((mix(own) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1)
-        np.bitwise_or.at(sketch[i], odd // 64, np.uint64(1) << (odd % 64).astype(np.uint64))
+    wide = [bit_sketch(own) for own in sets]
+    sketch = np.array([fold_sketch(w, SKETCH) for w in wide], np.uint64).reshape(-1, SKETCH)
     bits = [pa.array(sketch[:, k].view(np.int64)) for k in range(SKETCH)]
     return pa.RecordBatch.from_arrays(
         [
             batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *bits,
-            pa.array([s.tobytes() for s in sets], pa.binary()),
+            pa.array([w.tobytes() for w in wide], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
         ],
-        names=["doc", "size", *(f"b{k}" for k in range(SKETCH)), "hashes"],
+        names=["doc", "size", *(f"b{k}" for k in range(SKETCH)), "wide", "hashes"],
     )
 
 
@@ -177,7 +191,7 @@ def _list_signatures(batch: pa.RecordBatch, percent: int, small: int) -> pa.Reco
     own = [signatures(np.frombuffer(h, np.uint64), percent, small) for h in batch.column("hashes").to_pylist()]
     rows = pa.array(np.repeat(np.arange(len(own)), [len(s) for s in own]))
     keys = pa.array(np.concatenate([*own, np.zeros(0, np.uint64)]).view(np.int64))
-    kept = batch.drop_columns(["hashes"]).take(rows)
+    kept = batch.drop_columns([c for c in ("wide", "hashes") if c in batch.schema.names]).take(rows)
     return pa.RecordBatch.from_arrays([keys, *kept.columns], names=["key", *kept.schema.names])
 
 
@@ -212,25 +226,43 @@ def _may_be_similar(percent: int) -> Column:
     )
 
 
+def _sketches_allow(a: np.ndarray, b: np.ndarray, total: int, percent: int) -> bool:
+    """Whether sets of ``total`` shingles together can be similar; no similar pair fails this."""
+    n_words = min(len(a), len(b))
+    differ = int(np.bitwise_count(fold_sketch(a, n_words) ^ fold_sketch(b, n_words)).sum())
+    return 100 * (total - differ) >= percent * (total + differ)
+
+
+def _are_similar(a: np.ndarray, b: np.ndarray, total: int, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (total - both)
+
+
+def _keep_pairs(
+    pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool], percent: int
+) -> DataFrame:
+    """The pairs (u, v) that pass a test of this column of both sets. Only sets of a pair are shuffled."""
+    left = sets.select(F.col("doc").alias("u"), F.col("size").alias("m"), F.col(column).alias("x"))
+    right = sets.select(F.col("doc").alias("v"), F.col("size").alias("n"), F.col(column).alias("y"))
+    right = right.join(pairs.select("v"), "v", "left_semi")
+
+    def passing(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("x", "y", "m", "n")), strict=True)
+        keep = [test(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), m + n, percent) for x, y, m, n in rows]
+        return batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(left, "u").join(right, "v").select("u", "v", "m", "n", "x", "y")
+    return map_batches(both, passing, "u long, v long")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole sets are similar.
 
-    Pairs are written first: while they are few, Spark then sends them to the sets, not the reverse.
+    Full sketches, a small part of the sets' size, first settle most pairs of large sets. Pairs are
+    written before each step: while they are few, Spark then sends them to the sets, not the reverse.
     """
-    pairs = write_and_read(pairs, "set-pairs")
-    sets = sets.select("doc", "hashes")
-
-    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keep = []
-        for a, b in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * both >= percent * (len(a) + len(b) - both))
-        return batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("doc").alias("u"), F.col("hashes").alias("x"))
-    right = sets.select(F.col("doc").alias("v"), F.col("hashes").alias("y"))
-    return map_batches(pairs.join(left, "u").join(right, "v").select("u", "v", "x", "y"), similar, "u long, v long")
+    pairs = _keep_pairs(write_and_read(pairs, "set-pairs"), sets, "wide", _sketches_allow, percent)
+    return _keep_pairs(write_and_read(pairs, "likely-pairs"), sets, "hashes", _are_similar, percent)
 
 
 def similar_groups(
@@ -277,7 +309,7 @@ def similar_groups(
         map_batches(
             rows.join(candidates, "doc_id").select("doc_id", "text"),
             lambda b: _read_sets(b, words),
-            f"doc long, size long, {sketch}, hashes binary",
+            f"doc long, size long, {sketch}, wide binary, hashes binary",
         ),
         "candidate-sets",
     )

@@ -161,12 +161,32 @@ def test_png_round_trip_and_bad_files():
         h, w, n, mode, back = codecs.decode_image(png)
         assert (h, w, n, mode) == (5, 7, ch, codecs.MODE_BY_CHANNELS[ch]) and back == data
     png = codecs.encode_png(5, 7, 3, bytes(105))
-    assert codecs.decode_image(png[: len(png) - 20]) == codecs.INVALID
+    for lost in (1, 4, 12, 14, 20):
+        assert codecs.decode_image(png[:-lost]) == codecs.INVALID
     # Made-up text standing in for a file that is not an image.
     assert codecs.decode_image(b"upload log\nstatus=failed") == codecs.INVALID
     assert codecs.decode_image(b"") == codecs.INVALID
 
 
+def test_any_mix_of_png_filters_equals_a_byte_by_byte_version():
+    def plain(rows: np.ndarray, bpp: int) -> np.ndarray:
+        height, stride = rows.shape[0], rows.shape[1] - 1
+        out = np.zeros((height + 1, stride + bpp), int)
+        for y, i in np.ndindex(height, stride):
+            left, up, corner = (int(v) for v in (out[y + 1, i], out[y, i + bpp], out[y, i]))
+            near = min((left, up, corner), key=lambda v: abs(left + up - corner - v))
+            pred = (0, left, up, (left + up) // 2, near)[rows[y, 0]]
+            out[y + 1, i + bpp] = (int(rows[y, i + 1]) + pred) % 256
+        return out[1:, bpp:]
+
+    rng = np.random.default_rng(4)
+    for height, width, bpp in ((1, 1, 1), (5, 1, 3), (1, 6, 4), (9, 7, 3), (7, 20, 6), (30, 11, 1), (2, 2, 2)):
+        for top in (2, 4):
+            rows = rng.integers(0, 256, (height, width * bpp + 1), dtype=np.uint8)
+            rows[:, 0] = rng.integers(0, top + 1, height)
+            assert (codecs._unfilter(rows.tobytes(), height, width * bpp, bpp) == plain(rows, bpp)).all()
+
+
 def test_png_filters_are_undone():
     import struct
     import zlib

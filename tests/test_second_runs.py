@@ -39,7 +39,6 @@ def test_image_table_survives_further_loads(spark, sf0001, scratch):
     assert load(4, third=bytes(png))[0] == {inside, outside, "hdfs://x/elsewhere/three.png"}
 
 
-@pytest.mark.xfail(reason="not solved: in a session from newSession() Spark doesn't find the registered file sink", strict=True)
 def test_files_are_written_in_a_second_session(spark, sf0001):
     first = file_jobs.write_images(spark, sf0001).count()
     assert file_jobs.write_images(spark.newSession(), sf0001).count() == first > 0

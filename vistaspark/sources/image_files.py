@@ -1,10 +1,9 @@
 """Image folders: reading files as image rows and writing image files.
 
 Reading uses Spark's ``binaryFile`` source (path, modificationTime, length,
-content) and decodes on executors. Writing is a Python data source whose
-tasks write each file under a temporary name and rename it into place, so a
-retried or speculative task never leaves a partial file; a failed write
-raises and fails the job.
+content) and decodes on executors. Tasks write each file under a temporary
+name and rename it into place, so a retried or speculative task never leaves
+a partial file; a failed write raises and fails the job.
 
 ``write_named_images`` implements "one file per target name" without
 shuffling pixels: every candidate is encoded and staged by its own key on
@@ -19,11 +18,9 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from vistaspark.functions import udfs
 from vistaspark.functions.columns import base_name, is_hidden_name, png_target_name
@@ -78,51 +75,18 @@ def remove_tree(uri: str) -> None:
         pass
 
 
-class _Written(WriterCommitMessage):
-    def __init__(self, count: int):
-        self.count = count
-
-
-class FileBytesWriter(DataSourceWriter):
-    def write(self, iterator):
-        n = 0
-        for row in iterator:
-            if row.payload is None:
-                raise ValueError(f"no bytes to write for {row.path}")
-            write_file(row.path, bytes(row.payload))
-            n += 1
-        return _Written(n)
-
-
-class FileBytesDataSource(DataSource):
-    """Sink writing each row's ``payload`` bytes to the file named by ``path``."""
-
-    @classmethod
-    def name(cls):
-        return "vistaspark_files"
-
-    def schema(self):
-        return "path string, payload binary"
-
-    def writer(self, schema, overwrite):
-        return FileBytesWriter()
-
-
-def register_sink(spark: SparkSession) -> None:
-    """Make the sink known to this session; Spark keeps data sources per session."""
-    try:
-        spark.dataSource.register(FileBytesDataSource)
-    except AnalysisException as error:
-        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
-            raise
+@udfs.arrow_udf(T.BooleanType())
+def _write(paths: pa.Array, payloads: pa.Array) -> pa.Array:
+    for path, payload in zip(paths, payloads, strict=True):
+        if not payload.is_valid:
+            raise ValueError(f"no bytes to write for {path}")
+        write_file(path.as_py(), payload.as_py())
+    return pa.array([True] * len(paths), type=pa.bool_())
 
 
 def write_payloads(df: DataFrame, path_col: str = "path", payload_col: str = "payload") -> None:
-    """Write every row's bytes to its path (append mode: files are independent)."""
-    register_sink(df.sparkSession)
-    df.select(F.col(path_col).alias("path"), F.col(payload_col).alias("payload")).write.format(
-        "vistaspark_files"
-    ).mode("append").save()
+    """Write every row's bytes to its path. A repeated task writes the same files again."""
+    df.select(_write(F.col(path_col), F.col(payload_col)).alias("written")).agg(F.count("written")).collect()
 
 
 def path_exists(path: str) -> bool:

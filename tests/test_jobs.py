@@ -181,6 +181,36 @@ def test_index_and_history_tables_equal_direct_results(spark, sf001, scratch):
     assert current == {r.origin: r.detection_id for r in index.collect()}
 
 
+def test_earlier_face_index_holds_only_what_had_arrived(spark, scratch):
+    import datetime as dt
+
+    from vistaspark.plans import detection_jobs
+
+    def at(hour: int) -> dt.datetime:
+        return dt.datetime(2026, 4, 14, hour, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, 1, "a", "c", at(8), at(9), []),
+        (1, 1, "a", "c", at(8), at(9), []),
+        (2, 1, "a", "c", at(10), at(15), []),
+        (3, 1, "a", "c", at(11), at(16), []),
+        (4, 1, "b", "c", at(7), at(17), []),
+    ]
+    spark.createDataFrame(
+        rows,
+        "detection_id long, run_id long, origin string, camera string, detected_at timestamp, received_at timestamp, "
+        "faces array<struct<x int, y int, width int, height int>>",
+    ).write.parquet(scratch + "/detections.parquet")
+
+    def index(as_of: str) -> dict:
+        return {r["origin"]: r["detection_id"] for r in detection_jobs.face_index_as_of(spark, scratch, as_of).collect()}
+
+    assert index("2026-04-14T08:59:59Z") == {}
+    assert index("2026-04-14T15:00:00Z") == {"a": 2}
+    latest = {r["origin"]: r["detection_id"] for r in detection_jobs.merge_latest_detections(spark, scratch).collect()}
+    assert index("2026-04-14T17:00:00Z") == latest == {"a": 3, "b": 4}
+
+
 def test_quarantine_and_clash_tables_are_written(spark, sf001, scratch):
     import os
 

@@ -66,9 +66,13 @@ def truth_boxes(clean: DataFrame) -> DataFrame:
     )
 
 
-def latest_run_predictions(detections: DataFrame, runs: DataFrame) -> DataFrame:
-    """Latest report per (run_id, origin) with the run's cascade and min_neighbors."""
-    latest = det.latest_per(detections, ["run_id", "origin"], ["faces"])
+def latest_run_predictions(detections: DataFrame, runs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Latest report per (run_id, origin) with the run's cascade and min_neighbors.
+
+    Reports on origins that ``labelled`` lacks are left out before any are sorted or shuffled.
+    """
+    reports = detections.join(labelled.select("origin"), "origin", "left_semi")
+    latest = det.latest_per(reports, ["run_id", "origin"], ["faces"])
     return latest.join(runs.select("run_id", "cascade_id", "min_neighbors"), "run_id")
 
 

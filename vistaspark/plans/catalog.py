@@ -76,6 +76,7 @@ JOBS = {
     "invalid_rate_by_camera_day": img.invalid_rate_by_camera_day,
     "face_size_distribution": det.face_size_distribution,
     "face_index_history": det.face_index_history,
+    "face_index_as_of": det.face_index_as_of,
     "reports_per_host_day": det.reports_per_host_day,
     "stale_face_index_entries": det.stale_face_index_entries,
     "runs_with_unusable_models": mdl.runs_with_unusable_models,

@@ -56,6 +56,16 @@ def merge_latest_detections(spark: SparkSession, data_dir: str, index_dir: str |
     return read_face_index(index, spark)
 
 
+def face_index_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-14T15:00:00Z") -> DataFrame:
+    """The face index as an export at the time ``as_of`` held it.
+
+    Only reports received by then count, whenever their images were scored: a report that
+    arrived later could not be in the export.
+    """
+    reports = _detections(spark, data_dir)
+    return det.merge_latest(reports.where(F.col("received_at") <= F.lit(as_of).cast("timestamp")))
+
+
 def clip_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw boxes of reports on valid images, clipped to the image; empty ones dropped."""
     return det.clip_boxes(_detections(spark, data_dir), read_table(spark, data_dir, "images"))
@@ -294,9 +304,10 @@ def images_without_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_origins_per_camera(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct reports (exact) and distinct origins (HyperLogLog++) per camera."""
-    d = _detections(spark, data_dir).filter(F.col("camera").isNotNull())
-    return d.groupBy("camera").agg(
-        F.countDistinct("detection_id").alias("n_reports"),
+    reports = _detections(spark, data_dir).filter(F.col("camera").isNotNull())
+    # Distinct rows first: beside an exact distinct count, every report would carry a sketch of its own.
+    return reports.select("camera", "detection_id", "origin").distinct().groupBy("camera").agg(
+        F.count("detection_id").alias("n_reports"),
         F.approx_count_distinct("origin", rsd).alias("approx_origins"),
     )
 

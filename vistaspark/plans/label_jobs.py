@@ -51,7 +51,7 @@ def unlabelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs(spark, data_dir) -> DataFrame:
     runs = read_table(spark, data_dir, "detector_runs")
-    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
+    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs, _annotations(spark, data_dir))
     truth = lab.truth_boxes(_clean(spark, data_dir))
     return lab.match_to_labels(preds, truth)
 
@@ -73,7 +73,7 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _latest_and_truth(spark, data_dir):
     runs = read_table(spark, data_dir, "detector_runs")
-    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs)
+    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs, _annotations(spark, data_dir))
     return preds, lab.truth_boxes(_clean(spark, data_dir))
 
 
@@ -164,7 +164,7 @@ def best_run_per_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_min_neighbors(spark: SparkSession, data_dir: str, candidates: int = 7) -> DataFrame:
     """Per model, the grouping threshold m in 0..6 whose merged faces best match the labels."""
     runs = read_table(spark, data_dir, "detector_runs")
-    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs).drop("min_neighbors")
+    preds = lab.latest_run_predictions(read_table(spark, data_dir, "detections"), runs, _annotations(spark, data_dir)).drop("min_neighbors")
     truth = lab.truth_boxes(_clean(spark, data_dir))
     matched = lab.match_counts_by_threshold(preds, truth, range(candidates))
     sums = matched.groupBy("cascade_id", "m").agg(

@@ -211,6 +211,19 @@ def test_earlier_face_index_holds_only_what_had_arrived(spark, scratch):
     assert index("2026-04-14T17:00:00Z") == latest == {"a": 3, "b": 4}
 
 
+def test_images_with_equal_pixels_and_size_are_duplicates(spark, scratch):
+    from vistaspark.plans import image_jobs
+
+    same = bytes(range(6))
+    images = [("b", 1, 6, 1, 0, same), ("a", 1, 6, 1, 0, same), ("turned", 6, 1, 1, 0, same), ("other", 1, 6, 1, 0, bytes(6))]
+    spark.createDataFrame(
+        [(image,) for image in images],
+        "image struct<origin string, height int, width int, nChannels int, mode int, data binary>",
+    ).write.parquet(scratch + "/images.parquet")
+    found = image_jobs.duplicate_images(spark, scratch).select("height", "width", "n_images", "origins").collect()
+    assert [tuple(r) for r in found] == [(1, 6, 2, ["a", "b"])]
+
+
 def test_quarantine_and_clash_tables_are_written(spark, sf001, scratch):
     import os
 

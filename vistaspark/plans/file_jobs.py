@@ -123,27 +123,13 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of non-empty files with identical bytes under different paths.
-
-    A first aggregation counts files per (digest, strong hash, length);
-    paths are gathered only for keys seen at least twice.
-    """
-    keyed = (
+    """Sets of non-empty files with identical bytes under different paths."""
+    return (
         _files(spark, data_dir)
         .filter(F.col("length") > 0)
-        .select(
-            "path",
-            "length",
-            F.md5("content").alias("digest"),
-            F.sha2("content", 256).alias("key"),
-        )
-    )
-    group = ["digest", "key", "length"]
-    multi = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select(*group)
-    return (
-        keyed.join(multi, group)
-        .groupBy(*group)
+        .groupBy(F.md5("content").alias("digest"), F.sha2("content", 256).alias("key"), "length")
         .agg(F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("path")).alias("paths"))
+        .filter(F.col("n_files") >= 2)
         .select("digest", "length", "n_files", "paths")
     )
 

@@ -150,10 +150,7 @@ def pixel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of valid images with identical pixels under different origins.
 
-    Images are grouped by a digest plus their size fields; the group key is
-    checked against the full bytes, so a digest collision cannot merge
-    different images. Origins are gathered only for groups of two or more,
-    after a first count-only aggregation.
+    Images are the same if their sizes and two digests of their pixels are.
     """
     i = F.col("image")
     keyed = ops.valid_images(_images(spark, data_dir)).select(
@@ -166,12 +163,11 @@ def duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
         F.md5(i["data"]).alias("digest"),
     )
     group = ["key", "digest", "height", "width", "nChannels", "mode"]
-    multi = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n_images")).filter(F.col("n_images") >= 2)
-    members = keyed.join(multi.select(*group), group)
-    return members.groupBy(*group).agg(
+    sets = keyed.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_images"),
         F.array_sort(F.collect_list("origin")).alias("origins"),
-    ).select("digest", "height", "width", "nChannels", "n_images", "origins")
+    )
+    return sets.filter(F.col("n_images") >= 2).select("digest", "height", "width", "nChannels", "n_images", "origins")
 
 
 def sample_images_per_camera(spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.05):

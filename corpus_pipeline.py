@@ -19,8 +19,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return similar_sets.keep_one_of_group(docs)
+    """One document of each group of those that share four fifths of their runs of five words."""
+    return similar_sets.keep_one_of_group(docs, words=5, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -341,6 +341,16 @@ def test_pipeline(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf0001).columns == docs.columns
 
+def test_pipeline_drops_near_copies(spark, sf0001):
+    import corpus_pipeline
+
+    words = [f"w{k}" for k in range(50)]
+    changed = [*words[:25], "other", *words[26:]]  # shares 41 of 51 runs of five words, and 43 of 51 of four
+    twice = [*words[:15], "other", *words[16:35], "other", *words[36:]]
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate((words, changed, twice))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_distinct(spark, table, sf0001).collect()) == [0, 2]
+
+
 
 def test_long_words_are_not_cut():
     from vistaspark.llm import words

@@ -25,6 +25,7 @@ from vistaspark.operators.clusters import connected_components
 WORDS = 4
 PERCENT = 85
 SKETCH = 8
+NO_OWNER = -(1 << 63)  # not 0, which a document's id can be
 
 
 def least_shared(size, percent: int):
@@ -53,7 +54,7 @@ def _deal(sets: dict[int, np.ndarray], n_buckets: int) -> tuple[dict[int, int],
     start = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]][: len(flat)])
     times = np.diff(np.r_[start, len(flat)])
     settled = np.bincount(owner[np.repeat(times > 1, times)], minlength=len(keys))
-    flat, to = flat[start], np.where(times > 1, 0, keys[owner[start]] if len(keys) else 0)
+    flat, to = flat[start], np.where(times > 1, NO_OWNER, keys[owner[start]] if len(keys) else NO_OWNER)
 
     bucket = (mix(flat) % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -119,7 +120,7 @@ def _count_in_bucket(bucket: pa.Table, n_parts: int) -> pa.Table:
     new = np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])]
     hashes, owners = hashes[new], owners[new]
     same = hashes[1:] == hashes[:-1]
-    keys, counts = np.unique(owners[(np.r_[False, same] | np.r_[same, False]) & (owners != 0)], return_counts=True)
+    keys, counts = np.unique(owners[(np.r_[False, same] | np.r_[same, False]) & (owners != NO_OWNER)], return_counts=True)
     part = keys % n_parts
     used = np.unique(part)
     return pa.table({
@@ -367,12 +368,15 @@ def _pairs(near: DataFrame) -> DataFrame:
     return near.select(F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
 
 
-def keep_one_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_group(
+    docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents without those that have a similar one with a smaller id in their group.
 
-    Rows that repeat an id stay or go together, and rows without an id stay.
+    ``words`` and ``percent`` say what is similar, as in ``similar_groups``. Rows that repeat an
+    id stay or go together, and rows without an id stay.
     """
-    groups = similar_groups(docs, id_col=id_col, text_col=text_col)
+    groups = similar_groups(docs, words, percent, id_col, text_col)
     others = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(id_col)).distinct()
     return docs.join(write_and_read(others, "similar-to-kept"), id_col, "left_anti").select(*docs.columns)
 

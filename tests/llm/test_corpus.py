@@ -234,7 +234,6 @@ def test_token_ids(spark, docs, empty, scratch):
 
     tokenizer = id_planes.read_tokenizer()
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     id_planes.write_ids(docs, tokenizer, f"{scratch}/ids")
     at = 0
     for r in sorted(id_planes.read_digests(spark, f"{scratch}/ids").collect(), key=lambda r: r["start"]):
@@ -341,6 +340,7 @@ def test_pipeline(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf0001).columns == docs.columns
 
+
 def test_pipeline_drops_near_copies(spark, sf0001):
     import corpus_pipeline
 
@@ -351,7 +351,6 @@ def test_pipeline_drops_near_copies(spark, sf0001):
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_distinct(spark, table, sf0001).collect()) == [0, 2]
 
 
-
 def test_long_words_are_not_cut():
     from vistaspark.llm import words
 
@@ -362,13 +361,15 @@ def test_long_words_are_not_cut():
 
 
 def test_words_encoded_apart_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
     tokenizer = id_planes.read_tokenizer()
     encoder = id_planes.WordEncoder(tokenizer)
     # Made up for the test: all kinds of white space, marks and letters next to each other.
-    parts = ["a", "Bc", "é", "œ", "漢", "🙂", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x85", "\x1c", "¿", "'s", "'", "1", "²", ".", "--"]
+    parts = ["a", "Bc", "é", "œ", "漢", "🙂", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x85", "\x1c", "¿", "'s", "'", "1", "²", ".", "--", "<|endoftext|>", "<|endof", "text|>"]
     dice = random.Random(3)
     rows = [None, "", *("".join(dice.choices(parts, k=dice.randint(1, 9))) for _ in range(5000))]
-    whole = encoder.tokenizer.encode_batch([t or "" for t in rows], add_special_tokens=False)
+    whole = Tokenizer.from_str(tokenizer).encode_batch([t or "" for t in rows], add_special_tokens=False)
     assert encoder.encode(pa.array(rows)) == [np.array(x.ids, np.uint32).tobytes() for x in whole]
 
 

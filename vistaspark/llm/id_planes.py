@@ -71,11 +71,12 @@ def from_planes(planes: list[bytes], n: int, bits: bool = False) -> np.ndarray:
     return np.ascontiguousarray(matrix.T).view("<u4").ravel()
 
 
-def find_borders(data: bytes, rows: np.ndarray) -> np.ndarray:
+def find_borders(data: bytes, rows: np.ndarray, added: list[tuple[int, int]]) -> np.ndarray:
     """Where UTF-8 text can be cut so that a byte-level tokenizer gives its parts the ids it gives the whole.
 
     Such a tokenizer joins a space only with the word after it, and ends a word after its last
-    letter. A single line end between two words stands alone. ``rows`` are borders too.
+    letter. A single line end between two words stands alone. ``rows`` are borders too, and so are
+    both ends of each added token; nothing inside one is.
     """
     space, line_end, letter, visible, no_space, after_letter = (
         np.frombuffer(data.translate(table), bool)
@@ -85,6 +86,9 @@ def find_borders(data: bytes, rows: np.ndarray) -> np.ndarray:
     cut[: len(data) - 1] = space[:-1] & no_space[1:]
     cut[1:-1] |= letter[:-1] & after_letter[1:]
     cut[2:-1] |= visible[:-2] & line_end[1:-1] & visible[2:]
+    for start, end in added:
+        cut[start + 1 : end] = False
+        cut[[start, end]] = True
     cut[rows] = True
     return np.flatnonzero(cut)
 
@@ -97,7 +101,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        # The library looks for added tokens before it looks for words, and takes the longest.
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -127,7 +133,8 @@ class WordEncoder:
         data, bounds = data[bounds[0] : bounds[-1]].tobytes(), bounds - bounds[0]
         if not len(data):
             return [b""] * len(texts)
-        cuts = find_borders(data, bounds)
+        rows = zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
+        cuts = find_borders(data, bounds, [m.span() for a, b in rows for m in self.added.finditer(data, a, b)])
         offsets = pa.py_buffer(cuts.astype(np.int32))
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(data)]).dictionary_encode()
         distinct = words.dictionary.to_pylist()

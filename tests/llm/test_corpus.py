@@ -330,6 +330,15 @@ def test_main_text(spark):
     assert main_text.extract_pages(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("layout", ['class="content-sidebar-wrap"', 'class="page has-sidebar"', 'id="comments-open"'])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_layouts_named_after_furniture_keep_the_article(layout, tag):
+    page = f"""<div {layout}><{tag}><h1>Title</h1><p>Short text.</{tag}><div class="sidebar">Some links</div>
+    <div id="comments"><p>{"A comment that is longer than the text. " * 9}</div></div><div class="related">Other texts</div>"""
+    assert main_text.extract(page, None) == "Title Short text."
+    assert main_text.extract('<div class="ad">Buy this and that</div><article><p>Text</article>', None) == "Text"
+
+
 def test_pipeline(spark, sf0001):
     import corpus_pipeline
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +42,45 @@ DROPPED_WORDS = {
     "recommended", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
+# Of these, the ones for parts that can hold more text than the article beside them.
+LONG_PARTS = {
+    "alert", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "login", "modal", "newsletter",
+    "notice", "notices", "popup", "recommended", "related", "replies", "respond", "signup", "subscribe",
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 Block = tuple[tuple[str, ...], str, int]
 
 
+@dataclass(eq=False)
+class Named:
+    """A container with a listed word in its name: page furniture, or a layout that is named after some."""
+
+    long_part: bool
+    has_main: bool = False
+    has_title: bool = False  # or an article
+    text: int = 0
+
+    def is_layout(self, total: int, has_article: bool) -> bool:
+        """Whether it holds the main element or, with a title, most of the page's text.
+
+        Without a title it must hold nearly all, on a page that has no article element.
+        """
+        if self.has_main or self.has_title:
+            return self.has_main or self.text > total * 0.5
+        return not has_article and self.text > total * 0.75
+
+
+def _listed_words(attributes: dict[str, str]) -> set[str]:
+    return DROPPED_WORDS.intersection(re.split(r"[^a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
+
+
 def _furniture(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
     if tag in DROPPED_TAGS or (tag == "header" and not inside_article) or "hidden" in attributes:
         return True
     if attributes.get("role", "").lower() in DROPPED_ROLES or attributes.get("aria-hidden") == "true":
         return True
-    if "display:none" in attributes.get("style", "").replace(" ", "").lower():
-        return True
-    named = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
-    return tag not in ("html", "body", "article", "main") and not DROPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+    return "display:none" in attributes.get("style", "").replace(" ", "").lower()
 
 
 def _step(tag: str, attributes: dict[str, str]) -> str:
@@ -72,18 +98,24 @@ def read_blocks(page: str) -> list[Block]:
     """Blocks of text outside page furniture, in page order: container path, text, characters in links.
 
     End tags that match nothing are ignored, and unclosed elements end with what holds them.
+    Whether a name marks furniture or a layout around the article shows when all text is read.
     """
-    blocks: list[Block] = []
-    stack: list[tuple[str, str | None]] = []  # open containers: tag, and step or None for furniture
+    blocks: list[tuple[Block, list[Named]]] = []
+    stack: list[tuple[str, str | None, Named | None]] = []  # open containers: tag, step or None for furniture, name
     text: list[str] = []
     links = link_depth = dropped = articles = 0
+    has_article = False
+
+    def open_names() -> list[Named]:
+        return [name for _, _, name in stack if name]
 
     def end_block() -> None:
         nonlocal links
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                blocks.append((("body", *(s for _, s in stack if s)), joined, min(links, len(joined))))
+                block = ("body", *(s for _, s, _ in stack if s)), joined, min(links, len(joined))
+                blocks.append((block, open_names()))
             text.clear()
         links = 0
 
@@ -107,23 +139,39 @@ def read_blocks(page: str) -> list[Block]:
         end_block()
         link_depth = 0
         if tag not in CONTAINERS:
+            if tag == "h1" and not dropped:
+                for name in open_names():
+                    name.has_title = True
             continue
         if not closing:
             given = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(m[4])} if m[4] else {}
             out = _furniture(tag, given, articles > 0)
-            stack.append((tag, None if out else _step(tag, given)))
+            listed = _listed_words(given)
+            if not dropped and not out:
+                has_article |= tag == "main" or (tag == "article" and not listed)
+                for name in open_names():
+                    name.has_main |= tag == "main" or given.get("role", "").lower() == "main"
+                    name.has_title |= tag == "article" and not listed
+            named = listed and tag not in ("html", "body", "article", "main")
+            stack.append((tag, None if out else _step(tag, given), Named(not LONG_PARTS.isdisjoint(listed)) if named else None))
             dropped += out
             articles += tag == "article"
-        elif any(t == tag for t, _ in stack):
+        elif any(t == tag for t, _, _ in stack):
             while True:
-                t, step = stack.pop()
+                t, step, _ = stack.pop()
                 dropped -= step is None
                 articles -= t == "article"
                 if t == tag:
                     break
     add(page[at:])
     end_block()
-    return blocks
+    total = 0
+    for (_, joined, linked), names in blocks:
+        if not any(name.long_part and not name.has_title for name in names):
+            total += len(joined) - linked
+            for name in names:
+                name.text += len(joined) - linked
+    return [block for block, names in blocks if all(name.is_layout(total, has_article) for name in names)]
 
 
 def best_container(blocks: list[Block]) -> tuple[str, float]:

@@ -339,6 +339,15 @@ def test_layouts_named_after_furniture_keep_the_article(layout, tag):
     assert main_text.extract('<div class="ad">Buy this and that</div><article><p>Text</article>', None) == "Text"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", 'div class="post"'])
+def test_all_parts_of_an_article_are_kept(tag):
+    body = "Long text. " * 20
+    page = f"""<div>About us</div><{tag}><div class="lead">First part.</div><div class="body">{body}</div></{tag.split()[0]}>"""
+    path, _ = main_text.best_container(main_text.read_blocks(page))
+    assert path.endswith("div.body")
+    assert main_text.extract(page, path) == main_text.extract(page, None) == f"First part. {body.strip()}"
+
+
 def test_pipeline(spark, sf0001):
     import corpus_pipeline
 

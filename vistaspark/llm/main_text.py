@@ -155,12 +155,12 @@ def read_blocks(page: str) -> list[Block]:
             named = listed and tag not in ("html", "body", "article", "main")
             stack.append((tag, None if out else _step(tag, given), Named(not LONG_PARTS.isdisjoint(listed)) if named else None))
             dropped += out
-            articles += tag == "article"
+            articles += tag in ("article", "main")
         elif any(t == tag for t, _, _ in stack):
             while True:
                 t, step, _ = stack.pop()
                 dropped -= step is None
-                articles -= t == "article"
+                articles -= t in ("article", "main")
                 if t == tag:
                     break
     add(page[at:])
@@ -193,15 +193,33 @@ def best_container(blocks: list[Block]) -> tuple[str, float]:
     return ">".join(path), max(score, 0.0)
 
 
+def _within(blocks: list[Block], path: tuple[str, ...]) -> list[Block]:
+    return [b for b in blocks if b[0][: len(path)] == path]
+
+
+def widen(blocks: list[Block], path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the whole article that a container is part of.
+
+    That is the nearest article element. Without one it is the main element or else the parent, if
+    what it holds besides the container is text with few links. The body is never taken.
+    """
+    tags = [step.split(".")[0] for step in path]
+    if "article" in tags:
+        return path[: len(tags) - tags[::-1].index("article")]
+    for outer in (path[: tags.index("main") + 1] if "main" in tags else (), path[:-1]):
+        others = [b for b in _within(blocks, outer) if b[0][: len(path)] != path]
+        if len(outer) > 1 and 4 * sum(links for _, _, links in others) <= sum(len(text) for _, text, _ in others):
+            return outer
+    return path
+
+
 def extract(page: str | None, path: str | None) -> str:
-    """The text of all containers with this path; if the page has none, of its own best container."""
+    """The text of the articles around containers with this path; if the page has none, around its own best."""
     blocks = read_blocks(page or "")
     wanted = tuple(path.split(">")) if path else ()
-    chosen = [b for b in blocks if wanted and b[0][: len(wanted)] == wanted]
-    if not chosen and blocks:
-        own = tuple(best_container(blocks)[0].split(">"))
-        chosen = [b for b in blocks if b[0][: len(own)] == own] or blocks
-    return " ".join(text for _, text, _ in chosen)
+    if blocks and not (wanted and _within(blocks, wanted)):
+        wanted = tuple(best_container(blocks)[0].split(">"))
+    return " ".join(text for _, text, _ in _within(blocks, widen(blocks, wanted)))
 
 
 def _vote(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -348,6 +349,34 @@ def test_all_parts_of_an_article_are_kept(tag):
     assert main_text.extract(page, path) == main_text.extract(page, None) == f"First part. {body.strip()}"
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<p title=it's>Second one, don't lose it.</p>", "Second one, don't lose it."),
+        ("<p>See <a href=/o'hara>this</a> and that's all.</p><p>End.</p>", "See this and that's all. End."),
+        ("<p title='a > b' lang=\"x>y\">Quoted</p>", "Quoted"),
+        ("<p>2 <3 and x <y </p>", "2 <3 and x"),
+        ("<p>a</p><p hidden>No.<p>b</p><p style='display: none'>No.</p><p>c</p>", "a b c"),
+        ("<ul><li>a<li hidden>No.<li>b</ul><p>c <span aria-hidden=true>No <span>no</span> no</span>d</p>", "a b c d"),
+        ('<div class="related-work"><p>Others did this before, as <a href="/x">they</a> said.</p></div>', "Others did this before, as they said."),
+        ('<div class="related"><a href="/x">Another article</a></div><p>End.</p>', "End."),
+        ("<svg/>After <svg><text>No.</text></svg>it", "After it"),
+        ("<!-->a<!-- No. > -->b<!doctype x>c", "abc"),
+    ],
+)
+def test_faulty_pages_keep_their_text(part, text):
+    page = f"<body><nav>Menu</nav><article><h1>Title</h1><p>{'First words. ' * 9}</p>{part}</article>"
+    assert main_text.extract(page, None) == f"Title {('First words. ' * 9).strip()} {text}"
+
+
+@pytest.mark.parametrize("part", ["x <y ", "<a ", "<a b=\"", "<a b='>\" ", "<!-", "<p title=x'>", "</", "<svg>", "<a <b c=\">\" "])
+def test_faulty_pages_take_time_in_proportion(part):
+    began = time.process_time()
+    main_text.extract("<p>Text" + part * (1_000_000 // len(part)), None)
+    main_text.extract("<p>Text" + part * (1_000_000 // len(part)) + "<p>", None)
+    assert time.process_time() - began < 20
+
+
 def test_pipeline(spark, sf0001):
     import corpus_pipeline
 

@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vistaspark.llm.frames import map_batches, read, write_and_read
+from vistaspark.llm.markup import read_attributes, read_tags
 from vistaspark.sources.shipping import ship_package
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
-)
-ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "nav", "header", "footer", "aside",
               "form", "dialog", "figure", "ul", "ol", "dl", "table", "menu", "fieldset", "button", "head"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -47,7 +40,11 @@ LONG_PARTS = {
     "alert", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "login", "modal", "newsletter",
     "notice", "notices", "popup", "recommended", "related", "replies", "respond", "signup", "subscribe",
 }
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# And those for lists of links. Such a name inside an article may also be a part of the text.
+LINK_LISTS = {
+    "breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination", "recommended", "related", "social", "toolbar",
+}
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 Block = tuple[tuple[str, ...], str, int]
 
@@ -57,15 +54,20 @@ class Named:
     """A container with a listed word in its name: page furniture, or a layout that is named after some."""
 
     long_part: bool
+    in_article: bool = False  # and named after a list of links
     has_main: bool = False
     has_title: bool = False  # or an article
     text: int = 0
+    links: int = 0
 
     def is_layout(self, total: int, has_article: bool) -> bool:
         """Whether it holds the main element or, with a title, most of the page's text.
 
-        Without a title it must hold nearly all, on a page that has no article element.
+        Without a title it must hold nearly all, on a page that has no article element. A part of an
+        article that is named after a list of links must hold text with few of them.
         """
+        if self.in_article:
+            return self.text > 3 * self.links
         if self.has_main or self.has_title:
             return self.has_main or self.text > total * 0.5
         return not has_article and self.text > total * 0.75
@@ -75,12 +77,18 @@ def _listed_words(attributes: dict[str, str]) -> set[str]:
     return DROPPED_WORDS.intersection(re.split(r"[^a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
 
 
+def _hidden(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or re.search(r"display:none|visibility:hidden", re.sub(r"\s", "", attributes.get("style", "")).lower()) is not None
+    )
+
+
 def _furniture(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
-    if tag in DROPPED_TAGS or (tag == "header" and not inside_article) or "hidden" in attributes:
+    if tag in DROPPED_TAGS or (tag == "header" and not inside_article):
         return True
-    if attributes.get("role", "").lower() in DROPPED_ROLES or attributes.get("aria-hidden") == "true":
-        return True
-    return "display:none" in attributes.get("style", "").replace(" ", "").lower()
+    return attributes.get("role", "").lower() in DROPPED_ROLES or _hidden(attributes)
 
 
 def _step(tag: str, attributes: dict[str, str]) -> str:
@@ -105,6 +113,7 @@ def read_blocks(page: str) -> list[Block]:
     text: list[str] = []
     links = link_depth = dropped = articles = 0
     has_article = False
+    hidden_inline: list[str] = []
 
     def open_names() -> list[Named]:
         return [name for _, _, name in stack if name]
@@ -121,30 +130,55 @@ def read_blocks(page: str) -> list[Block]:
 
     def add(raw: str) -> None:
         nonlocal links
-        if raw and not dropped:
+        if raw and not dropped and not hidden_inline:
             text.append(raw)
             links += len(raw) if link_depth else 0
 
+    def leave(tag: str) -> None:
+        """Close the innermost open element of this kind and what it holds."""
+        nonlocal dropped, articles
+        while True:
+            t, step, _ = stack.pop()
+            dropped -= step is None
+            articles -= t in ("article", "main")
+            if t == tag:
+                break
+
     at = 0
-    for m in TOKEN.finditer(page):
-        add(page[at : m.start()])
-        at = m.end()
-        if m[3] is None:
+    for start, end, tag, closing, raw in read_tags(page):
+        add(page[at:start])
+        at = end
+        if not tag:
             continue
-        tag, closing = m[3].lower(), bool(m[2])
+        given = read_attributes(raw) if raw and not closing else {}
         if tag in INLINE:
             if tag == "a":
                 link_depth = 0 if closing else 1
+            if closing and tag in hidden_inline[-1:]:
+                hidden_inline.pop()
+            elif not closing and tag not in VOID and (_hidden(given) or tag in hidden_inline):
+                hidden_inline.append(tag)
             continue
         end_block()
         link_depth = 0
+        hidden_inline.clear()
+        inner = stack[-1][0] if stack else ""
+        if inner not in CONTAINERS and tag not in VOID and inner in ("p", tag):
+            leave(inner)  # a hidden one, which ends here even without its end tag
+            if closing and tag == inner:
+                continue
         if tag not in CONTAINERS:
-            if tag == "h1" and not dropped:
+            if closing:
+                if any(t == tag for t, _, _ in stack):
+                    leave(tag)
+            elif given and tag not in VOID and _hidden(given):
+                stack.append((tag, None, None))
+                dropped += 1
+            elif tag == "h1" and not dropped:
                 for name in open_names():
                     name.has_title = True
             continue
         if not closing:
-            given = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(m[4])} if m[4] else {}
             out = _furniture(tag, given, articles > 0)
             listed = _listed_words(given)
             if not dropped and not out:
@@ -152,25 +186,26 @@ def read_blocks(page: str) -> list[Block]:
                 for name in open_names():
                     name.has_main |= tag == "main" or given.get("role", "").lower() == "main"
                     name.has_title |= tag == "article" and not listed
-            named = listed and tag not in ("html", "body", "article", "main")
-            stack.append((tag, None if out else _step(tag, given), Named(not LONG_PARTS.isdisjoint(listed)) if named else None))
+            named = None
+            if listed and tag not in ("html", "body", "article", "main"):
+                named = Named(not LONG_PARTS.isdisjoint(listed), articles > 0 and listed <= LINK_LISTS)
+            stack.append((tag, None if out else _step(tag, given), named))
             dropped += out
             articles += tag in ("article", "main")
         elif any(t == tag for t, _, _ in stack):
-            while True:
-                t, step, _ = stack.pop()
-                dropped -= step is None
-                articles -= t in ("article", "main")
-                if t == tag:
-                    break
+            leave(tag)
     add(page[at:])
     end_block()
     total = 0
     for (_, joined, linked), names in blocks:
+        for name in names:
+            name.links += linked
+            if name.in_article:
+                name.text += len(joined) - linked
         if not any(name.long_part and not name.has_title for name in names):
             total += len(joined) - linked
             for name in names:
-                name.text += len(joined) - linked
+                name.text += 0 if name.in_article else len(joined) - linked
     return [block for block, names in blocks if all(name.is_layout(total, has_article) for name in names)]
 
 

@@ -29,6 +29,7 @@ from vistaspark.sources.shipping import ship_package
 from vistaspark.sources.tables import work_dir
 
 FILE_BYTES = 1 << 30
+READ_BYTES = 1 << 27
 ROWS_PER_RANGE = 200_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "url_key string, time string, page_id long, file string, offset long, length long"
@@ -222,9 +223,13 @@ RECORD = pa.schema(
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Read every indexed record: its page, the size and digest of its full payload, its type and what it refers to.
 
-    Stored payloads are checked against their size and digest. Each task reads its files from front to back.
+    Stored payloads are checked against their size and digest. Each task reads about ``READ_BYTES`` of
+    the archives from front to back.
     """
-    by_file = index.select("file", "offset", "length", "place").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // READ_BYTES))
+    places = index.select("file", "offset", "length", "place")
+    by_file = places.repartitionByRange(n_tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return by_file.mapInArrow(_reader(folder), RECORD_SCHEMA + ", place long")
 
 

@@ -12,7 +12,7 @@ from tests.compare import norm
 from vistaspark.operators import detections as det
 from vistaspark.plans.pipeline import ImageTable
 from vistaspark.streaming import jobs as sj
-from vistaspark.streaming.snapshots import SnapshotTable
+from vistaspark.streaming.face_index import FaceIndex
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -51,31 +51,53 @@ def test_dedupe_and_index_survive_restarts(spark, sf001, scratch, detections_par
     staged, live = detections_parts
     schema = spark.read.parquet(os.path.join(sf001, "detections.parquet")).schema
     out, ck = os.path.join(scratch, "dedupe"), os.path.join(scratch, "ck-dedupe")
-    index_root, ck2 = os.path.join(scratch, "index"), os.path.join(scratch, "ck-index")
+    index, ck2 = FaceIndex(os.path.join(scratch, "index")), os.path.join(scratch, "ck-index")
     for upto in (2, 2, 5, 6):  # the repeated step is a restart with nothing new
         _release(staged, live, upto)
         source = sj.stream_source(spark, live, schema, max_files_per_trigger=1)
-        sj.stream_dedupe_detections(source, out, ck)
-        sj.stream_merge_latest_detections(sj.stream_source(spark, live, schema, 2), index_root, ck2)
+        table = sj.stream_dedupe_detections(source, out, ck)
+        sj.stream_merge_latest_detections(sj.stream_source(spark, live, schema, 2), index, ck2)
     batch = spark.read.parquet(os.path.join(sf001, "detections.parquet"))
-    assert _rows(spark.read.parquet(out)) == _rows(det.dedupe_detections(batch))
-    index = sj.read_face_index(SnapshotTable(index_root), spark)
-    assert _rows(index) == _rows(det.merge_latest(batch))
+    assert _rows(table.rows(spark).drop("load")) == _rows(det.dedupe_detections(batch))
+    assert _rows(index.read(spark)) == _rows(det.merge_latest(batch))
+    index.tidy(spark)
+    assert index.reports.rows(spark).select("load").distinct().count() == 1
+    assert _rows(index.read(spark)) == _rows(det.merge_latest(batch))
 
 
-def test_window_counts_equal_batch(spark, sf001, scratch, detections_parts):
+def test_late_files_lose_no_reports(spark, sf001, scratch, detections_parts):
+    """The newest reports come first, so all others are older than anything seen."""
+    staged, live = detections_parts
+    schema = spark.read.parquet(os.path.join(sf001, "detections.parquet")).schema
+    batch = spark.read.parquet(os.path.join(sf001, "detections.parquet"))
+    for path in reversed(staged):
+        os.link(path, os.path.join(live, os.path.basename(path)))
+        clean = sj.stream_dedupe_detections(sj.stream_source(spark, live, schema), os.path.join(scratch, "clean"), os.path.join(scratch, "ck"))
+        counted = sj.stream_faces_per_camera_window(sj.stream_source(spark, live, schema), os.path.join(scratch, "counted"), os.path.join(scratch, "ck2"))
+    assert _rows(clean.rows(spark).drop("load")) == _rows(det.dedupe_detections(batch))
+    want = sj.window_counts(sj.counted_reports(det.dedupe_detections(batch)))
+    assert _rows(sj.window_counts(counted.rows(spark))) == _rows(want)
+    final = sj.final_window_counts(counted.rows(spark))
+    assert 0 < final.count() < want.count() and set(_rows(final)) < set(_rows(want))
+
+
+def test_index_filled_by_batch_and_stream(spark, sf001, scratch, detections_parts):
+    """Two writers fill one index; a withdrawn run stays out, whoever reports it again."""
     staged, live = detections_parts
     schema = spark.read.parquet(os.path.join(sf001, "detections.parquet")).schema
-    out, ck = os.path.join(scratch, "windows"), os.path.join(scratch, "ck-windows")
-    watermark = None
-    for upto in (3, 6):
-        _release(staged, live, upto)
-        watermark = sj.stream_faces_per_camera_window(sj.stream_source(spark, live, schema, 1), out, ck)
     batch = spark.read.parquet(os.path.join(sf001, "detections.parquet"))
-    streamed = spark.read.parquet(out).unionByName(sj.open_windows(batch, watermark))
-    assert _rows(streamed) == _rows(sj.faces_per_camera_window(batch, streaming=False))
-    emitted = spark.read.parquet(out)
-    assert emitted.groupBy("camera", "window_start").count().filter(F.col("count") > 1).count() == 0
+    index = FaceIndex(os.path.join(scratch, "index"))
+    index.merge(spark.read.parquet(*staged[:3]))
+    for path in staged[3:]:
+        os.link(path, os.path.join(live, os.path.basename(path)))
+    sj.stream_merge_latest_detections(sj.stream_source(spark, live, schema, 1), index, os.path.join(scratch, "ck"))
+    assert _rows(index.read(spark)) == _rows(det.merge_latest(batch))
+    run = batch.groupBy("run_id").count().orderBy("run_id").first()["run_id"]
+    index.withdraw(run)
+    index.tidy(spark)
+    index.merge(batch)
+    index.withdraw(run)
+    assert _rows(index.read(spark)) == _rows(det.merge_latest(batch.where(F.col("run_id") != run)))
 
 
 def test_ingest_stream_equals_batch_upsert(spark, sf001, scratch):
@@ -92,6 +114,10 @@ def test_ingest_stream_equals_batch_upsert(spark, sf001, scratch):
     cols = ["path", "camera", "height", "width", "nChannels", "mode", "data"]
     assert _rows(table.read().select(*cols)) == _rows(once.read().select(*cols))
     assert _rows(table.quarantine().select("path")) == _rows(once.quarantine().select("path"))
-    # Running the batch upsert again changes nothing.
+    # Running the batch upsert again changes nothing and leaves all files alone.
+    before = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(once.loads.root) for f in files}
     once.upsert(spark.read.parquet(os.path.join(sf001, "image_files.parquet")))
     assert once.read().count() == once.read().select("path").distinct().count()
+    now = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(once.loads.root) for f in files}
+    assert before.items() <= now.items()
+    assert not [f for f in now.keys() - before.keys() if f.endswith(".parquet")]

@@ -48,12 +48,11 @@ def merge_latest_detections(spark: SparkSession, data_dir: str, index_dir: str |
     origin: a newer report replaces an older one, and merging the same
     reports again changes nothing. Returns the table with merged faces.
     """
-    from vistaspark.streaming.jobs import merge_into_index, read_face_index
-    from vistaspark.streaming.snapshots import SnapshotTable
+    from vistaspark.streaming.face_index import FaceIndex
 
-    index = SnapshotTable(index_dir or work_dir(spark, "face_index"))
-    merge_into_index(index, _detections(spark, data_dir), index.next_batch_id())
-    return read_face_index(index, spark)
+    index = FaceIndex(index_dir or work_dir(spark, "face_index"))
+    index.merge(_detections(spark, data_dir))
+    return index.read(spark)
 
 
 def face_index_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-04-14T15:00:00Z") -> DataFrame:

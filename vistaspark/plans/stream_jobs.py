@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vistaspark.sources.tables import read_table, work_dir
 from vistaspark.streaming import jobs as sj
-from vistaspark.streaming.snapshots import SnapshotTable
+from vistaspark.streaming.face_index import FaceIndex
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -24,26 +24,23 @@ def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None
 def stream_dedupe_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports appended once each by a streaming de-duplication."""
     root = work_dir(spark, "stream_dedupe")
-    sj.stream_dedupe_detections(_stream(spark, data_dir, "detections"), root + "/table", root + "/checkpoint")
-    return spark.read.parquet(root + "/table")
+    table = sj.stream_dedupe_detections(_stream(spark, data_dir, "detections"), root + "/table", root + "/checkpoint")
+    return table.rows(spark).drop("load")
 
 
 def stream_merge_latest_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The face index kept current by merging each micro-batch of reports."""
     root = work_dir(spark, "stream_index")
-    sj.stream_merge_latest_detections(_stream(spark, data_dir, "detections"), root + "/index", root + "/checkpoint")
-    return sj.read_face_index(SnapshotTable(root + "/index"), spark)
+    index = FaceIndex(root + "/index")
+    sj.stream_merge_latest_detections(_stream(spark, data_dir, "detections"), index, root + "/checkpoint")
+    return index.read(spark)
 
 
 def stream_faces_per_camera_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and merged faces per camera in 10-minute windows, very late reports dropped."""
     root = work_dir(spark, "stream_windows")
-    watermark = sj.stream_faces_per_camera_window(
-        _stream(spark, data_dir, "detections"), root + "/windows", root + "/checkpoint"
-    )
-    final = spark.read.parquet(root + "/windows")
-    still_open = sj.open_windows(read_table(spark, data_dir, "detections"), watermark)
-    return final.unionByName(still_open)
+    table = sj.stream_faces_per_camera_window(_stream(spark, data_dir, "detections"), root + "/counted", root + "/checkpoint")
+    return sj.window_counts(table.rows(spark))
 
 
 def ingest_images_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 
 from vistaspark.functions import udfs
 from vistaspark.functions.columns import base_name, is_hidden_name, png_target_name
+from vistaspark.sources.tables import write_and_read
 
 
-def _filesystem(uri: str):
+def filesystem(uri: str):
     """(filesystem, path) for a local path or a URI such as hdfs:// or s3://."""
     if uri.startswith("file:"):
         rest = uri[len("file:") :]
@@ -38,7 +39,7 @@ def _filesystem(uri: str):
 
 def write_file(uri: str, payload: bytes) -> None:
     """Write bytes atomically: a uniquely named temporary file, then a rename."""
-    fs, path = _filesystem(uri)
+    fs, path = filesystem(uri)
     parent = path.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)
@@ -49,15 +50,15 @@ def write_file(uri: str, payload: bytes) -> None:
 
 
 def read_file(uri: str) -> bytes:
-    fs, path = _filesystem(uri)
+    fs, path = filesystem(uri)
     with fs.open_input_stream(path) as f:
         return f.read()
 
 
 def move_file(src: str, dst: str) -> None:
     """Rename src to dst, replacing dst; a repeated call after success is a no-op."""
-    fs, s = _filesystem(src)
-    _, d = _filesystem(dst)
+    fs, s = filesystem(src)
+    _, d = filesystem(dst)
     if fs.get_file_info(s).type == pafs.FileType.NotFound and fs.get_file_info(d).type == pafs.FileType.File:
         return
     parent = d.rsplit("/", 1)[0]
@@ -68,7 +69,7 @@ def move_file(src: str, dst: str) -> None:
 
 def remove_tree(uri: str) -> None:
     """Remove a folder this library created in the same run."""
-    fs, path = _filesystem(uri)
+    fs, path = filesystem(uri)
     try:
         fs.delete_dir(path)
     except FileNotFoundError:
@@ -90,7 +91,7 @@ def write_payloads(df: DataFrame, path_col: str = "path", payload_col: str = "pa
 
 
 def path_exists(path: str) -> bool:
-    fs, name = _filesystem(path)
+    fs, name = filesystem(path)
     return fs.get_file_info(name).type != pafs.FileType.NotFound
 
 
@@ -99,6 +100,18 @@ def list_image_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
+def read_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible, non-empty file under a folder decoded by Spark's image source, JPEG included.
+
+    Returns path, relative to the folder and spelled as on disk, and the image struct. Files that are
+    no images have sides and mode of -1.
+    """
+    images = spark.read.format("image").option("recursiveFileLookup", "true").load(folder)
+    whole = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    root = F.lit(filesystem(folder)[1].rstrip("/") + "/")
+    return images.select(F.substring(whole, F.instr(whole, root) + F.length(root), F.length(whole)).alias("path"), "image")
+
+
 def visible_files(files: DataFrame) -> DataFrame:
     """Files that give an image row: not hidden ('_' or '.') and not empty."""
     return files.filter(~is_hidden_name("path") & (F.col("length") > 0))
@@ -138,46 +151,64 @@ def target_name(path_col="path") -> "F.Column":
     return png_target_name(base_name(path_col))
 
 
-def write_named_images(
-    candidates: DataFrame,
-    out_dir: str,
-    name_col: str,
-    order_cols: list[str],
-    image_col: str = "image",
-    keys: DataFrame | None = None,
+@udfs.arrow_udf(T.BooleanType())
+def _write_present(paths: pa.Array, payloads: pa.Array) -> pa.Array:
+    present = [payload.is_valid for payload in payloads]
+    for path, payload, there in zip(paths, payloads, present, strict=True):
+        if there:
+            write_file(path.as_py(), payload.as_py())
+    return pa.array(present, type=pa.bool_())
+
+
+def stage_images(
+    images: DataFrame, out_dir: str, name_col: str, order_cols: list[str], image_col: str = "image", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Write one lossless PNG per target name; the smallest ``order_cols`` wins.
+    """Write every valid image as a PNG to a place of its own below ``out_dir``, in one pass over the images.
 
-    Returns the winners (name, out_path, order columns) after commit. Every
-    candidate is staged under ``out_dir/_staging-<run>/`` by its row key, so no
-    pixel data is shuffled; only names and ordering keys are aggregated.
-    ``keys``, when given, is a narrow table of the same candidates (name and
-    order columns) used for that aggregation instead of recomputing them.
+    Returns the table of all rows, valid or not, without pixels: the name, the order columns, those to
+    ``keep``, whether an image was written (``staged``) and where (``stage_path``).
     """
-    out = out_dir.rstrip("/")
-    staging = f"{out}/_staging-{uuid.uuid4().hex}"
-
-    def stage_path():
-        parts = [F.col(c).cast("string") for c in order_cols] + [F.col(name_col)]
-        return F.concat(F.lit(staging + "/"), F.sha2(F.concat_ws("/", *parts), 256), F.lit(".png"))
-
-    keyed = candidates.withColumn("_stage", stage_path())
-    staged = keyed.select("_stage", udfs.png_bytes(F.col(image_col)).alias("payload"))
-    write_payloads(staged, "_stage", "payload")
-    source = keys.withColumn("_stage", stage_path()) if keys is not None else keyed
-    order = F.struct(*[F.col(c) for c in order_cols])
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}/"
+    parts = [F.col(c).cast("string") for c in order_cols] + [F.col(name_col)]
+    placed = images.withColumn("stage_path", F.concat(F.lit(staging), F.sha2(F.concat_ws("/", *parts), 256), F.lit(".png")))
+    # Read back, the table is fixed: nothing is decoded, scored or written again.
+    write = _write_present.asNondeterministic()(F.col("stage_path"), udfs.png_bytes(F.col(image_col)))
+    return write_and_read(placed.select(name_col, *order_cols, *keep, "stage_path", write.alias("staged")), "staged-images")
+
+
+def commit_images(
+    staged: DataFrame, out_dir: str, name_col: str, order_cols: list[str], earlier: DataFrame | None = None
+) -> DataFrame:
+    """Move one staged image per name into place, the one with the smallest order columns, and remove the others.
+
+    ``earlier`` may give the order columns of images that are in place (name and ``best``, a struct): these
+    are replaced only by one that orders before them. Returns the moved ones: name, order columns and
+    out_path. Only names and order columns are shuffled.
+    """
+    order = F.struct(*order_cols)
+    best = staged.where("staged").groupBy(name_col).agg(F.min(F.struct(order.alias("k"), F.col("stage_path"))).alias("w"))
+    if earlier is not None:
+        best = best.join(earlier, name_col, "left").where("best IS NULL OR w.k < best")
     winners = (
-        source.select(name_col, "_stage", *order_cols)
-        .groupBy(name_col)
-        .agg(F.min(F.struct(order.alias("k"), F.col("_stage"))).alias("w"))
-        .select(name_col, F.col("w")["_stage"].alias("_stage"), *[F.col("w")["k"][c].alias(c) for c in order_cols])
-        .withColumn("out_path", F.concat(F.lit(out + "/"), F.col(name_col)))
+        best
+        .select(name_col, F.col("w")["stage_path"].alias("_stage"), *[F.col("w")["k"][c].alias(c) for c in order_cols])
+        .withColumn("out_path", F.concat(F.lit(out_dir.rstrip("/") + "/"), F.col(name_col)))
     )
     committed = _commit(winners)
-    remove_tree(staging)
+    some = staged.select("stage_path").first()
+    if some:
+        remove_tree(some["stage_path"].rsplit("/", 1)[0])
     return committed
 
 
+def write_named_images(images: DataFrame, out_dir: str, name_col: str, order_cols: list[str], image_col: str = "image") -> DataFrame:
+    """Write one lossless PNG per target name; the smallest ``order_cols`` wins.
+
+    Returns the winners (name, out_path, order columns) after commit.
+    """
+    return commit_images(stage_images(images, out_dir, name_col, order_cols, image_col), out_dir, name_col, order_cols)
+
+
 @udfs.arrow_udf(T.BooleanType())
 def _move(src: pa.Array, dst: pa.Array) -> pa.Array:
     for s, d in zip(src.to_pylist(), dst.to_pylist()):
@@ -191,9 +222,7 @@ def _commit(winners: DataFrame) -> DataFrame:
     The winner table is checkpointed first so that the renames run once over
     a fixed table; a retried rename task finds its files already in place.
     """
-    from vistaspark.sources.tables import materialize
-
-    fixed = materialize(winners)
+    fixed = write_and_read(winners, "named-images")
     fixed.select(_move(F.col("_stage"), F.col("out_path")).alias("m")).agg(F.count("m")).collect()
     return fixed.drop("_stage")
 

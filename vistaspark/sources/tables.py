@@ -87,3 +87,13 @@ def local_path(uri: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a fresh folder under the shared checkpoint folder and read it back.
+
+    The rows are computed once, survive lost executors, and have a known size when Spark plans a join.
+    """
+    folder = work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -2,9 +2,8 @@
 
 Every job reads a file stream (a folder of Parquet files or of raw image
 files), keeps its progress in a checkpoint folder so that a stopped job
-resumes where it left off, and writes through either the exactly-once file
-sink or ``foreachBatch`` steps that are idempotent per batch id (a replayed
-batch rewrites the same snapshot). ``run_to_end`` drives a stream with the
+resumes where it left off, and writes through ``foreachBatch`` steps that add one
+load to a table; a replayed batch adds nothing. ``run_to_end`` drives a stream with the
 available-now trigger, which is also how a scheduled job processes whatever
 has arrived since its last run.
 """
@@ -14,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistaspark.functions.columns import valid_image
 from vistaspark.operators import detect as dt
 from vistaspark.operators import detections as det
-from vistaspark.operators import images as ops
-from vistaspark.plans.pipeline import ImageTable, decoded_images
+from vistaspark.plans.pipeline import ImageTable, decoded_images, stage_annotated
 from vistaspark.sources import image_files as io
-from vistaspark.sources.tables import materialize
-from vistaspark.streaming.snapshots import SnapshotTable
+from vistaspark.streaming.face_index import FaceIndex
+from vistaspark.streaming.loads import LoadedTable, writer_of
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,206 +45,128 @@ def run_to_end(writer, checkpoint: str):
 
 # -- de-duplication -----------------------------------------------------------
 
+REPORTS = (
+    "detection_id long, run_id long, origin string, camera string, detected_at timestamp, received_at timestamp, "
+    "faces array<struct<x:int,y:int,width:int,height:int>>"
+)
 
-def dedupe_stream(reports: DataFrame, repeat_window: str = "10 minutes") -> DataFrame:
-    """Drop repeated reports; state per id is kept only while a repeat can arrive.
-
-    Copies arrive at most a few minutes apart in arrival order, so the
-    watermark on received_at bounds the state.
-    """
-    return reports.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["detection_id"])
 
+def add_new_reports(table: LoadedTable, batch: DataFrame, writer: str, number: int) -> None:
+    """Store the rows of a batch whose detection_id the table lacks.
 
-def stream_dedupe_detections(
-    reports: DataFrame, out_path: str, checkpoint: str, repeat_window: str = "10 minutes"
-) -> None:
-    """Append each distinct report once to a Parquet table (exactly-once file sink)."""
-    clean = dedupe_stream(reports, repeat_window)
-    run_to_end(clean.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+    Copies of a report agree in received_at, so only stored ids from the batch's span of it are read,
+    however late or out of order the batch is.
+    """
+    if table.has(writer, number):
+        return
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    same_time = F.col("received_at").between(first, last) | F.col("received_at").isNull()
+    known = table.rows(batch.sparkSession).where(same_time).select("detection_id")
+    table.add(batch.dropDuplicates(["detection_id"]).join(known, "detection_id", "left_anti"), writer, number)
+
+
+def stream_dedupe_detections(reports: DataFrame, out_path: str, checkpoint: str) -> LoadedTable:
+    """Append each distinct report once to a table, and return it."""
+    table, writer = LoadedTable(out_path, REPORTS), writer_of(checkpoint)
+    run_to_end(reports.writeStream.foreachBatch(lambda df, bid: add_new_reports(table, df, writer, bid)), checkpoint)
+    return table
 
 
 # -- face index ---------------------------------------------------------------
 
 
-INDEX_COLUMNS = ("origin", "detection_id", "run_id", "camera", "detected_at", "received_at", "faces")
-
-
-def merge_into_index(index: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch of reports into the face index (latest report per origin).
-
-    Taking the latest is idempotent and order-free, so replays and late or
-    repeated reports leave the same table.
-    """
-    spark = batch.sparkSession
-    current = index.current(spark, before=batch_id)
-    rows = batch.select(*INDEX_COLUMNS)
-    if current is not None:
-        rows = rows.unionByName(current.select(*INDEX_COLUMNS))
-    latest = det.latest_per(rows, "origin", ["run_id", "camera", "faces"]).select(*INDEX_COLUMNS)
-    index.commit(latest, batch_id)
-
-
-def read_face_index(index: SnapshotTable, spark: SparkSession) -> DataFrame:
-    """The face index with merged faces (eps 0.2, min_neighbors 3)."""
-    raw = index.current(spark)
-    return raw.select(
-        "origin",
-        "detection_id",
-        "run_id",
-        "camera",
-        "detected_at",
-        det.as_boxes(det.grouped("faces")).alias("faces"),
-    )
+def stream_merge_latest_detections(reports: DataFrame, index: FaceIndex, checkpoint: str) -> None:
+    """Merge each batch into the face index, which batch jobs and other streams may fill too."""
+    writer = writer_of(checkpoint)
+    run_to_end(reports.writeStream.foreachBatch(lambda df, bid: index.merge(df, writer, bid)), checkpoint)
 
 
-def stream_merge_latest_detections(reports: DataFrame, index_root: str, checkpoint: str) -> None:
-    index = SnapshotTable(index_root)
-    run_to_end(
-        reports.writeStream.foreachBatch(lambda df, bid: merge_into_index(index, df, bid)),
-        checkpoint,
-    )
+# -- windowed counts ----------------------------------------------------------
 
+COUNTED = "detection_id long, received_at timestamp, camera string, window_start timestamp, window_end timestamp, n_faces long"
 
-# -- windowed counts ----------------------------------------------------------
 
+def counted_reports(reports: DataFrame, lateness: str = "2 hours", window: str = "10 minutes") -> DataFrame:
+    """The reports that count, each with its window of detected_at and its number of merged faces.
 
-def faces_per_camera_window(
-    reports: DataFrame, lateness: str = "2 hours", window: str = "10 minutes", streaming: bool = True
-) -> DataFrame:
-    """Reports and merged faces per camera and tumbling window of detected_at.
-
-    Reports received more than ``lateness`` after detection, or without a
-    camera, are dropped first; repeats are then removed. In a stream the
-    watermark on detected_at (equal to the lateness limit) bounds both the
-    de-duplication state and the window state, and append mode emits each
-    window once, when it is final. Reports arrive in received_at order, so a
-    report within the lateness limit is never behind the watermark.
+    Reports received more than ``lateness`` after detection, or without a camera, never count.
     """
-    late_us = F.unix_micros("received_at") - F.unix_micros("detected_at")
-    counted = reports.filter(F.col("camera").isNotNull() & (late_us <= F.lit(_interval_micros(lateness))))
-    if streaming:
-        counted = counted.withWatermark("detected_at", lateness).dropDuplicatesWithinWatermark(["detection_id"])
-    else:
-        counted = counted.dropDuplicates(["detection_id"])
-    return (
-        counted.withColumn("n_faces", det.faces_count("faces").cast("long"))
-        .groupBy("camera", F.window("detected_at", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_reports"), F.sum("n_faces").alias("n_faces"))
-        .select(
-            "camera",
-            F.col("w")["start"].alias("window_start"),
-            F.col("w")["end"].alias("window_end"),
-            "n_reports",
-            "n_faces",
-        )
+    in_time = F.col("received_at") <= F.col("detected_at") + F.expr(f"INTERVAL {lateness}")
+    placed = reports.where(F.col("camera").isNotNull() & in_time).withColumn("w", F.window("detected_at", window))
+    return placed.select(
+        "detection_id", "received_at", "camera", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        det.faces_count("faces").cast("long").alias("n_faces"),
+    )
+
+
+def window_counts(counted: DataFrame) -> DataFrame:
+    """Reports and merged faces per camera and window, from distinct counted reports."""
+    return counted.groupBy("camera", "window_start", "window_end").agg(
+        F.count("*").alias("n_reports"), F.sum("n_faces").alias("n_faces")
     )
 
 
-def _interval_micros(text: str) -> int:
-    amount, unit = text.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(amount) * seconds * 1_000_000
+def final_window_counts(counted: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Only the windows that no report can change any more, if reports arrive in the order received."""
+    newest = counted.agg(F.max("received_at")).first()[0]
+    return window_counts(counted.where(F.col("window_end") <= F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {lateness}")))
 
 
-def stream_faces_per_camera_window(reports: DataFrame, out_path: str, checkpoint: str):
-    """Append final window counts to a Parquet table; returns the stream's watermark.
+def stream_faces_per_camera_window(reports: DataFrame, out_path: str, checkpoint: str) -> LoadedTable:
+    """Keep the counted reports of a stream, each once, and return their table for the window counts.
 
-    Windows ending after the returned watermark are still open in the
-    stream's state; ``open_windows`` computes them from the input when a
-    complete answer is needed before more data arrives.
+    Files may arrive in any order: a report is late by its own times, never by those of others.
     """
-    counts = faces_per_camera_window(reports)
-    query = run_to_end(counts.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
-def open_windows(reports: DataFrame, watermark: str | None) -> DataFrame:
-    """Windows ending after ``watermark``, computed in batch from the input."""
-    counts = faces_per_camera_window(reports, streaming=False)
-    if watermark is None:
-        return counts
-    return counts.filter(F.col("window_end") > F.to_timestamp(F.lit(watermark)))
+    table, writer = LoadedTable(out_path, COUNTED), writer_of(checkpoint)
+    run_to_end(
+        reports.writeStream.foreachBatch(lambda df, bid: add_new_reports(table, counted_reports(df), writer, bid)),
+        checkpoint,
+    )
+    return table
 
 
 # -- image ingest and annotate ------------------------------------------------
 
 
 def ingest_images_stream(files: DataFrame, table_root: str, checkpoint: str) -> ImageTable:
-    """Upsert each batch of new files into the image table (by path, newest wins)."""
-    table = ImageTable(files.sparkSession, table_root)
-    run_to_end(files.writeStream.foreachBatch(lambda df, bid: table.upsert(df)), checkpoint)
+    """Add each batch of new files to the image table (by path, newest wins)."""
+    table, writer = ImageTable(files.sparkSession, table_root), writer_of(checkpoint)
+    run_to_end(files.writeStream.foreachBatch(lambda df, bid: table.upsert(df, writer, bid)), checkpoint)
     return table
 
 
-def annotate_batch(
-    batch: DataFrame,
-    batch_id: int,
-    model,
-    out_dir: str,
-    seen: SnapshotTable,
-    winners_table: SnapshotTable,
-) -> None:
+ANNOTATED = "name string, modificationTime timestamp, path string, valid boolean, undecodable boolean"
+FILE_ORDER = ["modificationTime", "path"]
+
+
+def annotate_batch(batch: DataFrame, number: int, model, out_dir: str, seen: LoadedTable, writer: str) -> None:
     """Annotate one batch of files and keep one written file per target name.
 
-    ``seen`` records every visible file once (path, validity, name); the
-    winners table holds, per name, the (modificationTime, path) whose image
-    is in place. A batch stages its images, then commits only names whose new
-    candidate orders before the stored winner.
+    Each file is decoded once. Its image takes its place under its name only if no file of an earlier
+    batch orders before it. ``seen`` has every visible file once; a batch is added after its images are
+    in place, so a stopped batch is done again as a whole.
     """
-    spark = batch.sparkSession
-    images = decoded_images(batch)
-    meta = materialize(
-        images.select(
-            "path", "modificationTime", "name",
-            valid_image("image").alias("valid"), (F.col("image.mode") == -1).alias("undecodable"),
-        )
-    )
-    previous_seen = seen.current(spark, before=batch_id)
-    all_seen = meta if previous_seen is None else previous_seen.unionByName(meta).dropDuplicates(["path"])
-    seen.commit(all_seen, batch_id)
-
-    previous = winners_table.current(spark, before=batch_id)
-    candidates = meta.filter(F.col("valid")).select("name", "modificationTime", "path")
-    if previous is not None:
-        # Only names whose best new candidate beats the stored winner are rewritten.
-        best_new = candidates.groupBy("name").agg(F.min(F.struct("modificationTime", "path")).alias("k"))
-        beat = best_new.join(previous.select("name", F.struct("modificationTime", "path").alias("old")), "name", "left")
-        beat = beat.filter(F.col("old").isNull() | (F.col("k") < F.col("old"))).select("name")
-        candidates = candidates.join(beat, "name", "left_semi")
-    scored = dt.detect_faces(ops.valid_images(images.join(candidates.select("path"), "path", "left_semi")), model)
-    annotated = ops.annotated_image(scored)
-    committed = io.write_named_images(
-        annotated, out_dir, "name", ["modificationTime", "path"], image_col="annotated", keys=candidates
-    )
-    fresh = committed.select("name", "modificationTime", "path")
-    merged = fresh if previous is None else previous.join(fresh.select("name"), "name", "left_anti").unionByName(fresh)
-    winners_table.commit(merged, batch_id)
+    if seen.has(writer, number):
+        return
+    staged = stage_annotated(decoded_images(batch), model, out_dir, FILE_ORDER)
+    earlier = seen.rows(batch.sparkSession).where("valid").groupBy("name").agg(F.min(F.struct(*FILE_ORDER)).alias("best"))
+    io.commit_images(staged, out_dir, "name", FILE_ORDER, earlier)
+    seen.add(staged.select("name", *FILE_ORDER, "valid", "undecodable"), writer, number)
 
 
 def annotate_faces_stream(
     files: DataFrame, cascades: DataFrame, out_dir: str, state_root: str, checkpoint: str, cascade_id: int = 12
 ) -> DataFrame:
     """The annotate job on a file stream; returns the one-row running counts."""
-    spark = files.sparkSession
+    spark, writer = files.sparkSession, writer_of(checkpoint)
     model = dt.load_model(cascades, cascade_id)  # refuse an unusable model before the stream starts
-    seen = SnapshotTable(state_root + "/seen")
-    winners = SnapshotTable(state_root + "/winners")
+    seen = LoadedTable(state_root + "/seen", ANNOTATED)
     run_to_end(
-        files.writeStream.foreachBatch(lambda df, bid: annotate_batch(df, bid, model, out_dir, seen, winners)),
-        checkpoint,
-    )
-    return annotate_counts(spark, seen, winners)
-
-
-def annotate_counts(spark: SparkSession, seen: SnapshotTable, winners: SnapshotTable) -> DataFrame:
-    s = seen.current(spark)
-    w = winners.current(spark)
-    processed = s.filter(F.col("valid")).count() if s is not None else 0
-    invalid = s.filter(F.col("undecodable")).count() if s is not None else 0
-    written = w.count() if w is not None else 0
-    return spark.createDataFrame(
-        [(processed, invalid, written, processed - written)],
-        "images_processed long, images_invalid long, files_written long, name_clashes long",
+        files.writeStream.foreachBatch(lambda df, bid: annotate_batch(df, bid, model, out_dir, seen, writer)), checkpoint
     )
-
+    files_once = seen.rows(spark).dropDuplicates(["path"])
+    return files_once.agg(
+        F.count_if("valid").alias("images_processed"),
+        F.count_if("undecodable").alias("images_invalid"),
+        F.countDistinct(F.when(F.col("valid"), F.col("name"))).alias("files_written"),
+    ).withColumn("name_clashes", F.col("images_processed") - F.col("files_written"))

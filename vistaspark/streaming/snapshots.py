@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-from vistaspark.sources.image_files import _filesystem
+from vistaspark.sources.image_files import filesystem
 
 DONE_MARKER = "_SUCCESS"
 
@@ -22,7 +22,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
 
     def _batches(self) -> list[int]:
-        fs, path = _filesystem(self.root)
+        fs, path = filesystem(self.root)
         try:
             infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
         except FileNotFoundError:
@@ -52,6 +52,6 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
 
     def prune(self, keep: int = 2) -> None:
-        fs, path = _filesystem(self.root)
+        fs, path = filesystem(self.root)
         for b in self._batches()[:-keep]:
             fs.delete_dir(f"{path}/batch={b}")

@@ -36,25 +36,23 @@ def histogram(gray: bytes) -> np.ndarray:
     return np.bincount(np.frombuffer(gray, dtype=np.uint8), minlength=256).astype(np.int64)
 
 
-def equalize(gray: bytes) -> bytes:
-    """Histogram equalization with the single-precision scale of the detector.
+def equalizing_levels(hist: np.ndarray) -> np.ndarray:
+    """The new level of each gray level, from the number of pixels at each.
 
     Level v maps to round(f32(cdf(v) - m) * f32(f32(255) / f32(N - m))), with m
-    the count at the darkest level present; a flat image is returned as is.
+    the count at the darkest level present; levels of a flat image stay.
     """
-    levels = np.frombuffer(gray, dtype=np.uint8)
-    total = levels.size
-    if total == 0:
-        return b""
-    hist = np.bincount(levels, minlength=256)
-    darkest = hist[np.flatnonzero(hist)[0]]
-    if darkest == total:
-        return bytes(gray)
-    cdf = np.cumsum(hist)
+    total, present = hist.sum(), np.flatnonzero(hist)
+    if len(present) < 2:
+        return np.arange(256, dtype=np.uint8)
+    darkest = hist[present[0]]
     scale = np.float32(255) / np.float32(total - darkest)
-    lut = np.rint((cdf - darkest).astype(np.float32) * scale)
-    lut = np.clip(lut, 0, 255).astype(np.uint8)
-    return lut[levels].tobytes()
+    return np.clip(np.rint((np.cumsum(hist) - darkest).astype(np.float32) * scale), 0, 255).astype(np.uint8)
+
+
+def equalize(gray: bytes) -> bytes:
+    """Histogram equalization with the single-precision scale of the detector."""
+    return equalizing_levels(histogram(gray))[np.frombuffer(gray, dtype=np.uint8)].tobytes()
 
 
 def resize_axis(src: int, dst: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

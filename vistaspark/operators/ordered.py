@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vistaspark.sources.tables import materialize
+from vistaspark.sources.tables import materialize, write_and_read
 
 
 def next_in_group(
@@ -56,3 +56,15 @@ def next_in_group(
         ),
     )
     return result.drop("_pid", "_next_group", "_next_value", "_succ")
+
+
+def running_total(df: DataFrame, order: str, value: str, output: str) -> DataFrame:
+    """Adds the sum of ``value`` over all rows before each one in ``order``, whose values must differ.
+
+    Sorted ranges are summed side by side and then moved by the totals of those before them.
+    """
+    ranged = write_and_read(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    before = totals.selectExpr("_range", "sum(_total) OVER (ORDER BY _range) - _total AS _before")
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(order)) - F.col(value)
+    return ranged.join(F.broadcast(before), "_range").withColumn(output, F.col("_before") + within).drop("_range", "_before")

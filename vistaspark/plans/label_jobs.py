@@ -302,23 +302,16 @@ def hard_negative_crops(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Boxes come from ``false_positive_boxes`` and are clipped to the image;
     boxes wholly outside it, and boxes on images missing from the image
-    table or invalid, give no row. The box table is joined to the images
-    with a size check: while it is small enough it is broadcast and no pixel
-    row moves; beyond that it is a shuffle join on origin.
+    table or invalid, give no row. The boxes are brought to the images, so
+    only cut-out pixels leave the task that reads an image.
     """
     from vistaspark.functions import udfs
     from vistaspark.functions.columns import box_struct
     from vistaspark.operators import images as ops
-    from vistaspark.operators.joins import join_checked
-
-    boxes = false_positive_boxes(spark, data_dir)
-    images = ops.valid_images(read_table(spark, data_dir, "images")).select(
-        F.col("image.origin").alias("origin"), "image"
-    )
-    joined = join_checked(images, boxes, "origin")
-    crop = udfs.gray_crop(F.col("image"), box_struct("x", "y", "width", "height"))
-    cut = joined.select("run_id", "origin", crop.alias("c")).filter(F.col("c").isNotNull())
-    return cut.select(
-        "run_id", "origin", *[F.col("c")[n].alias(n) for n in ("x", "y", "width", "height", "data")]
-    )
+    from vistaspark.operators.side_rows import with_side_rows
 
+    boxes = false_positive_boxes(spark, data_dir).select("origin", "run_id", *BOX_FIELDS)
+    found = with_side_rows(ops.valid_images(read_table(spark, data_dir, "images")), boxes, "boxes")
+    each = found.where(F.size("boxes") > 0).select("image", F.explode_outer("boxes").alias("b")).select("image", "b.*")
+    crop = udfs.gray_crop(F.col("image"), box_struct(*BOX_FIELDS)).alias("c")
+    return each.select("run_id", "image.origin", crop).where("c IS NOT NULL").select("run_id", "origin", "c.*")

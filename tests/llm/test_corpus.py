@@ -115,6 +115,11 @@ def test_similar_groups_equal_all_pairs(docs, empty):
         k: (len(s), label[k]) for k, s in enumerate(sets)
     }
     assert similar_sets.similar_groups(empty).count() == 0
+    links, nodes = similar_sets.similar_links(docs)
+    first = [min(j for j, other in enumerate(sets) if other == own) for own in sets]
+    assert {(r["doc_id"], r["node"]) for r in nodes.collect()} == {(k, first[k]) for k, own in enumerate(sets) if own}
+    linked = {(i, j) for i in set(first) for j in set(first) if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert sorted(tuple(r) for r in links.collect()) == sorted(linked) != []
 
 
 @pytest.mark.parametrize("small", [0, 6, 20, 60])
@@ -127,8 +132,10 @@ def test_similar_sets_share_a_signature(small):
             continue
         both = len(np.intersect1d(a, b))
         if 100 * both >= 85 * (len(a) + len(b) - both) and not np.array_equal(a, b):
-            x, y = (similar_sets.signatures(s, 85, small) for s in (a, b))
-            assert len(np.intersect1d(x, y))
+            counts = rng.integers(0, 9, 64).astype(np.uint32)
+            a, b = sorted((similar_sets.rarest_first(s, counts) for s in (a, b)), key=len)
+            (x, early), (y, _) = (similar_sets.signatures(s, 85, small) for s in (a, b))
+            assert len(np.intersect1d(x[early], y))
 
 
 def test_contained_items(spark, docs, empty):

@@ -4,27 +4,32 @@ The join is size-aware. Small sets are found through fixed-size subsets of their
 which few unlike sets have in common; large ones, which have too many subsets, through the
 inverted lists of their first shingles. Measured costs say where small ends.
 
-Sets are ordered by hash. With a similarity of at least t, two sets share at least t times the
-larger size. So k of the shared shingles are among the first size - ceil(t * size) + k of each.
+The shingles of a set are ordered by how many sets have them, rarest first, so that what many
+unlike texts have in common comes last. With a similarity of at least t, two sets share at least t
+times the larger size. So k of the shared shingles are among the first size - ceil(t * size) + k of
+each. The smaller set shares a still larger part of itself, 2t / (1 + t), and its first ones are fewer.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistaspark.llm.frames import map_batches, read, texts, write_and_read
+from vistaspark.llm.frames import map_batches, read, slices, texts, write_and_read
 from vistaspark.llm.words import find_words, mix, shingles
 from vistaspark.operators.clusters import connected_components
 
 WORDS = 4
 PERCENT = 85
 SKETCH = 8
+COUNTERS = 1 << 20
+BLOCK = 1 << 16
 NO_OWNER = -(1 << 63)  # not 0, which a document's id can be
 
 
@@ -174,35 +179,83 @@ def _read_sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
     )
 
 
-def signatures(hashes: np.ndarray, percent: int, small: int) -> np.ndarray:
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """About how many sets have each shingle, in a fixed number of counters.
+
+    Shingles that share a counter count together. Only the order of shingles depends on it, and any
+    order gives the same result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                at = np.frombuffer(b"".join(part.column("hashes").to_pylist()), np.uint64) % np.uint64(COUNTERS)
+                total += np.bincount(at.astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        blocks = np.arange(0, COUNTERS + 1, BLOCK)
+        cuts = np.searchsorted(used, blocks)
+        rows = [(used[a:b] % BLOCK, total[used[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        arrays = [pa.array(range(len(rows)), pa.int32())]
+        arrays += [pa.array([r[k].astype(np.uint32).tobytes() for r in rows], pa.binary()) for k in (0, 1)]
+        yield pa.RecordBatch.from_arrays(arrays, names=["block", "at", "n"])
+
+    def add_up(block: pa.Table) -> pa.Table:
+        at, n = (np.frombuffer(b"".join(block[c].to_pylist()), np.uint32) for c in ("at", "n"))
+        total = np.minimum(np.bincount(at.astype(np.int64), n, BLOCK), 0xFFFFFFFF).astype(np.uint32)
+        return pa.table({"block": block["block"].slice(0, 1), "total": pa.array([total.tobytes()], pa.binary())})
+
+    counted = sets.select("hashes").mapInArrow(count, "block int, at binary, n binary").groupBy("block")
+    found = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
+    for block, total in counted.applyInArrow(add_up, "block int, total binary").collect():
+        found[block] = np.frombuffer(total, np.uint32)
+    return found.ravel()
+
+
+
+
+
+def rarest_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return hashes[np.lexsort((hashes, counts[(hashes % np.uint64(len(counts))).astype(np.int64)]))]
+
+
+def signatures(hashes: np.ndarray, percent: int, small: int) -> tuple[np.ndarray, np.ndarray]:
     """What a set is looked up by: pairs of its first shingles up to the size ``small``, else each of them.
 
-    Small sets that a larger one than ``small`` can be similar to have both kinds.
+    Small sets that a larger one than ``small`` can be similar to have both kinds. The second result
+    tells which signatures come first enough for the smaller of two similar sets: it has one of these
+    in common with the other set, or if they are of one size, each has.
     """
     n = len(hashes)
     first = n - least_shared(n, percent) + 1
+    near = n + -(2 * percent * n) // (100 + percent) + 1
     single = hashes[:first] if n >= least_shared(small + 1, percent) else hashes[:0]
+    early = np.arange(len(single)) < near
     if n > small:
-        return single
+        return single, early
     a, b = np.triu_indices(min(first + 1, n), 1)
-    return np.concatenate([single, mix(hashes[a] * np.uint64(0x9E3779B97F4A7C13) + hashes[b])])
+    pairs = np.sort(np.stack([hashes[a], hashes[b]]), axis=0)
+    mixed = mix(pairs[0] * np.uint64(0x9E3779B97F4A7C13) + pairs[1])
+    return np.concatenate([single, mixed]), np.concatenate([early, b <= near])
 
 
-def _list_signatures(batch: pa.RecordBatch, percent: int, small: int) -> pa.RecordBatch:
-    own = [signatures(np.frombuffer(h, np.uint64), percent, small) for h in batch.column("hashes").to_pylist()]
-    rows = pa.array(np.repeat(np.arange(len(own)), [len(s) for s in own]))
-    keys = pa.array(np.concatenate([*own, np.zeros(0, np.uint64)]).view(np.int64))
+def _list_signatures(batch: pa.RecordBatch, percent: int, small: int, counts: np.ndarray) -> pa.RecordBatch:
+    sets = (rarest_first(np.frombuffer(h, np.uint64), counts) for h in batch.column("hashes").to_pylist())
+    own = [signatures(s, percent, small) for s in sets]
+    rows = pa.array(np.repeat(np.arange(len(own)), [len(keys) for keys, _ in own]))
+    keys = pa.array(np.concatenate([*(keys for keys, _ in own), np.zeros(0, np.uint64)]).view(np.int64))
+    early = pa.array(np.concatenate([*(early for _, early in own), np.zeros(0, bool)]))
     kept = batch.drop_columns([c for c in ("wide", "hashes") if c in batch.schema.names]).take(rows)
-    return pa.RecordBatch.from_arrays([keys, *kept.columns], names=["key", *kept.schema.names])
+    return pa.RecordBatch.from_arrays([keys, early, *kept.columns], names=["key", "early", *kept.schema.names])
 
 
-def choose_boundary(sets: DataFrame, percent: int) -> int:
+def choose_boundary(sets: DataFrame, percent: int, counts: Broadcast) -> int:
     """The largest size at which looking up pairs costs less than scanning lists, over size classes.
 
     A scan reads a list for each first shingle; how long lists are is measured per class of sizes,
     of which there are at most 64. Pairs cost one entry each, as hardly any unlike sets share one.
     """
-    singles = map_batches(sets.select("size", "hashes"), lambda b: _list_signatures(b, percent, 0), "key long, size long")
+    singles = map_batches(sets.select("size", "hashes"), lambda b: _list_signatures(b, percent, 0, counts.value), "key long, early boolean, size long")
     classes = singles.groupBy(F.length(F.bin("size")).alias("bits")).agg(
         F.count("*").alias("entries"), F.approx_count_distinct("key").alias("lists")
     )
@@ -283,6 +336,36 @@ def similar_groups(
     with one hub for each list of sets with a common signature; only pairs that hubs have not
     joined already, directly or through others, are then compared one by one.
     """
+    members, equal, sets = _sets_with_partners(docs, words, percent, id_col, text_col)
+    labels = _join_sets(sets, percent)
+    known = equal.select("low", "high", F.col("doc_id").alias("node")).join(labels, "node", "left")
+    known = known.select("low", "high", F.coalesce("label", "node").alias("label"))
+    return members.join(known, ["low", "high"], "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.coalesce("label", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+    )
+
+
+def similar_links(
+    docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """All links between documents with different sets, and the documents that each end stands for.
+
+    The first table has u < v, the smallest doc_id of either set; the second has doc_id and node, the
+    smallest doc_id with the same set, for every document with words. Sets, links and odd rows are those
+    of ``similar_groups``. Equal documents are all linked with each other and aren't listed as pairs.
+    """
+    members, equal, sets = _sets_with_partners(docs, words, percent, id_col, text_col)
+    links = _verify(_pairs(_meetings(_entries(sets, percent)[0], percent)), sets, percent)
+    nodes = equal.select("low", "high", F.col("doc_id").alias("node"))
+    return links, members.where("size > 0").join(nodes, ["low", "high"]).select("doc_id", "node")
+
+
+def _sets_with_partners(
+    docs: DataFrame, words: int, percent: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's set, the distinct sets, and those of them that share enough with others to be similar to one."""
     spark = docs.sparkSession
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = texts(docs, id_col, text_col)
@@ -321,38 +404,27 @@ def similar_groups(
     central = (F.col("shared") + F.coalesce("found", F.lit(0))) / F.col("size")
     counted = counted.select("doc", central.alias("central")).where(F.col("central") * 100 >= percent - 1e-6)
     sets = write_and_read(sets.join(write_and_read(counted, "central-sets"), "doc"), "similar-sets")
-    labels = _join_sets(sets, percent)
-    known = equal.select("low", "high", F.col("doc_id").alias("node")).join(labels, "node", "left")
-    known = known.select("low", "high", F.coalesce("label", "node").alias("label"))
-    return members.join(known, ["low", "high"], "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.coalesce("label", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    return members, equal, sets
 
 
 def _join_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(node, label) for every set that is similar to another one."""
-    small = choose_boundary(sets, percent)
-    entries = map_batches(
-        sets,
-        lambda b: _list_signatures(b, percent, small),
-        "key long, doc long, size long, " + ", ".join(f"b{k} long" for k in range(SKETCH)) + ", central double",
-    )
-    carried = ["doc", "size", *(f"b{k}" for k in range(SKETCH))]
+    entries, carried = _entries(sets, percent)
+    # A list without an early entry links nothing.
     hubs = entries.groupBy("key").agg(
-        F.count("*").alias("n"), F.max_by(F.struct(*carried), F.struct("central", "size", "doc")).alias("hub")
+        F.count("*").alias("n"), F.count_if("early").alias("early"), F.max_by(F.struct(*carried), F.struct("central", "size", "doc")).alias("hub")
     )
-    hubs = hubs.where("n > 1").select("key", "hub.*")
+    hubs = hubs.where("n > 1 AND early > 0").select("key", "hub.*")
     near = entries.alias("a").join(hubs.alias("b"), "key").where((F.col("a.doc") != F.col("b.doc")) & _may_be_similar(percent))
     first = write_and_read(_verify(_pairs(near), sets, percent), "hub-links")
     joined = write_and_read(connected_components(first), "hub-groups")
 
     label = F.coalesce("label", "doc")
-    placed = entries.join(joined, entries["doc"] == joined["node"], "left").select("key", *carried, label.alias("label"))
-    left = placed.alias("a").join(placed.alias("b"), "key").where(
-        (F.col("a.doc") < F.col("b.doc")) & (F.col("a.label") != F.col("b.label")) & _may_be_similar(percent)
-    )
+    placed = entries.join(joined, entries["doc"] == joined["node"], "left").select("key", "early", *carried, label.alias("label"))
+    # Lists that one group has to itself are done.
+    mixed = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count_if("early").alias("n"))
+    placed = placed.join(mixed.where("least < most AND n > 0").select("key"), "key", "left_semi")
+    left = _meetings(placed, percent).where(F.col("a.label") != F.col("b.label"))
     more = _verify(_pairs(left), sets, percent)
     for end in ("u", "v"):
         named = joined.select(F.col("node").alias(end), F.col("label").alias("label"))
@@ -364,6 +436,21 @@ def _join_sets(sets: DataFrame, percent: int) -> DataFrame:
     return moved.unionByName(alone.select(F.col("label").alias("node"), F.col("last").alias("label")))
 
 
+def _entries(sets: DataFrame, percent: int) -> tuple[DataFrame, list[str]]:
+    """Every set's signatures, and the columns that describe the set beside each."""
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+    small = choose_boundary(sets, percent, counts)
+    sketch = [f"b{k}" for k in range(SKETCH)]
+    schema = "key long, early boolean, doc long, size long, " + ", ".join(f"{b} long" for b in sketch) + ", central double"
+    return map_batches(sets, lambda b: _list_signatures(b, percent, small, counts.value), schema), ["doc", "size", *sketch]
+
+
+def _meetings(entries: DataFrame, percent: int) -> DataFrame:
+    """Entries a and b of different sets with a common signature, the smaller set's being early."""
+    early = entries.where("early").alias("a").join(entries.alias("b"), "key")
+    return early.where((F.col("a.doc") != F.col("b.doc")) & (F.col("a.size") <= F.col("b.size")) & _may_be_similar(percent))
+
+
 def _pairs(near: DataFrame) -> DataFrame:
     return near.select(F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
 

@@ -18,7 +18,6 @@ from vistaspark.llm.frames import map_batches, read, texts
 from vistaspark.llm.words import find_words, mix, runs
 
 SAMPLE_DOCS = 4000
-SAMPLE_BYTES = 1 << 16
 STEPS = 120
 RUN = 5
 N_FEATURES = 11
@@ -167,7 +166,7 @@ def score_texts(texts_: pa.Array, field: LineField) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> LineField:
-    """A field learned from at most ``max_docs`` labelled texts of up to 64 KB, taken by a hash of the id.
+    """A field learned from at most ``max_docs`` whole labelled texts, taken by a hash of the id.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1). Rows with nulls teach nothing.
     """
@@ -177,7 +176,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS)
         .orderBy(F.xxhash64("doc_id"), "quality")
         .limit(max_docs)
     )
-    sample = texts(docs).join(F.broadcast(picked), "doc_id").where(F.octet_length("text") <= SAMPLE_BYTES)
+    sample = texts(docs).join(F.broadcast(picked), "doc_id").where("text IS NOT NULL")
     rows = sample.select("text", "quality").orderBy(F.xxhash64("text")).toArrow()
     column = rows["text"].combine_chunks()
     return fit(*line_features(column), rows["quality"].to_numpy())

@@ -95,12 +95,8 @@ def _decodable(spark, data_dir) -> DataFrame:
 def output_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output names that several decodable input files would write to."""
     named = _decodable(spark, data_dir).select(io.target_name("path").alias("name"), "path")
-    counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("n_files")).filter(F.col("n_files") >= 2)
-    return (
-        named.join(counts.select("name"), "name")
-        .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("path")).alias("paths"))
-    )
+    files = named.groupBy("name").agg(F.array_sort(F.collect_list("path")).alias("paths"))
+    return files.select("name", F.size("paths").cast("long").alias("n_files"), "paths").where("n_files > 1")
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

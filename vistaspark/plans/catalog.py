@@ -26,6 +26,8 @@ JOBS = {
     "group_boxes": det.group_boxes,
     "explode_faces": det.explode_faces,
     "draw_boxes": mdl.draw_boxes,
+    "redact_faces": mdl.redact_faces,
+    "train_cascade": mdl.train_cascade,
     "output_path": files.output_path,
     "write_images": files.write_images,
     "count_images": img.count_images,

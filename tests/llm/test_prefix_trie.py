@@ -48,7 +48,7 @@ def plain_trie(rows: list[tuple], more: tuple[int, ...] = ()) -> set[tuple]:
         (min(m), len(p), min(nodes[p[:-1]]) if p else None, len(m), children.get(p, 0), leaves[p], saved[p],
          hashlib.sha256(",".join(map(str, sorted(c for c in m if len(paths[c]) == len(p)))).encode()).hexdigest())
         for p, m in nodes.items()
-    }
+    }
 
 
 @pytest.mark.parametrize("range_bytes", [64, 1 << 10, 1 << 24])

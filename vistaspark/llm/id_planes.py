@@ -160,9 +160,9 @@ def _chunk_row(part: int, chunk: int, first: int, docs: list, coded: list[bytes]
     row = {
         "part": part, "chunk": chunk, "first_id": first, "doc_ids": docs, "lengths": [len(c) // 4 for c in coded],
         "bits": bits, "block_ids": BLOCK_IDS, "planes": planes,
-    }
+    }
     types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.bool_(), pa.int32(),
-             pa.list_(pa.binary())]
+             pa.list_(pa.binary())]
     return pa.RecordBatch.from_arrays(
         [pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], names=list(row)
     )
@@ -171,7 +171,7 @@ def _chunk_row(part: int, chunk: int, first: int, docs: list, coded: list[bytes]
 def write_ids(
     docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, bits: bool = False,
     id_col: str = "doc_id", text_col: str = "text",
-) -> None:
+) -> None:
     """Encode every text, append ``end_id`` to each, and write the ids in ascending order of doc_id.
 
     ``tokenizer`` is the content of a byte-level tokenizer's JSON file. A null text counts as

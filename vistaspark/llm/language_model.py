@@ -163,7 +163,7 @@ def joint_counts(rows: DataFrame, counts) -> np.ndarray:
         return pa.table({
             "task": pa.array([tables["task"][0].as_py() // FAN_IN], pa.int32()),
             "part": tables["part"][:1], "cells": pa.array([total.tobytes()], pa.binary()),
-        })
+        })
 
     tables, schema = rows.mapInArrow(count, "task int, part int, cells binary"), "task int, part int, cells binary"
     tasks = rows.rdd.getNumPartitions()

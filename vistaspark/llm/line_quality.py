@@ -84,7 +84,7 @@ def line_features(texts_: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             np.log1p(n_words) / 5, n_words == 0, *(4 * c / chars for c in counts), (length - n_words) / per_word / 10,
             2 * (same[b] - same[a]) / per_word, 2 * (again[b] - again[a]) / per_word,
         ], axis=1,
-    ).astype(np.float32)
+    ).astype(np.float32)
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1], own[1:]
     before[first[:-1]] = after[first[1:] - 1] = 0

@@ -21,10 +21,10 @@ from vistaspark.llm.markup import read_attributes, read_tags
 from vistaspark.sources.shipping import ship_package
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "nav", "header", "footer", "aside",
-              "form", "dialog", "figure", "ul", "ol", "dl", "table", "menu", "fieldset", "button", "head"}
+              "form", "dialog", "figure", "ul", "ol", "dl", "table", "menu", "fieldset", "button", "head"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
-          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 DROPPED_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "fieldset", "head"}
 DROPPED_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "alert", "alertdialog", "dialog", "menu"}
 # Words in a class or id that mark page furniture.
@@ -34,16 +34,16 @@ DROPPED_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo",
     "recommended", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 # Of these, the ones for parts that can hold more text than the article beside them.
 LONG_PARTS = {
     "alert", "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "login", "modal", "newsletter",
     "notice", "notices", "popup", "recommended", "related", "replies", "respond", "signup", "subscribe",
-}
+}
 # And those for lists of links. Such a name inside an article may also be a part of the text.
 LINK_LISTS = {
     "breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination", "recommended", "related", "social", "toolbar",
-}
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 Block = tuple[tuple[str, ...], str, int]

@@ -284,7 +284,7 @@ def prefix_trie(turns: DataFrame, members: DataFrame | None = None, range_bytes:
     named = nodes.where("node IS NOT NULL").groupBy("node").agg(
         F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"), *sums,
         F.max("ends_sha256").alias("ends_sha256"), F.max("parent_node").alias("parent_node"),
-    )
+    )
     named = write_and_read(named, "joined-nodes")
     parents = named.select(F.col("node").alias("parent_node"), F.col("conv_id").alias("parent_conv_id"))
     below = nodes.where("node IS NULL AND parent_node IS NOT NULL").drop("parent_conv_id", "node")
@@ -293,4 +293,4 @@ def prefix_trie(turns: DataFrame, members: DataFrame | None = None, range_bytes:
     return found.select(
         "conv_id", "depth", "parent_conv_id", *COUNTS,
         F.coalesce("ends_sha256", F.lit(sha256().hexdigest())).alias("ends_sha256"),
-    )
+    )

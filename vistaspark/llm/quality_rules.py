@@ -22,7 +22,7 @@ SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_same_as_previous", "n_upper", "n_lower", "n_exclamations",
-)
+)
 
 # Each rule is a SQL condition over the measures that holds for a text that fails it.
 # Its position is its bit in the ledger, so new rules go at the end.

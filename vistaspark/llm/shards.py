@@ -96,4 +96,4 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )

@@ -132,7 +132,7 @@ def _count_in_bucket(bucket: pa.Table, n_parts: int) -> pa.Table:
         "part": pa.array(used, pa.int32()),
         "owners": pa.array([keys[part == k].tobytes() for k in used], pa.binary()),
         "counts": pa.array([counts[part == k].astype(np.int64).tobytes() for k in used], pa.binary()),
-    })
+    })
 
 
 def _sum_counts(part: pa.Table) -> pa.Table:
@@ -176,7 +176,7 @@ def _read_sets(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
             pa.array([w.tobytes() for w in wide], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary()),
         ],
         names=["doc", "size", *(f"b{k}" for k in range(SKETCH)), "wide", "hashes"],
-    )
+    )
 
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:

@@ -85,7 +85,7 @@ def kth_key(rows: DataFrame, k: int, seed: int = 0) -> tuple:
         draws = [F.min_by("key", F.xxhash64("key", F.lit(seed + i))).alias(f"draw{i}") for i in range(PIVOTS)]
         pivots = sorted({tuple(p) for p in left.agg(*draws).first()})
         sums = [F.count_if(test).alias(f"{name}{i}") for i, p in enumerate(pivots)
-                for name, test in (("below", F.col("key") < _literal(p)), ("equal", F.col("key") == _literal(p)))]
+                for name, test in (("below", F.col("key") < _literal(p)), ("equal", F.col("key") == _literal(p)))]
         counts = left.agg(*sums).first()
         passed = 0
         for i, pivot in enumerate(pivots):
@@ -112,7 +112,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
 def draw_like_target(
     docs: DataFrame, target: DataFrame, percent: int = 5, min_words: int = 20, seed: int = 42,
     id_col: str = "doc_id", text_col: str = "text", target_text_col: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Scores all documents and ranks the drawn ones: ``percent`` of those with ``min_words`` words.
 
     Returns doc_id, n_features, weight, score and rank, which is null for documents not drawn.

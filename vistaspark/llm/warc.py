@@ -110,7 +110,7 @@ def _writer(folder: str, archive: str, file_bytes: int):
 def write_archives(
     pages: DataFrame, folder: str, min_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     time_col: str | None = None, file_bytes: int = FILE_BYTES,
-) -> DataFrame:
+) -> DataFrame:
     """Write one record for each page to ``folder``, and return the records' places in sorted runs.
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the smallest id is stored in
@@ -126,7 +126,7 @@ def write_archives(
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"),
         F.sha1(html).alias("digest"), url_key(F.col(url_col).cast("string")).alias("url_key"), time.alias("time"),
-    )
+    )
     copies = rows.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     # Read back, it has a known size: Spark sends it to the pages while it is small.
     copies = write_and_read(copies.where("n > 1").drop("n"), "repeated-payloads")
@@ -217,7 +217,7 @@ def _reader(folder: str):
 RECORD = pa.schema(
     [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
      ("refers_to", pa.int64()), ("place", pa.int64())]
-)
+)
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def counted_reports(reports: DataFrame, lateness: str = "2 hours", window: str =
     return placed.select(
         "detection_id", "received_at", "camera", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         det.faces_count("faces").cast("long").alias("n_faces"),
-    )
+    )
 
 
 def window_counts(counted: DataFrame) -> DataFrame:

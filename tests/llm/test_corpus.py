@@ -223,8 +223,24 @@ def test_pieces(docs, empty):
     assert pieces.encode_pieces(empty, pieces.read_model()).count() == 0
 
 
-def test_piece_scores_are_highest():
+def test_pieces_equal_the_ids_of_the_library():
+    from sentencepiece import SentencePieceProcessor
+
     encoder = pieces.PieceEncoder(pieces.read_model())
+    library = SentencePieceProcessor(model_proto=pieces.read_model())
+    assert encoder.words_apart
+    # Made up for the test: signs with and without pieces, runs of one sign and all kinds of white space.
+    parts = ["a", "e", "th", "ing", "the", "é", "日", "🙂", " ", "  ", "\n", "\t", ".", "²", "_", "0", "-----", "====", "://"]
+    dice = random.Random(6)
+    rows = ["".join(dice.choices(parts, k=dice.choice([1, 3, 10, 400]))) for _ in range(1000)]
+    for text, ids in zip(rows, library.encode(rows, num_threads=1), strict=True):
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == ids
+        # Word by word or in one search, where ids are given out as soon as all paths meet.
+        assert encoder.search(pieces.SPACE + text.replace(" ", pieces.SPACE)) == ids
+
+
+def test_piece_scores_are_highest():
+    encoder = pieces.PieceEncoder(pieces.read_model(), merges=False)
     score = {i: s for i, s in encoder.pieces.values()}
     rng = random.Random(3)
     for n in (1, 5, 40, 700):

@@ -1,4 +1,11 @@
-"""Encoding texts into the pieces of a SentencePiece model by a streaming Viterbi search."""
+"""Encoding texts into the pieces of a SentencePiece model by a streaming Viterbi search.
+
+A model trained by merging (BPE) encodes a text by joining its characters, best pair first. Two
+facts turn that into a search over boundaries: a segmentation is the one that merging gives just
+if merging leaves each pair of neighbours in it apart, and every beginning of a text has one such
+segmentation. So each boundary keeps one path, as in a search for the highest score, with a test of
+neighbours in place of the sum. Unigram models are searched for the highest total score.
+"""
 
 from __future__ import annotations
 
@@ -19,17 +26,19 @@ SPACE = "▁"
 SIGN = "\ud800"
 UNKNOWN_PENALTY = 10.0
 CACHED = 500_000
-WORDS = re.compile(r" *[^ \n]+|\n| +")
+# Runs of letters and digits, or of other signs, each with the spaces before it.
+WORDS = re.compile(r" *[^\W_¹²³]+| *(?:[^\w \n]|[_¹²³])+|\n| +")
 
 
 class PieceEncoder:
-    """Finds the segmentation of the highest total piece score, and turns ids back into text.
+    """Turns text into the ids of the model's own encoder, and ids back into text.
 
-    Characters without a piece become the pieces of their UTF-8 bytes, so every text can be
-    restored exactly.
+    ``merges`` tells how the model was trained: by merging pairs, or (False) as a unigram model,
+    where the segmentation of the highest total piece score counts. Characters without a piece
+    become the pieces of their UTF-8 bytes, so every text can be restored exactly.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, merges: bool = True):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
@@ -46,9 +55,34 @@ class PieceEncoder:
             self.text_of[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.bytes.items():
             self.text_of[i] = bytes([byte])
-        # Where no piece goes on after a word's end or holds a line end, words can be searched one by one.
-        self.words_apart = all("\n" not in p and SPACE not in p.lstrip(SPACE) for p in self.pieces)
+        # Where no piece goes on after a word's end, words can be searched one by one.
+        self.words_apart = all(len(WORDS.findall(p.replace(SPACE, " "))) == 1 for p in self.pieces)
         self.known: dict[str, bytes] = {}
+        self.merges = merges
+        self.apart: dict[tuple[str, str], bool] = {}
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two neighbours gives just these two; ``left`` may be empty."""
+        found = self.apart.get((left, right))
+        if found is None:
+            if len(self.apart) > CACHED:
+                self.apart.clear()
+            found = self.apart[left, right] = self._merge(left + right) == [p for p in (left, right) if p]
+        return found
+
+    def _merge(self, text: str) -> list[str]:
+        """Join the pair that makes the best piece, the first of equals, until no pair makes one."""
+        parts = list(text)
+        none = (-1, -math.inf)
+        scores = [self.pieces.get(a + b, none)[1] for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -math.inf:
+            k = scores.index(best)
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            for at in (k - 1, k):
+                if 0 <= at < len(scores):
+                    scores[at] = self.pieces.get(parts[at] + parts[at + 1], none)[1]
+        return parts
 
     def search(self, text: str) -> list[int]:
         """Piece ids of a text in which spaces are written as ``SPACE``.
@@ -64,11 +98,13 @@ class PieceEncoder:
         size = min(n, window + 2 * longest) + 1
         score, start, piece = [-math.inf] * size, [0] * size, [-1] * size
         score[0] = 0.0
-        done, full = 0, window
+        done, full, merges, before = 0, window, self.merges, ""
+        apart = self.apart.get
         for i in range(n):
             if i - done == full:
                 met = self._meeting(start, i - done, min(i - done + longest, n - done + 1))
                 out += self._ids(text, done, start, piece, met)
+                before = text[done + start[met] : done + met] if met else before
                 done += met
                 full = max(window, i - done + longest)
                 for kept, empty in ((score, -math.inf), (start, 0), (piece, -1)):
@@ -77,6 +113,7 @@ class PieceEncoder:
                 start = [s - met for s in start]
             here = i - done
             base = score[here]
+            last = text[done + start[here] : i] if here else before
             single = False
             for j in range(i + 1, min(i + longest, n) + 1):
                 found = get(text[i:j])
@@ -85,10 +122,13 @@ class PieceEncoder:
                 if found[0] >= 0:
                     at = j - done
                     single = single or j == i + 1
-                    if base + found[1] > score[at]:
+                    if merges:
+                        if score[at] < 0 and (apart((last, text[i:j])) or self.stay_apart(last, text[i:j])):
+                            score[at], start[at], piece[at] = 0.0, here, found[0]
+                    elif base + found[1] > score[at]:
                         score[at], start[at], piece[at] = base + found[1], here, found[0]
-            if not single and base + unknown > score[here + 1]:
-                score[here + 1], start[here + 1], piece[here + 1] = base + unknown, here, -1
+            if not single and (score[here + 1] < 0 if merges else base + unknown > score[here + 1]):
+                score[here + 1], start[here + 1], piece[here + 1] = 0.0 if merges else base + unknown, here, -1
         return out + self._ids(text, done, start, piece, n - done)
 
     @staticmethod
@@ -140,20 +180,21 @@ class PieceEncoder:
 
 
 @lru_cache(1)
-def _encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
+def _encoder(model: bytes, merges: bool) -> PieceEncoder:
+    return PieceEncoder(model, merges)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, merges: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every text: doc_id, n_pieces, pieces, and whether decoding them restores the text.
 
     One row per input row. A null or empty text has no pieces. Other columns are ignored.
-    ``model`` is the content of a SentencePiece model file with byte pieces.
+    ``model`` is the content of a SentencePiece model file with byte pieces; set ``merges`` to
+    False for a unigram model. Ids equal those of the library, but a literal ``▁`` stays one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, merges)
         rows = [t or "" for t in batch.column("text").to_pylist()]
         coded = [encoder.encode(t) for t in rows]
         ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)

@@ -229,12 +229,40 @@ def test_png_sink_round_trip(spark, scratch):
     assert sorted(os.listdir(scratch + "/out")) == ["x0.png", "x1.png", "x2.png", "x3.png"]
 
 
-def test_consensus_local_and_distributed_paths_agree(spark, sf001):
-    from vistaspark.plans.detection_jobs import consensus_boxes
-
-    local = sorted(tuple(r) for r in consensus_boxes(spark, sf001).collect())
-    distributed = sorted(tuple(r) for r in consensus_boxes(spark, sf001, local_pool_limit=0).collect())
-    assert local == distributed and local
+def _boxes_near(rng, n: int, at: int, size: int, spread: int) -> list[tuple[int, int, int, int]]:
+    near = lambda c: int(c + rng.integers(-spread, spread + 1))
+    return [(near(at), near(at), max(1, near(size)), max(1, near(size))) for _ in range(n)]
+
+
+def test_clusters_of_boxes_equal_brute_force(spark):
+    """Few boxes, dense spots, spots whose boxes are only just similar or just not, and sizes from one pixel on."""
+    from vistaspark.functions.boxes import cluster_labels
+
+    rng = np.random.default_rng(8)
+    groups = {"one": [(5, 5, 9, 9)], "tiny": _boxes_near(rng, 60, 20, 2, 4)}
+    for k in range(12):
+        size = int(rng.integers(10, 200))
+        step = size * (0.2 + 0.02 * k)
+        groups[f"spots{k}"] = [b for j in range(4) for b in _boxes_near(rng, 60, 300 + int(j * step), size, k % 5)]
+        groups[f"wide{k}"] = _boxes_near(rng, 80, 200, size, size)
+    rows, want = [], {}
+    for name, boxes in groups.items():
+        boxes = sorted(set(boxes))
+        first = len(rows)
+        rows += [(name, *b, first + i) for i, b in enumerate(boxes)]
+        want |= {first + i: first + int(r) for i, r in enumerate(cluster_labels(np.array(boxes), 0.2))}
+    nodes = spark.createDataFrame(rows, "g string, x int, y int, width int, height int, node long")
+    found = clusters.cluster_boxes(nodes, "g", "node", 0.2)
+    assert {r.node: r.label for r in found.collect()} == want
+    assert len(set(want.values())) > len(groups)
+    assert clusters.cluster_boxes(nodes.limit(0), "g", "node", 0.2).count() == 0
+
+
+def test_a_hundred_thousand_boxes_in_one_spot(spark):
+    box = [(F.lit(500) + F.pmod(F.floor(F.col("id") / 18**k), F.lit(18))).cast("int").alias(c) for k, c in enumerate(("x", "y", "width", "height"))]
+    nodes = spark.range(100_000).select(F.lit("g").alias("g"), *box, F.col("id").alias("node"))
+    found = clusters.cluster_boxes(nodes, "g", "node", 0.2)
+    assert found.groupBy("label").count().collect() == [(0, 100_000)]
 
 
 def test_next_in_group_equals_window_lead(spark):

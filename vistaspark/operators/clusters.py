@@ -17,13 +17,10 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import arrow_udf
 
-from vistaspark.sources.tables import materialize
+from vistaspark.sources.tables import materialize, write_and_read
 
 MAX_BAND = 64
 
@@ -199,78 +196,113 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.unionByName(roots).groupBy("node").agg(F.min("label").alias("label"))
 
 
-POOL_LABELS = T.ArrayType(T.LongType())
+def _edges(box: str = "") -> dict:
+    """The four edges of a box whose columns have this prefix."""
+    x, y, width, height = (F.col(box + c).cast("long") for c in ("x", "y", "width", "height"))
+    return {"x": x, "y": y, "x2": x + width, "y2": y + height}
 
 
-@arrow_udf(POOL_LABELS)
-def _pool_labels(pools: pa.Array, eps: pa.Array) -> pa.Array:
-    """Per pool (an array of boxes with node ids), the component label of each box.
+def _clumps(boxes: DataFrame, keys: list, id_col: str, side) -> tuple[DataFrame, list]:
+    """Boxes of one cell of ``side`` pixels in all four edges, as one row: bounds, and the first box as sample."""
+    edges = _edges()
+    cells = [F.floor(edges[e] / side).alias("c_" + e) for e in edges]
+    box = F.struct(F.col(id_col).alias("id"), "x", "y", "width", "height")
+    bounds = [f(c).alias(n + e) for e, c in edges.items() for f, n in ((F.min, "lo_"), (F.max, "hi_"))]
+    sizes = [F.max(c).alias("hi_" + c) for c in ("width", "height")]
+    return boxes.groupBy(*keys, *cells).agg(F.min(box).alias("box"), *bounds, *sizes), ["c_" + e for e in edges]
 
-    The label is the smallest node id of the box's cluster. Box fields are
-    read as NumPy columns and the result reuses the pools' list offsets, so
-    no box becomes a Python object except inside a small pool's pairwise test.
+
+def _reach(a_width, b_width, a_height, b_height, eps: float):
+    return F.lit(eps) * (F.least(a_width, b_width).cast("double") + F.least(a_height, b_height)) * 0.5
+
+
+def _compare(pairs: DataFrame, eps: float) -> DataFrame:
+    """Pairs of clumps ``a`` and ``b`` that may hold similar boxes; ``linked`` if their samples are similar."""
+    a, b = F.col("a.box"), F.col("b.box")
+    reach = _reach(a["width"], b["width"], a["height"], b["height"], eps)
+    far = _reach(F.col("a.hi_width"), F.col("b.hi_width"), F.col("a.hi_height"), F.col("b.hi_height"), eps)
+    linked, possible = F.lit(True), F.lit(True)
+    edges_a, edges_b = _edges("a.box."), _edges("b.box.")
+    for edge in edges_a:
+        linked = linked & (F.abs(edges_a[edge] - edges_b[edge]) <= reach)
+        gap = F.greatest(F.col("a.lo_" + edge) - F.col("b.hi_" + edge), F.col("b.lo_" + edge) - F.col("a.hi_" + edge))
+        possible = possible & (gap <= far)
+    return pairs.filter(possible).withColumn("linked", linked)
+
+
+def _clump_links(boxes: DataFrame, clumps: DataFrame, group_col: str, id_col: str, eps: float) -> DataFrame:
+    """Pairs (u, v) of clumps with at least one pair of similar boxes, one from each.
+
+    Clumps meet in the grid of ``similar_box_pairs``. Where samples and bounds leave it open whether
+    two clumps are linked, both are cut into halves along each edge and the parts are compared, until
+    one pair of parts is linked or none can be. Parts of one box each settle every case.
     """
-    import numpy as np
-
-    from vistaspark.functions.boxes import SMALL_GROUP, _small_cluster_roots, cluster_labels
-
-    pools = pools.combine_chunks() if isinstance(pools, pa.ChunkedArray) else pools
-    offsets = pools.offsets.to_numpy()
-    fields = pools.values.flatten()
-    rects = np.stack([f.to_numpy(zero_copy_only=False) for f in fields[:4]], axis=1).astype(np.int64)
-    nodes = fields[4].to_numpy(zero_copy_only=False).astype(np.int64)
-    labels = np.empty(int(offsets[-1] - offsets[0]), dtype=np.int64)
-    base = int(offsets[0])
-    for a, b, e in zip(offsets[:-1].tolist(), offsets[1:].tolist(), eps.to_pylist()):
-        if b == a:
-            continue
-        part = rects[a:b]
-        if b - a <= SMALL_GROUP:
-            first = np.array(_small_cluster_roots(part.tolist(), float(e)), dtype=np.int64)
-        else:
-            first = cluster_labels(part, float(e))
-        smallest = np.full(b - a, np.iinfo(np.int64).max, dtype=np.int64)
-        np.minimum.at(smallest, first, nodes[a:b])
-        labels[a - base : b - base] = smallest[first]
-    rebased = pa.array(offsets - base, type=pa.int32())
-    return pa.ListArray.from_arrays(rebased, pa.array(labels, type=pa.int64()))
-
-
-def cluster_pools(nodes: DataFrame, group_col: str, id_col: str, eps: float, local_limit: int) -> DataFrame:
-    """Cluster label per distinct box, exact transitive closure within each group.
-
-    Groups with at most ``local_limit`` boxes (counted first, so the bound is
-    checked) are gathered into one array each and labelled by an Arrow UDF,
-    many groups per batch; larger groups use ``similar_box_pairs`` and
-    ``connected_components`` and are never gathered.
-    Returns the input columns plus ``label``.
+    cells = _cell_sizes(1.0 + 2.0 * eps, eps, 1)
+
+    def placed(margin: int) -> DataFrame:
+        rows = clumps.select(group_col, F.struct("box", *[c for c in clumps.columns if c[:3] in ("lo_", "hi_")]).alias("c"),
+                             F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("kb"))
+        for axis in ("x", "y"):
+            low, high = (F.floor(F.col(f"c.{end}_{axis}") / cells[F.col("kb")]) for end in ("lo", "hi"))
+            rows = rows.withColumn("g" + axis, F.explode(F.sequence(low - margin, high + margin)))
+        return rows
+
+    keys = [group_col, "kb", "gx", "gy"]
+    met = placed(1).withColumnRenamed("c", "a").join(placed(0).withColumnRenamed("c", "b"), keys)
+    met = met.filter(F.col("a.box.id") < F.col("b.box.id"))
+    pair = [F.col("a.box.id").alias("u"), F.col("b.box.id").alias("v")]
+    tested = _compare(met, eps).select(*pair, "linked").distinct()
+    members = boxes.select("clump", "side", id_col, "x", "y", "width", "height")
+    links = None
+    while True:
+        tested = write_and_read(tested, "box-links")
+        found = tested.filter("linked").select("u", "v").distinct()
+        links = found if links is None else links.unionByName(found)
+        # The parts to cut further, of pairs of clumps without a link so far.
+        open_pairs = tested.join(found, ["u", "v"], "left_anti")
+        if open_pairs.isEmpty():
+            return links
+        if "part_u" not in open_pairs.columns:
+            open_pairs = open_pairs.withColumns({"part_u": F.col("u"), "part_v": F.col("v")})
+        members = members.withColumn("side", F.greatest(F.lit(1), F.floor(F.col("side") / 2)))
+        wanted = open_pairs.select(F.explode(F.array("part_u", "part_v")).alias("clump")).distinct()
+        parts, cut = _clumps(members.join(wanted, "clump"), ["clump", "side"], id_col, F.col("side"))
+        parts = write_and_read(parts, "box-clumps")
+        row = F.struct("box", *[c for c in parts.columns if c[:3] in ("lo_", "hi_")])
+        left = parts.select(F.col("clump").alias("part_u"), row.alias("a"))
+        right = parts.select(F.col("clump").alias("part_v"), row.alias("b"))
+        tested = _compare(open_pairs.select("u", "v", "part_u", "part_v").join(left, "part_u").join(right, "part_v"), eps)
+        tested = tested.select("u", "v", F.col("a.box.id").alias("part_u"), F.col("b.box.id").alias("part_v"), "linked")
+        members = _named(members, parts, ["clump", "side"], cut, id_col)
+
+
+def _named(boxes: DataFrame, clumps: DataFrame, keys: list, cut: list, id_col: str) -> DataFrame:
+    """Boxes with the id of their clump, which is its smallest box id, in ``clump``."""
+    edges = _edges()
+    cells = {c: F.floor(edges[c[2:]] / F.col("side")) for c in cut}
+    names = clumps.select(*keys, *cut, F.col("box.id").alias("name"))
+    return boxes.withColumns(cells).join(names, [*keys, *cut]).drop("clump", *cut).withColumnRenamed("name", "clump")
+
+
+def cluster_boxes(nodes: DataFrame, group_col: str, id_col: str, eps: float) -> DataFrame:
+    """Cluster label (smallest box id) of each box: the exact transitive closure of similarity in each group.
+
+    Boxes so near each other that all of them are similar form one clump, and only clumps are compared.
+    How many clumps meet is limited by geometry, so a spot with very many boxes costs little more than
+    its boxes. Returns the input columns plus ``label``.
     """
-    spark = nodes.sparkSession
-    sizes = nodes.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    small = nodes.join(sizes.filter(F.col("_n") <= local_limit).select(group_col), group_col)
-    box = F.struct("x", "y", "width", "height", F.col(id_col).alias("node"))
-    pools = small.groupBy(group_col).agg(F.collect_list(box).alias("pool"))
-    # An explicit partition count keeps the CPU-bound labelling spread over
-    # the cluster instead of being coalesced into a few tasks.
-    pools = pools.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), group_col)
-    labelled = (
-        pools.select(group_col, "pool", _pool_labels(F.col("pool"), F.lit(float(eps))).alias("labels"))
-        .select(group_col, F.inline(F.arrays_zip(F.col("pool").alias("b"), F.col("labels").alias("label"))))
-        .select(
-            group_col,
-            *[F.col("b")[c].alias(c) for c in ("x", "y", "width", "height")],
-            F.col("b")["node"].alias(id_col),
-            F.col("label").cast("long").alias("label"),
-        )
+    ratio = 1.0 + 2.0 * eps
+    size = (F.col("width").cast("double") + F.col("height")) / 2.0
+    # Two boxes of one cell differ by less than its side in each edge, and by less than twice that in size.
+    least = F.pow(F.lit(ratio), F.col("band")) * 0.999
+    sized = nodes.withColumn("band", _band(size, ratio)).withColumn(
+        "side", F.greatest(F.lit(1), F.floor(least * eps / ratio)).cast("long")
     )
-    large = nodes.join(sizes.filter(F.col("_n") > local_limit).select(group_col), group_col)
-    if large.limit(1).count() == 0:
-        return labelled
-    pairs = similar_box_pairs(large, group_col, id_col, eps)
-    comp = connected_components(pairs.select(F.col("id_a").alias("u"), F.col("id_b").alias("v")))
-    big = (
-        large.join(comp.withColumnRenamed("node", id_col), id_col, "left")
-        .withColumn("label", F.coalesce(F.col("label"), F.col(id_col)))
-        .select(group_col, "x", "y", "width", "height", id_col, "label")
+    keys = [group_col, "band", "side"]
+    clumps, cut = _clumps(sized, keys, id_col, F.col("side"))
+    clumps = write_and_read(clumps, "box-clumps")
+    members = write_and_read(_named(sized, clumps, keys, cut, id_col), "clumped-boxes")
+    labels = connected_components(_clump_links(members, clumps, group_col, id_col, eps))
+    return members.join(labels.withColumnRenamed("node", "clump"), "clump", "left").select(
+        *nodes.columns, F.coalesce("label", "clump").alias("label")
     )
-    return labelled.unionByName(big)

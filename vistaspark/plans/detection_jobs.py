@@ -347,20 +347,13 @@ def approx_heavy_origins(spark: SparkSession, data_dir: str, share: float = 0.00
     return per.filter(F.col("approx_reports") >= F.lit(float(total) * share)).select("origin", "approx_reports")
 
 
-def consensus_boxes(
-    spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS, local_pool_limit: int = 4000
-) -> DataFrame:
+def consensus_boxes(spark: SparkSession, data_dir: str, eps: float = DEFAULT_EPS) -> DataFrame:
     """Consensus faces per image: clusters of raw boxes pooled over all its reports.
 
-    Identical boxes are collapsed first (with their multiplicity). Images
-    whose pool holds at most ``local_pool_limit`` distinct boxes are
-    clustered one image per group in an Arrow-batched pandas function (the
-    limit bounds the group size); larger pools go through a grid join on size
-    band and position plus distributed connected components, so no image's
-    pool is ever gathered into one task. Both give the exact transitive
-    closure.
+    Identical boxes are collapsed first (with their multiplicity). Boxes are then clustered by
+    ``cluster_boxes``, whatever their number, so no image's pool is gathered into one task.
     """
-    from vistaspark.operators.clusters import cluster_pools
+    from vistaspark.operators.clusters import cluster_boxes
 
     reports = det.distinct_reports(_detections(spark, data_dir), "origin", "faces")
     b = F.col("b")
@@ -376,7 +369,7 @@ def consensus_boxes(
     # Ids are assigned inside the checkpoint, so each distinct box keeps the
     # one id written for it; they are unique (partition index, row index).
     nodes = materialize(distinct_boxes.withColumn("node", F.monotonically_increasing_id()))
-    labels = cluster_pools(nodes, "origin", "node", eps, local_pool_limit)
+    labels = cluster_boxes(nodes, "origin", "node", eps)
     members = occ.join(labels.select("origin", *BOX_FIELDS, "label"), ["origin", *BOX_FIELDS])
     agg = members.groupBy("origin", "label").agg(
         F.count(F.lit(1)).alias("n_boxes"),

@@ -323,6 +323,17 @@ def test_detect_finds_enlarged_pattern_and_flat_image_is_empty():
     assert detector.detect(np.zeros((8, 8), np.uint8), model) == []
 
 
+def test_many_images_are_searched_in_few_passes(monkeypatch):
+    model = cascade.load_usable(TOY)
+    sides = [(40, 30), (52, 30), (40, 44), (9, 9)]
+    images = [_pattern_image(w, h, 3 + k % 7, 2 + k % 5) if w > 9 else np.zeros((h, w), np.uint8) for k in range(40) for w, h in sides]
+    alone = [detector.detect(levels, model, min_neighbors=1) for levels in images]
+    calls, stages = [], detector._stages
+    monkeypatch.setattr(detector, "_stages", lambda *a: calls.append(1) or stages(*a))
+    assert detector.detect_each(images, model, min_neighbors=1) == alone
+    assert any(alone) and len(calls) < 5
+
+
 def test_small_grouping_path_equals_array_path(monkeypatch):
     rng = random.Random(3)
     for _ in range(300):

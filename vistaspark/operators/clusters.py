@@ -43,6 +43,16 @@ def _cell_sizes(ratio: float, factor: float, offset: int):
     return F.create_map(*pairs)
 
 
+def _cell(edge, reach):
+    """The cell of a coordinate. Cells are four times as wide as boxes reach, so most reach only one or two."""
+    return F.floor(edge.cast("long") / (reach * 4))
+
+
+def _cells_within(low, high, reach):
+    """All cells that hold a coordinate within ``reach`` of the span from ``low`` to ``high``."""
+    return F.sequence(_cell(low.cast("long") - reach, reach), _cell(high.cast("long") + reach, reach))
+
+
 def similar_box_pairs(boxes: DataFrame, group_col: str, id_col: str, eps: float) -> DataFrame:
     """Pairs (id_a < id_b) of boxes in the same group whose four edges all lie
     within eps * (min(w_a, w_b) + min(h_a, h_b)) / 2 of each other.
@@ -109,42 +119,32 @@ def overlapping_box_pairs(boxes: DataFrame, group_col: str, id_col: str, min_iou
     """Pairs (id_a < id_b) in the same group with IoU >= min_iou, plus the IoU.
 
     IoU >= t forces widths and heights within a factor t of each other and
-    offsets below (1 - t) times the larger side, so per-axis bands of ratio
-    1/t with cells of (1 - t) * ratio^(band + 2) cover every such pair.
+    offsets below (1 - t) times the larger side, which per-axis bands of ratio
+    1/t bound. Two such boxes meet once: at the lower of their bands, in the
+    cell of the second, which lies within reach of the first.
     """
     ratio = 1.0 / min_iou
     base = (
-        boxes.select(group_col, id_col, "x", "y", "width", "height")
+        boxes.select(group_col, id_col, "x", "y", "width", "height").distinct()
         .withColumn("bw", _band(F.col("width"), ratio))
         .withColumn("bh", _band(F.col("height"), ratio))
     )
-    cells = _cell_sizes(ratio, 1.0 - min_iou, 2)
-
-    def keyed(df):
-        rows = df.withColumn("kw", F.explode(F.array(F.col("bw"), F.col("bw") - 1))).withColumn(
-            "kh", F.explode(F.array(F.col("bh"), F.col("bh") - 1))
-        )
-        return rows.withColumn("gx", F.floor(F.col("x") / cells[F.col("kw")])).withColumn(
-            "gy", F.floor(F.col("y") / cells[F.col("kh")])
-        )
-
-    homes = keyed(base)
-    probes = (
-        keyed(base)
-        .withColumn("dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-        .withColumn("dy", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-        .withColumn("gx", F.col("gx") + F.col("dx"))
-        .withColumn("gy", F.col("gy") + F.col("dy"))
+    reach = _cell_sizes(ratio, 1.0 - min_iou, 2)
+    rows = base.withColumn("kw", F.explode(F.array(F.col("bw"), F.col("bw") - 1))).withColumn(
+        "kh", F.explode(F.array(F.col("bh"), F.col("bh") - 1))
     )
+    axes = (("gx", "x", "kw"), ("gy", "y", "kh"))
+    homes = probes = rows
+    for cell, edge, band in axes:
+        near = _cells_within(F.col(edge), F.col(edge), reach[F.col(band)])
+        homes = homes.withColumn(cell, _cell(F.col(edge), reach[F.col(band)]))
+        probes = probes.withColumn(cell, F.explode(near))
     key = [group_col, "kw", "kh", "gx", "gy"]
-    a = probes.select(*key, *[F.col(c).alias(c + "_a") for c in (id_col, "x", "y", "width", "height")])
-    b = homes.select(*key, *[F.col(c).alias(c + "_b") for c in (id_col, "x", "y", "width", "height")])
-    cand = (
-        a.join(b, key)
-        .filter(F.col(id_col + "_a") < F.col(id_col + "_b"))
-        .select(group_col, *[F.col(c + s) for c in (id_col, "x", "y", "width", "height") for s in ("_a", "_b")])
-        .distinct()
-    )
+    own = (id_col, "x", "y", "width", "height", "bw", "bh")
+    a = probes.select(*key, *[F.col(c).alias(c + "_a") for c in own])
+    b = homes.select(*key, *[F.col(c).alias(c + "_b") for c in own])
+    lower = (F.col("kw") == F.least("bw_a", "bw_b")) & (F.col("kh") == F.least("bh_a", "bh_b"))
+    cand = a.join(b, key).filter((F.col(id_col + "_a") < F.col(id_col + "_b")) & lower)
     return cand.withColumn("iou", iou_expr()).filter(F.col("iou") >= F.lit(min_iou)).select(
         group_col, F.col(id_col + "_a").alias("id_a"), F.col(id_col + "_b").alias("id_b"), "iou"
     )

@@ -239,17 +239,18 @@ def _clump_links(boxes: DataFrame, clumps: DataFrame, group_col: str, id_col: st
     """
     cells = _cell_sizes(1.0 + 2.0 * eps, eps, 1)
 
-    def placed(margin: int) -> DataFrame:
-        rows = clumps.select(group_col, F.struct("box", *[c for c in clumps.columns if c[:3] in ("lo_", "hi_")]).alias("c"),
+    def placed(probing: bool) -> DataFrame:
+        rows = clumps.select(group_col, F.struct("band", "box", *[c for c in clumps.columns if c[:3] in ("lo_", "hi_")]).alias("c"),
                              F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("kb"))
         for axis in ("x", "y"):
-            low, high = (F.floor(F.col(f"c.{end}_{axis}") / cells[F.col("kb")]) for end in ("lo", "hi"))
-            rows = rows.withColumn("g" + axis, F.explode(F.sequence(low - margin, high + margin)))
+            low, high, reach = F.col("c.lo_" + axis), F.col("c.hi_" + axis), cells[F.col("kb")]
+            met = _cells_within(low, high, reach) if probing else F.sequence(_cell(low, reach), _cell(high, reach))
+            rows = rows.withColumn("g" + axis, F.explode(met))
         return rows
 
     keys = [group_col, "kb", "gx", "gy"]
-    met = placed(1).withColumnRenamed("c", "a").join(placed(0).withColumnRenamed("c", "b"), keys)
-    met = met.filter(F.col("a.box.id") < F.col("b.box.id"))
+    met = placed(True).withColumnRenamed("c", "a").join(placed(False).withColumnRenamed("c", "b"), keys)
+    met = met.filter((F.col("a.box.id") < F.col("b.box.id")) & (F.col("kb") == F.least("a.band", "b.band")))
     pair = [F.col("a.box.id").alias("u"), F.col("b.box.id").alias("v")]
     tested = _compare(met, eps).select(*pair, "linked").distinct()
     members = boxes.select("clump", "side", id_col, "x", "y", "width", "height")

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from vistaspark.llm import (
     decontaminate,
@@ -88,6 +89,16 @@ def test_rule_measures(docs, empty):
     assert quality_rules.rule_ledger(empty).count() == 0
 
 
+@pytest.mark.parametrize("step", [lambda docs: quality_rules.keep_passing(docs, "v1"), secret_links.mask_secrets])
+def test_steps_on_whole_rows_get_a_few_megabytes_at_a_time(spark, step):
+    session = spark.newSession()
+    docs = session.range(0, 200, numPartitions=1).selectExpr("id AS doc_id", "repeat('made up ', 12500) AS text")
+    step(docs)
+    size = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts)), "long")
+    sizes = [r[0] for r in docs.select(size("text")).collect()]
+    assert len(sizes) == 200 and max(sizes) < 5 << 20
+
+
 def test_rule_ablations(docs):
     ledger = quality_rules.rule_ledger(docs).collect()
     found = {(r["policy"], r["rule"]): (r["failing"], r["rejected_by_it_alone"]) for r in quality_rules.ablations(quality_rules.rule_ledger(docs)).collect()}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vistaspark.llm.frames import map_batches, read, texts
 from vistaspark.llm.words import SPACE, find_words, runs
 from vistaspark.sources.shipping import ship_package
+from vistaspark.sources.tables import bound_batches
 
 WINDOW = 8
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
@@ -155,6 +156,7 @@ def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
     """The documents that pass all rules of a policy, with all their columns and unchanged."""
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
     def measures(column: pa.Array) -> pa.Array:

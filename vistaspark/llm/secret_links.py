@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vistaspark.llm.frames import map_batches, read, texts
 from vistaspark.sources.shipping import ship_package
+from vistaspark.sources.tables import bound_batches
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "key", "user", "endpoint")
@@ -125,6 +126,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def mask_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The documents with every credential replaced by ``mark``; null texts stay null."""
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:

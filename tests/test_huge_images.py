@@ -46,6 +46,16 @@ def test_hits_equal_those_of_the_whole(spark, monkeypatch, tile_pixels):
     assert len(want) > 100 and len({hit[0] for hit in want}) > 5
 
 
+def test_neighbouring_strips_are_joined():
+    canvas = np.arange(3000, dtype=np.uint32).astype(np.uint8).reshape(300, 10)
+    strips = [(y, canvas[y : y + 3]) for y in range(0, 300, 3) if y != 150]
+    found = list(huge_images._joined(iter(strips)))
+    assert [(y, len(levels)) for y, levels in found] == [(0, 150), (153, 147)]
+    assert all((levels == canvas[y : y + len(levels)]).all() for y, levels in found)
+    large = [(0, np.zeros((1000, 500), np.uint8)), (1000, np.zeros((1000, 500), np.uint8))]
+    assert len(list(huge_images._joined(iter(large)))) == 2
+
+
 def test_nothing_to_scan(spark):
     assert huge_images.raw_hits_in_strips(spark.createDataFrame([], SCHEMA), MODEL).count() == 0
     thin = spark.createDataFrame([(0, 5, 300, bytes(1500))], SCHEMA)

@@ -12,7 +12,7 @@ from vistaspark.functions.cascade import describe, load_usable
 from vistaspark.functions.columns import IMAGE
 from vistaspark.functions.detector import scan
 from vistaspark.functions.haar import Stump, feature_pool, model_xml, response_steps, votes
-from vistaspark.operators import training
+from vistaspark.operators import side_rows, training
 from vistaspark.operators.redaction import redact_faces
 from vistaspark.operators.side_rows import with_side_rows
 
@@ -47,6 +47,18 @@ def test_side_rows_reach_their_images(spark, scratch):
     assert [r["rows"] for r in none.select("rows").collect()] == [[]] * 4
 
 
+def test_side_rows_are_read_block_by_block(spark, scratch, monkeypatch):
+    """However large a file of images is, a task looks up the rows of a few images at a time."""
+    monkeypatch.setattr(side_rows, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(side_rows, "work_dir", lambda spark, purpose: f"{scratch}/{purpose}")
+    images = stored(spark, scratch, [picture(str(k), np.random.default_rng(k), side=2) for k in range(20)], 1)
+    rows = spark.range(40).selectExpr("CAST(id DIV 2 AS STRING) AS origin", "id AS n")
+    found = with_side_rows(images.where("image.origin != '4'"), rows, "rows").select("image.origin", "rows.n").collect()
+    assert {r["origin"]: r["n"] for r in found} == {str(k): [2 * k, 2 * k + 1] for k in range(20) if k != 4}
+    sizes = spark.read.parquet(f"{scratch}/side-rows").groupBy("place").agg({"origin": "count"}).collect()
+    assert len(sizes) == 7 and max(r[1] for r in sizes) == 6
+
+
 def test_redaction(spark, scratch):
     """Four equal hits make a face; boxes over the edge, labels, alpha, and images that nobody scored."""
     rng = np.random.default_rng(2)

@@ -8,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.test_kernels import TOY
+from vistaspark.functions.cascade import load_usable
 from vistaspark.functions.columns import IMAGE
+from vistaspark.plans import pipeline
 from vistaspark.plans.pipeline import decoded_images
+from vistaspark.sources import image_files
 from vistaspark.sources.tables import deal_out, read_table
 
 
@@ -44,3 +48,10 @@ def test_a_file_is_decoded_once_for_all_steps(spark):
 
     used = decoded_images(files).withColumn("a", step()).withColumn("b", step())
     assert used._jdf.queryExecution().optimizedPlan().toString().count("decode_file(") == 1
+
+
+def test_annotating_takes_one_python_process_besides_decoding(spark, scratch, monkeypatch):
+    files = spark.createDataFrame([("a.png", datetime(2026, 1, 1), 3, b"abc")], "path string, modificationTime timestamp, length long, content binary")
+    monkeypatch.setattr(image_files, "write_and_read", lambda df, purpose: df)
+    staged = pipeline.stage_annotated(decoded_images(files), load_usable(TOY), scratch, ["path"])
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.test_kernels import TOY
 from vistaspark.functions.cascade import load_usable
 from vistaspark.functions.columns import IMAGE
+from vistaspark.operators import training
 from vistaspark.plans import pipeline
 from vistaspark.plans.pipeline import decoded_images
 from vistaspark.sources import image_files
@@ -55,3 +56,11 @@ def test_annotating_takes_one_python_process_besides_decoding(spark, scratch, mo
     monkeypatch.setattr(image_files, "write_and_read", lambda df, purpose: df)
     staged = pipeline.stage_annotated(decoded_images(files), load_usable(TOY), scratch, ["path"])
     assert staged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
+def test_responses_of_few_windows_are_held_together():
+    levels = np.random.default_rng(1).integers(0, 256, (300, 400), dtype=np.uint8)
+    face = [k % 2 == 0 for k in range(300)]
+    windows = pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in levels], pa.binary()), pa.array(face)], names=["levels", "face"])
+    sizes = [coded.num_rows for coded in training._coded(20, 20)(iter([windows]))]
+    assert sum(sizes) == 150 * 2 + 150 * 4 and max(sizes) <= 64

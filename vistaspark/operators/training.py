@@ -29,6 +29,7 @@ WINDOW = 20
 STAGES = (8, 12, 16)  # stumps in each stage
 LEAST_RECALL = 0.995  # of the faces that reach a stage, for all stages but the last
 BLOCK = 256  # features summed together
+CODED = 64  # windows whose responses are held together
 Stage = tuple[list[Stump], float]
 WINDOWS = pa.list_(pa.struct([("face", pa.bool_()), ("levels", pa.binary())]))
 
@@ -74,9 +75,10 @@ def _coded(width: int, height: int):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 windows, face = with_mirrored(_stack(part["levels"], width, height), part["face"].to_numpy(zero_copy_only=False).astype(bool))
-                steps, clear = response_steps(windows)
-                rows = [pa.array([s.tobytes() for s in steps[clear]], pa.binary()), pa.array(face[clear])]
-                yield pa.RecordBatch.from_arrays(rows, names=["steps", "face"])
+                for first in range(0, len(windows), CODED):
+                    steps, clear = response_steps(windows[first : first + CODED])
+                    rows = [pa.array([s.tobytes() for s in steps[clear]], pa.binary()), pa.array(face[first : first + CODED][clear])]
+                    yield pa.RecordBatch.from_arrays(rows, names=["steps", "face"])
 
     return code
 

@@ -58,6 +58,13 @@ def test_annotating_takes_one_python_process_besides_decoding(spark, scratch, mo
     assert staged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
 
 
+def test_many_small_tasks_leave_few_files(spark, scratch):
+    rows = [(str(k), f"{k}.png", (str(k), 1, 1, 1, 0, b"a")) for k in range(64)]
+    images = spark.createDataFrame(rows, f"path string, name string, image {IMAGE.simpleString()}").repartition(32)
+    staged = image_files.stage_images(images, scratch, "name", ["path"])
+    assert staged.where("staged").count() == 64 and len(staged.inputFiles()) <= 4
+
+
 def test_responses_of_few_windows_are_held_together():
     levels = np.random.default_rng(1).integers(0, 256, (300, 400), dtype=np.uint8)
     face = [k % 2 == 0 for k in range(300)]

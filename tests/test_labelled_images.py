@@ -6,8 +6,10 @@ import os
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from vistaspark.functions import udfs
 from vistaspark.functions.cascade import describe, load_usable
 from vistaspark.functions.columns import IMAGE
 from vistaspark.functions.detector import scan
@@ -15,6 +17,7 @@ from vistaspark.functions.haar import Stump, feature_pool, model_xml, response_s
 from vistaspark.operators import side_rows, training
 from vistaspark.operators.redaction import redact_faces
 from vistaspark.operators.side_rows import with_side_rows
+from vistaspark.plans import label_jobs
 
 MODES = {1: 0, 3: 16, 4: 24}
 REPORT = (
@@ -128,3 +131,23 @@ def test_training_needs_both_kinds(scenes):
     windows = training.labelled_windows(*scenes)
     assert training.train(windows.where("face")) is None
     assert training.train(windows.where("false")) is None
+
+
+def test_negative_crops_take_each_image_once(spark, scratch, monkeypatch):
+    """An image isn't copied for each of its boxes, and many crops of it aren't held together."""
+    images = [picture("a", np.random.default_rng(1), 1), picture("b", np.random.default_rng(2), 1)]
+    stored(spark, scratch, images)
+    boxes = [(k, "a", k - 5, 3, 10, 50) for k in range(60)] + [(1, "gone", 1, 1, 5, 5), (2, "a", None, 1, 5, 5), (None, "b", 0, 0, 1, 1)]
+    rows = spark.createDataFrame(boxes, "run_id long, origin string, x int, y int, width int, height int")
+    monkeypatch.setattr(label_jobs, "false_positive_boxes", lambda *_: rows)
+    crops = label_jobs.hard_negative_crops(spark, scratch)
+    plan = crops._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 2 and "Generate" not in plan
+    levels = np.frombuffer(images[0][5], np.uint8).reshape(40, 40)
+    want = {(k, "a", x := max(k - 5, 0), 3, min(k + 5, 40) - x, 37, levels[3:, x : k + 5].tobytes()) for k in range(45)}
+    assert {(*tuple(r)[:6], bytes(r["data"])) for r in crops.collect()} == want | {(None, "b", 0, 0, 1, 1, images[1][5][:1])}
+    monkeypatch.setattr(udfs, "CROP_BYTES", 1000)
+    image = dict(zip(IMAGE.names, images[0], strict=True))
+    areas = [dict(run_id=k, x=0, y=0, width=20, height=20) for k in range(30)]
+    batch = pa.RecordBatch.from_pylist([{"image": image, "boxes": areas}])
+    assert [b.num_rows for b in udfs.gray_crops(iter([batch]))] == [3] * 10

@@ -306,12 +306,9 @@ def hard_negative_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     only cut-out pixels leave the task that reads an image.
     """
     from vistaspark.functions import udfs
-    from vistaspark.functions.columns import box_struct
     from vistaspark.operators import images as ops
     from vistaspark.operators.side_rows import with_side_rows
 
     boxes = false_positive_boxes(spark, data_dir).select("origin", "run_id", *BOX_FIELDS)
     found = with_side_rows(ops.valid_images(read_table(spark, data_dir, "images")), boxes, "boxes")
-    each = found.where(F.size("boxes") > 0).select("image", F.explode_outer("boxes").alias("b")).select("image", "b.*")
-    crop = udfs.gray_crop(F.col("image"), box_struct(*BOX_FIELDS)).alias("c")
-    return each.select("run_id", "image.origin", crop).where("c IS NOT NULL").select("run_id", "origin", "c.*")
+    return found.where(F.size("boxes") > 0).select("image", "boxes").mapInArrow(udfs.gray_crops, udfs.CROPS)
